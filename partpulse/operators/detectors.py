@@ -172,18 +172,21 @@ PRESETS = {
 # ---------------------------------------------------------------- planning
 
 
-def needed_key_range(calendar: DataFrame, periods: PeriodSet, specs: tuple[DetectorSpec, ...]) -> tuple[int, int]:
-    """Inclusive ``date_key`` range that the windows of ``specs`` touch.
+Plan = tuple[PeriodSet, "DetectorSpec"]
+
+
+def needed_key_range(calendar: DataFrame, plans: list[Plan]) -> tuple[int, int]:
+    """Inclusive ``date_key`` range that the windows of all ``plans`` touch.
 
     Computed from the calendar in one small job, so the fact scan gets a
     literal range filter it can push to Parquet.  Also fails when a date key
     in that range is repeated, since it would double every joined fact row.
-    An empty period set gives an empty range.
+    Empty period sets contribute nothing; with none left the range is empty.
     """
-    if periods.empty:
-        return (1, 0)
     touched: Column | None = None
-    for spec in specs:
+    for periods, spec in plans:
+        if periods.empty:
+            continue
         base = F.col("week_ord").between(periods.min_week - spec.baseline_first, periods.max_week - spec.baseline_last)
         if spec.recent_unit == DAY:
             recent = F.col("date_ord").between(periods.min_day - spec.recent_first, periods.max_day - spec.recent_last)
@@ -191,6 +194,8 @@ def needed_key_range(calendar: DataFrame, periods: PeriodSet, specs: tuple[Detec
             recent = F.col("week_ord").between(periods.min_week - spec.recent_first, periods.max_week - spec.recent_last)
         cond = base | recent
         touched = cond if touched is None else touched | cond
+    if touched is None:
+        return (1, 0)
     row = (
         calendar.filter(touched)
         .agg(
@@ -210,7 +215,7 @@ def needed_key_range(calendar: DataFrame, periods: PeriodSet, specs: tuple[Detec
 
 @dataclass(frozen=True)
 class Rollup:
-    """The daily series rollup shared by several detectors over one period set."""
+    """The daily series rollup shared by several detectors and period sets."""
 
     daily: DataFrame
     name_pattern: str | None
@@ -220,16 +225,16 @@ class Rollup:
         return weekly_rollup(self.daily)
 
 
-def prepare_rollup(clicks: DataFrame, calendar: DataFrame, periods: PeriodSet, specs: tuple[DetectorSpec, ...]) -> Rollup:
-    """Scan the fact once for all ``specs``: usable rows in the touched range, rolled up by day.
+def prepare_rollup(clicks: DataFrame, calendar: DataFrame, plans: list[Plan]) -> Rollup:
+    """Scan the fact once for all ``plans``: usable rows in the touched range, rolled up by day.
 
     NULL manufacturer names are dropped before the shuffle (they can never
     match in the final join).  The name pattern is applied at the scan only
-    when every spec uses it.
+    when every detector uses it; otherwise each detector filters its copy.
     """
-    patterns = {s.name_pattern for s in specs}
+    patterns = {spec.name_pattern for _, spec in plans}
     shared = patterns.pop() if len(patterns) == 1 else None
-    key_range = needed_key_range(calendar, periods, specs)
+    key_range = needed_key_range(calendar, plans)
     usable = usable_rows(clicks, calendar, key_range, name_pattern=shared, require_name=True)
     return Rollup(daily_rollup(usable), shared)
 
@@ -362,4 +367,10 @@ def detect(rollup: Rollup, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
 
 def run_detector(clicks: DataFrame, calendar: DataFrame, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
     """Scan, roll up and detect for one spec."""
-    return detect(prepare_rollup(clicks, calendar, periods, (spec,)), periods, spec)
+    return detect(prepare_rollup(clicks, calendar, [(periods, spec)]), periods, spec)
+
+
+def run_detectors(clicks: DataFrame, calendar: DataFrame, plans: list[Plan]) -> list[DataFrame]:
+    """Several detectors over one shared fact scan and rollup, one result per plan."""
+    rollup = prepare_rollup(clicks, calendar, plans)
+    return [detect(rollup, periods, spec) for periods, spec in plans]

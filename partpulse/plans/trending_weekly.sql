@@ -1,30 +1,3 @@
--- Weekly trending parts for week 441, written directly from the detector's definition.
-WITH a AS (
-    SELECT week_ord, arg_min(year, calendar_date) AS year, arg_min(week_desc, calendar_date) AS week_desc
-    FROM day_calendar WHERE week_ord = 441 GROUP BY week_ord
-),
-wk AS (
-    SELECT f.mfr_name, f.part_number, c.week_ord, SUM(f.clicks)::BIGINT AS s
-    FROM part_clicks f JOIN day_calendar c ON f.date_key = c.date_key
-    WHERE f.part_number IS NOT NULL AND f.part_number <> ''
-    GROUP BY f.mfr_name, f.part_number, c.week_ord
-),
-base AS (
-    SELECT mfr_name, part_number,
-           ROUND(AVG(s), 4)::DECIMAL(18,4) AS m,
-           ROUND(STDDEV_POP(s), 4)::DECIMAL(18,4) AS sd,
-           (COUNT(wk.week_ord) * 100 // 25)::INTEGER AS confidence
-    FROM wk, a WHERE wk.week_ord BETWEEN a.week_ord - 26 AND a.week_ord - 2
-    GROUP BY mfr_name, part_number
-),
-cur AS (
-    SELECT mfr_name, part_number, SUM(s)::INTEGER AS t
-    FROM wk, a WHERE wk.week_ord = a.week_ord - 1
-    GROUP BY mfr_name, part_number
-)
-SELECT a.year, a.week_desc, a.week_ord, b.mfr_name, b.part_number,
-       b.m AS historic_mean_clicks, b.sd AS historic_std_dev, b.confidence,
-       c.t AS clicks_this_week, (c.t - (b.m + b.sd))::DECIMAL(18,4) AS delta_more_than_one_stddev,
-       b.confidence >= 50 AS confidence_met
-FROM base b JOIN cur c ON b.mfr_name = c.mfr_name AND b.part_number = c.part_number, a
-WHERE c.t - (b.m + b.sd) > 0 AND b.mfr_name NOT LIKE '%../%'
+-- Weekly trending parts for week 441.
+-- set weeks = week_ord = 441
+SELECT * FROM {{trending_weeks}} AS r

@@ -1,38 +1,3 @@
--- Daily underperforming parts as of 1998-06-17, written directly from the detector's definition.
-WITH a AS (
-    SELECT year, calendar_date, date_ord, week_ord FROM day_calendar WHERE calendar_date = DATE '1998-06-17'
-),
-u AS (
-    SELECT f.mfr_name, f.part_number, f.clicks, c.date_ord, c.week_ord
-    FROM part_clicks f JOIN day_calendar c ON f.date_key = c.date_key
-    WHERE f.part_number IS NOT NULL AND f.part_number <> ''
-),
-wk AS (
-    SELECT u.mfr_name, u.part_number, u.week_ord, SUM(u.clicks)::BIGINT AS s
-    FROM u, a WHERE u.week_ord BETWEEN a.week_ord - 26 AND a.week_ord - 1
-    GROUP BY u.mfr_name, u.part_number, u.week_ord
-),
-base AS (
-    SELECT mfr_name, part_number,
-           ROUND(AVG(s), 4)::DECIMAL(18,4) AS m,
-           ROUND(STDDEV_POP(s), 4)::DECIMAL(18,4) AS sd,
-           (COUNT(week_ord) * 100 // 26)::INTEGER AS confidence
-    FROM wk GROUP BY mfr_name, part_number
-),
-bk AS (
-    SELECT u.mfr_name, u.part_number, (u.date_ord - (a.date_ord - 28)) // 7 AS bucket, SUM(u.clicks)::BIGINT AS s
-    FROM u, a WHERE u.date_ord BETWEEN a.date_ord - 28 AND a.date_ord - 1
-    GROUP BY u.mfr_name, u.part_number, bucket
-),
-cur AS (
-    SELECT mfr_name, part_number,
-           ROUND(AVG(s), 4)::DECIMAL(18,4) AS rm,
-           (ARG_MIN(s, bucket) - ARG_MAX(s, bucket))::INTEGER AS dr
-    FROM bk GROUP BY mfr_name, part_number
-)
-SELECT a.year, a.calendar_date, a.date_ord, b.mfr_name, b.part_number,
-       b.m AS historic_mean_clicks_per_week, b.sd AS historic_stdev_per_week, b.confidence,
-       c.rm AS recent_mean_clicks_per_week, c.dr AS recent_drop_in_clicks,
-       b.confidence >= 50 AS confidence_met
-FROM base b JOIN cur c ON b.mfr_name = c.mfr_name AND b.part_number = c.part_number, a
-WHERE b.m - b.sd > c.rm AND b.mfr_name NOT LIKE '%../%'
+-- Daily underperforming parts as of 1998-06-17.
+-- set periods = calendar_date = DATE '1998-06-17'
+SELECT * FROM {{underperforming_days}} AS r

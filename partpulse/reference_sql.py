@@ -21,16 +21,28 @@ def _index() -> dict[str, Path]:
 
 
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+_SETTING = re.compile(r"^-- set (\w+) = (.+)$", re.MULTILINE)
 
 
-def reference_sql(name: str) -> str:
+def _expand(name: str) -> str:
+    text = _index()[name].read_text()
+    return _INCLUDE.sub(lambda m: "(\n" + _expand(m.group(1)) + "\n)", text)
+
+
+def reference_sql(name: str, **settings: str) -> str:
     """The SQL text stored as ``<name>.sql`` somewhere in the package.
 
     A ``{{other}}`` marker is replaced by the text of ``other.sql`` in
-    parentheses, so a report can state itself over a detector's rows.
+    parentheses, so a report can state itself over a detector's rows.  A
+    line ``-- set key = value`` fills every ``@key@`` marker; keyword
+    arguments override those settings.
     """
-    text = _index()[name].read_text()
-    return _INCLUDE.sub(lambda m: "(\n" + reference_sql(m.group(1)) + "\n)", text)
+    text = _expand(name)
+    values = dict(_SETTING.findall(_index()[name].read_text()))
+    values.update(settings)
+    for key, value in values.items():
+        text = text.replace(f"@{key}@", value)
+    return text
 
 
 def reference_names() -> list[str]:
