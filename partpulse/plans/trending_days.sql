@@ -1,4 +1,4 @@
--- Daily trending parts for every as-of day whose calendar row satisfies @periods@.
+-- Daily trending parts for every as-of day selected by the periods setting.
 WITH a AS (
     SELECT year, calendar_date, date_ord, week_ord FROM day_calendar WHERE @periods@
 ),

@@ -1,4 +1,4 @@
--- Weekly trending parts for every week whose ordinal satisfies @weeks@, each anchored on itself.
+-- Weekly trending parts for every week selected by the weeks setting, each anchored on itself.
 WITH a AS (
     SELECT week_ord, arg_min(year, calendar_date) AS year, arg_min(week_desc, calendar_date) AS week_desc
     FROM day_calendar WHERE @weeks@ GROUP BY week_ord

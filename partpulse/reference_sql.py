@@ -25,7 +25,7 @@ _SETTING = re.compile(r"^-- set (\w+) = (.+)$", re.MULTILINE)
 
 
 def _expand(name: str) -> str:
-    text = _index()[name].read_text()
+    text = _SETTING.sub("", _index()[name].read_text())
     return _INCLUDE.sub(lambda m: "(\n" + _expand(m.group(1)) + "\n)", text)
 
 
@@ -42,6 +42,8 @@ def reference_sql(name: str, **settings: str) -> str:
     values.update(settings)
     for key, value in values.items():
         text = text.replace(f"@{key}@", value)
+    while _INCLUDE.search(text):
+        text = _INCLUDE.sub(lambda m: "(\n" + _expand(m.group(1)) + "\n)", text)
     return text
 
 
