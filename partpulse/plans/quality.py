@@ -44,7 +44,9 @@ def with_calendar_flag(warehouse: Warehouse, clicks: DataFrame | None = None) ->
     return fact.join(_known_keys(warehouse), "date_key", "left").withColumn("known", F.coalesce("known", F.lit(False)))
 
 
-ROW_CHECKS = {
+def row_checks() -> dict:
+    """Name and predicate of each row-level check; checks overlap and are counted independently."""
+    return {
     "date_key_null": F.col("date_key").isNull(),
     "date_key_unknown": F.col("date_key").isNotNull() & ~F.col("known"),
     "part_number_null": F.col("part_number").isNull(),
@@ -55,7 +57,7 @@ ROW_CHECKS = {
     "mfr_name_traversal": F.col("mfr_name").contains(TRAVERSAL),
     "clicks_null": F.col("clicks").isNull(),
     "clicks_negative": F.col("clicks") < 0,
-}
+    }
 
 
 def click_row_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,11 +70,12 @@ def click_row_checks(spark: SparkSession, folder: str) -> DataFrame:
     """
     w = Warehouse(spark, folder)
     groups = with_calendar_flag(w).groupBy(*FACT_COLUMNS, "known").agg(F.count(F.lit(1)).alias("n"))
-    sums = [F.sum(F.when(cond, F.col("n")).otherwise(0)).alias(name) for name, cond in ROW_CHECKS.items()]
+    checks = row_checks()
+    sums = [F.sum(F.when(cond, F.col("n")).otherwise(0)).alias(name) for name, cond in checks.items()]
     sums.append(F.sum(F.col("n") - 1).alias("repeated_row"))
     sums.append(F.sum("n").alias("rows_total"))
     totals = groups.agg(*sums).na.fill(0)
-    names = list(ROW_CHECKS) + ["repeated_row"]
+    names = list(checks) + ["repeated_row"]
     long = totals.unpivot(["rows_total"], names, "check", "rows")
     return long.select(
         "check",
@@ -202,7 +205,7 @@ def fold_name(name: str) -> str:
     return " ".join(unicodedata.normalize("NFC", name).casefold().split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _fold(names: pd.Series) -> pd.Series:
     return names.map(fold_name)
 
