@@ -318,12 +318,15 @@ def _labels(periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
     return periods.frame.select("week_ord", "week_desc", "year")
 
 
-def detect(rollup: Rollup, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
+def detect(rollup: Rollup, periods: PeriodSet, spec: DetectorSpec, narrow: bool = True) -> DataFrame:
     """Flagged rows of ``spec`` for every period, with statistics as ``decimal(18,4)``.
 
     Columns are the period labels followed by the detector body, in the
-    order of the result tables.
+    order of the result tables.  With ``narrow`` (the default) the click
+    count and drop are ``int`` and a value beyond int fails the job; without
+    it they stay ``bigint`` so an overflow check can report them instead.
     """
+    as_int = checked_int if narrow else (lambda c, what: F.col(c))
     if periods.grain != spec.grain:
         raise ValueError(f"{spec.name} runs on {spec.grain} periods, got {periods.grain}")
     daily = rollup.daily
@@ -346,11 +349,11 @@ def detect(rollup: Rollup, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
             sd.alias("historic_stdev_per_week"),
             F.col("b_confidence").alias("confidence"),
             F.col("r_mean").alias("recent_mean_clicks_per_week"),
-            checked_int("r_drop", "recent_drop_in_clicks").alias("recent_drop_in_clicks"),
+            as_int("r_drop", "recent_drop_in_clicks").alias("recent_drop_in_clicks"),
             conf_met,
         ]
     else:
-        recent_int = checked_int("r_total", "clicks_this_week")
+        recent_int = as_int("r_total", "clicks_this_week")
         delta = (recent_int - (mean + sd * spec.sigmas)).cast(STAT)
         flagged = joined.withColumn("delta", delta).filter(F.col("delta") > 0)
         body = [
@@ -358,7 +361,7 @@ def detect(rollup: Rollup, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
             mean.alias("historic_mean_clicks"),
             sd.alias("historic_std_dev"),
             F.col("b_confidence").alias("confidence"),
-            checked_int("r_total", "clicks_this_week").alias("clicks_this_week"),
+            as_int("r_total", "clicks_this_week").alias("clicks_this_week"),
             F.col("delta").alias("delta_more_than_one_stddev"),
             conf_met,
         ]
@@ -370,7 +373,7 @@ def run_detector(clicks: DataFrame, calendar: DataFrame, periods: PeriodSet, spe
     return detect(prepare_rollup(clicks, calendar, [(periods, spec)]), periods, spec)
 
 
-def run_detectors(clicks: DataFrame, calendar: DataFrame, plans: list[Plan]) -> list[DataFrame]:
+def run_detectors(clicks: DataFrame, calendar: DataFrame, plans: list[Plan], narrow: bool = True) -> list[DataFrame]:
     """Several detectors over one shared fact scan and rollup, one result per plan."""
     rollup = prepare_rollup(clicks, calendar, plans)
-    return [detect(rollup, periods, spec) for periods, spec in plans]
+    return [detect(rollup, periods, spec, narrow) for periods, spec in plans]
