@@ -275,14 +275,16 @@ def baseline_statistics(moments: DataFrame, divisor: int) -> DataFrame:
     )
 
 
-def recent_measure(source: DataFrame, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
+def recent_measure(source: DataFrame, periods: PeriodSet, spec: DetectorSpec, visible_from: str | None = None) -> DataFrame:
     """The recent measure per (period key, series), in one aggregation.
 
     ``source`` is the daily rollup for a day window and the weekly rollup
     for a week window.  Bucket sums are conditional sums inside a single
     ``groupBy``, so the recent side needs one shuffle whatever the number of
     buckets.  Output columns: the period key, the series, and either
-    ``r_total`` (sum) or ``r_mean``/``r_drop`` (bucket mean).
+    ``r_total`` (sum) or ``r_mean``/``r_drop`` (bucket mean).  With
+    ``visible_from``, a source row counts for a period only when that column
+    (the first period whose run could see the row) is at most the period.
     """
     ord_col = "date_ord" if spec.recent_unit == DAY else "week_ord"
     key = periods.key
@@ -291,7 +293,10 @@ def recent_measure(source: DataFrame, periods: PeriodSet, spec: DetectorSpec) ->
         anchors, "anchor", ord_col, spec.recent_first, spec.recent_last, bucket_len=spec.bucket_len, carry=("period",)
     )
     bound = periods.count * (spec.recent_first - spec.recent_last + 1)
-    joined = source.select(*SERIES, ord_col, "clicks").join(bounded_broadcast(bridge, bound), ord_col)
+    extra = [visible_from] if visible_from else []
+    joined = source.select(*SERIES, ord_col, "clicks", *extra).join(bounded_broadcast(bridge, bound), ord_col)
+    if visible_from:
+        joined = joined.filter(F.col(visible_from) <= F.col("period"))
     if spec.measure == TOTAL:
         return joined.groupBy(F.col("period").alias(key), *SERIES).agg(F.sum("clicks").alias("r_total"))
     sums = [F.sum(F.when(F.col("bucket") == i, F.col("clicks"))).alias(f"r_b{i}") for i in range(spec.buckets)]
@@ -326,7 +331,6 @@ def detect(rollup: Rollup, periods: PeriodSet, spec: DetectorSpec, narrow: bool
     count and drop are ``int`` and a value beyond int fails the job; without
     it they stay ``bigint`` so an overflow check can report them instead.
     """
-    as_int = checked_int if narrow else (lambda c, what: F.col(c))
     if periods.grain != spec.grain:
         raise ValueError(f"{spec.name} runs on {spec.grain} periods, got {periods.grain}")
     daily = rollup.daily
@@ -337,6 +341,16 @@ def detect(rollup: Rollup, periods: PeriodSet, spec: DetectorSpec, narrow: bool
     recent = recent_measure(daily if spec.recent_unit == DAY else weekly, periods, spec)
     labels = bounded_broadcast(_labels(periods, spec), periods.count)
     joined = recent.join(labels, periods.key).join(base, ["week_ord", *SERIES])
+    return flag_rows(joined, spec, narrow)
+
+
+def flag_rows(joined: DataFrame, spec: DetectorSpec, narrow: bool = True) -> DataFrame:
+    """Apply the band test to joined baseline and recent columns and project the result body.
+
+    ``joined`` holds the period labels, the series, ``b_mean``, ``b_sd``,
+    ``b_confidence`` and the recent columns of ``spec``'s measure.
+    """
+    as_int = checked_int if narrow else (lambda c, what: F.col(c))
     conf_met = (F.col("b_confidence") >= spec.threshold).alias("confidence_met")
     mean, sd = F.col("b_mean"), F.col("b_sd")
     if spec.direction == BELOW:
