@@ -34,8 +34,13 @@ DEFAULT_GRACE = dt.timedelta(days=7)
 
 
 def exact_glob(path: str) -> str:
-    """A Hadoop glob matching exactly ``path``, so the file source accepts a single file too."""
+    """A Hadoop glob matching exactly ``path``, so the file source accepts a single file too.
+
+    A path that already is a glob is returned unchanged.
+    """
     path = path.rstrip("/")
+    if any(c in path for c in "*?[{"):
+        return path
     return f"{path[:-1]}[{path[-1]}]"
 
 

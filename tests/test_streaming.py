@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -28,9 +30,15 @@ def _split_by_load(spark, odd, folder, parts=3):
 
 
 def _stage(spark, src_paths, dest, upto):
-    """Copy the first ``upto`` load files into the folder the stream watches."""
+    """Copy the first ``upto`` load files into the folder the stream watches, each only once.
+
+    A loader lands every file once; copying a landed file again would give it
+    new file names, which the stream rightly reads as new records.
+    """
     for p in src_paths[:upto]:
-        spark.read.parquet(p).coalesce(1).write.mode("overwrite").parquet(f"{dest}/{p.rsplit('/', 1)[1]}")
+        landed = f"{dest}/{p.rsplit('/', 1)[1]}"
+        if not os.path.exists(landed):
+            spark.read.parquet(p).coalesce(1).write.parquet(landed)
 
 
 def test_daily_totals_survive_batching_and_restart(spark, odd, tmp_path):
