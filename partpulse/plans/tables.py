@@ -99,18 +99,21 @@ def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of ``name`` under the session's checkpoint directory.
 
     The checkpoint directory is the shared location the cluster names for
-    durable intermediate data.  A session without one gets a local folder,
-    which is only suitable for single-machine runs such as tests.
+    durable intermediate data (``spark.checkpoint.dir``).  Only a local-mode
+    session without one gets a machine-local folder; on a cluster a missing
+    setting is an error, since executors could not share a local folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
         if conf:
             spark.sparkContext.setCheckpointDir(conf)
-        else:
+        elif spark.sparkContext.master.startswith("local"):
             import tempfile
 
             spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="partpulse-"))
+        else:
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         root = spark.sparkContext.getCheckpointDir()
     return f"{root.rstrip('/')}/partpulse/{name}-{uuid.uuid4().hex[:12]}"
 
