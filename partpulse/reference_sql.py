@@ -29,6 +29,16 @@ def _expand(name: str) -> str:
     return _INCLUDE.sub(lambda m: "(\n" + _expand(m.group(1)) + "\n)", text)
 
 
+def _settings(name: str) -> dict[str, str]:
+    """Settings of ``name`` and of every file it includes; the including file wins."""
+    raw = _index()[name].read_text()
+    values: dict[str, str] = {}
+    for inner in _INCLUDE.findall(raw):
+        values.update(_settings(inner))
+    values.update(_SETTING.findall(raw))
+    return values
+
+
 def reference_sql(name: str, **settings: str) -> str:
     """The SQL text stored as ``<name>.sql`` somewhere in the package.
 
@@ -38,7 +48,7 @@ def reference_sql(name: str, **settings: str) -> str:
     arguments override those settings.
     """
     text = _expand(name)
-    values = dict(_SETTING.findall(_index()[name].read_text()))
+    values = _settings(name)
     values.update(settings)
     for key, value in values.items():
         text = text.replace(f"@{key}@", value)
