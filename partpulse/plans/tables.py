@@ -145,7 +145,12 @@ class ResultTables:
         return df.select(*[f.name for f in schema.fields])
 
     def _write(self, name: str, rows: DataFrame, mode: str, dynamic: bool = False) -> None:
-        writer = rows.write.mode(mode).partitionBy(PERIOD_COLUMN[name])
+        # Clustering result rows by period before the write gives each period
+        # one file instead of one per task, so a 247-day backfill does not
+        # leave thousands of tiny files.  Result rows are flagged series only,
+        # a small fraction of the fact.
+        col = PERIOD_COLUMN[name]
+        writer = rows.repartition(col).write.mode(mode).partitionBy(col)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name))
