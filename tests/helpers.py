@@ -7,6 +7,7 @@ import decimal
 import glob
 import math
 import os
+from collections import Counter
 
 import duckdb
 import pandas as pd
@@ -76,8 +77,8 @@ def assert_same(df, folder: str, sql: str, columns=None) -> None:
     columns = columns or df.columns
     got = spark_rows(df, columns)
     want = duck_rows(folder, sql, columns)
-    missing = [r for r in want if r not in set(got)]
-    extra = [r for r in got if r not in set(want)]
-    assert not missing and not extra and len(got) == len(want), (
+    have, need = Counter(got), Counter(want)
+    missing, extra = list((need - have).elements()), list((have - need).elements())
+    assert have == need, (
         f"{len(got)} rows vs {len(want)} expected; missing {missing[:5]}; extra {extra[:5]}"
     )
