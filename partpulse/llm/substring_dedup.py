@@ -108,6 +108,16 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())]))
 
 
+def _beside_texts(docs: DataFrame, facts: DataFrame) -> DataFrame:
+    """``docs`` with the row of ``facts`` for each id, if any.
+
+    Both joins with the texts are null-safe left joins, so Spark adds no filter to
+    either and shuffles the texts once for the two.
+    """
+    facts = facts.withColumnRenamed("id", "_id")
+    return docs.join(facts, F.col("id").eqNullSafe(F.col("_id")), "left").drop("_id")
+
+
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """(id, start, end) in words: the passages of ``docs`` (id, text) whose windows all occur earlier.
 
@@ -123,7 +133,8 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     whole = whole.select("id", "start", (F.col("start") + F.col("length") + window - 1).alias("end"))
 
     unsettled = firsts.join(branching, "anchor").select("first.*").groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("paths"))
-    windows = docs.join(unsettled, "id", "left").select("id", F.explode(_windows("text", "paths", F.lit(window))).alias("w")).select("id", "w.*")
+    found = F.explode(_windows("text", "paths", F.lit(window))).alias("w")
+    windows = _beside_texts(docs, unsettled).select("id", found).select("id", "w.*")
     earliest = windows.groupBy("words").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     single = windows.join(earliest, "words").where("id != first.id or start != first.start")
     return whole.union(single.select("id", "start", F.col("start") + window))
@@ -138,7 +149,7 @@ def drop_repeats(docs: DataFrame, id_column: str, text_column: str, window: int
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     spans = repeated_spans(texts, window).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return texts.join(spans, "id", "left").select(F.col("id").alias(id_column), _without_spans("text", "spans").alias("r")).select(id_column, "r.*")
+    return _beside_texts(texts, spans).select(F.col("id").alias(id_column), _without_spans("text", "spans").alias("r")).select(id_column, "r.*")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
