@@ -123,7 +123,8 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
 
     Earlier means in a document with a smaller id, or before in the same one.
     """
-    paths = stored(corpus_paths(docs, window), "paths")
+    # Cut once for the counts and once for the join: a stored copy would take more than half the size of the input.
+    paths = corpus_paths(docs, window)
     anchors = paths.groupBy("anchor").count().where("count > 1").select("anchor")
     repeated = stored(paths.join(anchors, "anchor"), "repeated-paths")
     firsts = repeated.groupBy("anchor", "path").agg(F.min(F.struct("id", "start", "length")).alias("first"))
