@@ -102,7 +102,8 @@ def baseline_events(daily_v: DataFrame, calendar: DataFrame, spec: DetectorSpec,
     weeks = _week_days(calendar)
     opens = weeks.select((F.col("week_ord") - spec.baseline_last).alias("week_ord"), F.col("first_day").alias("opens"))
     closes = weeks.select((F.col("week_ord") - spec.baseline_first).alias("week_ord"), (F.col("last_day") + 1).alias("closes"))
-    spans = opens.join(closes, "week_ord")
+    # Near its end, the calendar lacks the week in which a baseline week drops out.
+    spans = opens.join(closes, "week_ord", "left").fillna(NEVER, ["closes"])
     spanned = deltas.join(bounded_broadcast(spans, CALENDAR_ROW_BOUND), "week_ord")
     start = F.greatest("visible_from", "opens")
     spanned = spanned.withColumn("start", start).filter((F.col("start") < F.col("closes")) & (F.col("start") <= last_day))

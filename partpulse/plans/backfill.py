@@ -37,11 +37,13 @@ from partpulse.operators.periods import (
 from partpulse.plans.tables import (
     POOR_DAY_TABLE,
     POOR_WEEK_TABLE,
+    SCHEMAS,
     TREND_DAY_TABLE,
     TREND_WEEK_TABLE,
     ResultTables,
-    work_folder,
+    conform,
 )
+from partpulse.sources.shared import new_folder, stored
 from partpulse.sources.tables import Warehouse
 
 DAILY_RANGE = (4744, 4990)
@@ -104,21 +106,27 @@ def anchored_weekly_trending(warehouse: Warehouse, anchor: dt.date | str, first_
 
 
 def _appended(spark: SparkSession, name: str, table: str, rows: DataFrame, by_position: bool = False) -> DataFrame:
-    tables = ResultTables(spark, work_folder(spark, name))
+    tables = ResultTables(spark, new_folder(spark, name))
     tables.append(table, rows, by_position=by_position)
     return tables.read(table)
 
 
+def _append_halves(tables: ResultTables, halves: dict[str, DataFrame]) -> None:
+    """Append to several tables, or to none if a value doesn't fit its declared type."""
+    ready = {name: stored(conform(rows, SCHEMAS[name]), name) for name, rows in halves.items()}
+    for name, rows in ready.items():
+        tables.append(name, rows)
+
+
 def append_daily_backfill(tables: ResultTables, results: DailyResults) -> None:
     """Append both halves: underperforming first, then trending."""
-    tables.append(POOR_DAY_TABLE, results.underperforming)
-    tables.append(TREND_DAY_TABLE, results.trending)
+    _append_halves(tables, {POOR_DAY_TABLE: results.underperforming, TREND_DAY_TABLE: results.trending})
 
 
 def append_weekly_backfill(tables: ResultTables, results: WeeklyResults) -> None:
     """Append both weekly halves; the underperforming table is filled by column position."""
-    tables.append(POOR_WEEK_TABLE, results.underperforming, by_position=True)
-    tables.append(TREND_WEEK_TABLE, results.trending)
+    under = results.underperforming.toDF(*SCHEMAS[POOR_WEEK_TABLE].names)
+    _append_halves(tables, {POOR_WEEK_TABLE: under, TREND_WEEK_TABLE: results.trending})
 
 
 def backfill_daily_underperforming(spark: SparkSession, folder: str, first_ord: int = DAILY_RANGE[0], last_ord: int = DAILY_RANGE[1]) -> DataFrame:
@@ -128,9 +136,10 @@ def backfill_daily_underperforming(spark: SparkSession, folder: str, first_ord:
 
 
 def backfill_daily_trending(spark: SparkSession, folder: str, first_ord: int = DAILY_RANGE[0], last_ord: int = DAILY_RANGE[1]) -> DataFrame:
-    """Append trending rows for every day of the range to a new daily table; return them."""
-    results = daily_results(Warehouse(spark, folder), first_ord, last_ord)
-    return _appended(spark, "backfill-daily", TREND_DAY_TABLE, results.trending)
+    """Append both halves for every day of the range to new daily tables; return the trending one."""
+    tables = ResultTables(spark, new_folder(spark, "backfill-daily"))
+    append_daily_backfill(tables, daily_results(Warehouse(spark, folder), first_ord, last_ord))
+    return tables.read(TREND_DAY_TABLE)
 
 
 def backfill_weekly_underperforming(spark: SparkSession, folder: str, first_week: int = WEEKLY_RANGE[0], last_week: int = WEEKLY_RANGE[1]) -> DataFrame:
@@ -141,8 +150,9 @@ def backfill_weekly_underperforming(spark: SparkSession, folder: str, first_week
 
 def backfill_weekly_trending(spark: SparkSession, folder: str, first_week: int = WEEKLY_RANGE[0], last_week: int = WEEKLY_RANGE[1]) -> DataFrame:
     """Append weekly trending rows for every week of the range, each week anchored on itself."""
-    results = weekly_results(Warehouse(spark, folder), first_week, last_week)
-    return _appended(spark, "backfill-weekly", TREND_WEEK_TABLE, results.trending)
+    tables = ResultTables(spark, new_folder(spark, "backfill-weekly"))
+    append_weekly_backfill(tables, weekly_results(Warehouse(spark, folder), first_week, last_week))
+    return tables.read(TREND_WEEK_TABLE)
 
 
 def backfill_weekly_trending_anchored(

@@ -38,9 +38,9 @@ from partpulse.plans.tables import (
     TREND_DAY_TABLE,
     TREND_WEEK_TABLE,
     ResultTables,
-    work_folder,
 )
 from partpulse.sources.tables import Warehouse
+from partpulse.sources.shared import new_folder
 
 UNDERPERFORMING = "underperforming"
 TRENDING = "trending"
@@ -79,14 +79,14 @@ def daily_refresh(
 
 def daily_refresh_underperforming(spark: SparkSession, folder: str, as_of: dt.date | str = STANDARD_AS_OF) -> DataFrame:
     """Run the underperforming half of the daily refresh into new tables; return the table."""
-    tables = ResultTables(spark, work_folder(spark, "daily-refresh"))
+    tables = ResultTables(spark, new_folder(spark, "daily-refresh"))
     daily_refresh(Warehouse(spark, folder), tables, as_of, (UNDERPERFORMING,))
     return tables.read(POOR_DAY_TABLE)
 
 
 def daily_refresh_trending(spark: SparkSession, folder: str, as_of: dt.date | str = STANDARD_AS_OF) -> DataFrame:
     """Run the whole daily refresh (underperforming, then trending) into new tables; return the trending table."""
-    tables = ResultTables(spark, work_folder(spark, "daily-refresh"))
+    tables = ResultTables(spark, new_folder(spark, "daily-refresh"))
     daily_refresh(Warehouse(spark, folder), tables, as_of)
     return tables.read(TREND_DAY_TABLE)
 
@@ -94,22 +94,22 @@ def daily_refresh_trending(spark: SparkSession, folder: str, as_of: dt.date | st
 # ---------------------------------------------------------------- resumable backfills
 
 
-def _progress_path(tables: ResultTables, grain: str) -> str:
-    return f"{tables.root}/_progress/{grain}"
+def _progress_path(tables: ResultTables, grain: str, run: str) -> str:
+    return f"{tables.root}/_progress/{run}/{grain}"
 
 
-def completed_periods(tables: ResultTables, grain: str) -> set[int]:
-    """Period ordinals a resumable backfill has recorded as complete."""
+def completed_periods(tables: ResultTables, grain: str, run: str) -> set[int]:
+    """Period ordinals that the backfill ``run`` has recorded as complete."""
     try:
-        done = tables.spark.read.schema("period_ord int, completed_at timestamp").parquet(_progress_path(tables, grain))
+        done = tables.spark.read.schema("period_ord int, completed_at timestamp").parquet(_progress_path(tables, grain, run))
         return {r[0] for r in done.select("period_ord").distinct().collect()}
     except AnalysisException:
         return set()
 
 
-def _record(tables: ResultTables, grain: str, periods: list[int]) -> None:
+def _record(tables: ResultTables, grain: str, run: str, periods: list[int]) -> None:
     rows = tables.spark.createDataFrame([(p,) for p in periods], "period_ord int").withColumn("completed_at", F.current_timestamp())
-    rows.write.mode("append").parquet(_progress_path(tables, grain))
+    rows.write.mode("append").parquet(_progress_path(tables, grain, run))
 
 
 def resumable_backfill(
@@ -118,6 +118,7 @@ def resumable_backfill(
     grain: str,
     first: int,
     last: int,
+    run: str,
     chunk: int = 64,
     max_chunks: int | None = None,
 ) -> bool:
@@ -127,7 +128,8 @@ def resumable_backfill(
     set-based plan, overwrites exactly its periods in both tables (so a
     half-written period from an interrupted run is replaced, never
     doubled), and only then records its periods as complete.  A restart
-    skips complete periods.  ``max_chunks`` stops after that many chunks,
+    skips the periods complete under the same name ``run``; a new name computes
+    all of them again, as after a change of the fact.  ``max_chunks`` stops after that many chunks,
     for time-boxed runs; the function returns whether the range is done.
     """
     calendar = warehouse.calendar()
@@ -138,7 +140,7 @@ def resumable_backfill(
         frame = week_periods(calendar, first, last)
         key, specs, names = "week_ord", (UNDERPERFORMING_WEEKLY, TRENDING_WEEKLY), (POOR_WEEK_TABLE, TREND_WEEK_TABLE)
     wanted = sorted(r[0] for r in frame.select(key).distinct().collect())
-    done = completed_periods(tables, grain)
+    done = completed_periods(tables, grain, run)
     remaining = [p for p in wanted if p not in done]
     for i in range(0, len(remaining), chunk):
         if max_chunks is not None and i // chunk >= max_chunks:
@@ -147,8 +149,8 @@ def resumable_backfill(
         periods = resolve(frame.filter(F.col(key).isin(part)), grain)
         results = run_detectors(warehouse.clicks(), calendar, [(periods, s) for s in specs])
         for name, rows in zip(names, results):
-            tables.overwrite_periods(name, rows)
-        _record(tables, grain, part)
+            tables.replace_periods(name, rows, part)
+        _record(tables, grain, run, part)
     return True
 
 
@@ -159,18 +161,18 @@ def _range_rows(tables: ResultTables, name: str, key: str, first: int, last: int
 def backfill_daily_resume(spark: SparkSession, folder: str, first_ord: int = DAILY_RANGE[0], last_ord: int = DAILY_RANGE[1]) -> DataFrame:
     """A daily backfill stopped after two chunks and restarted; the underperforming table for the range."""
     warehouse = Warehouse(spark, folder)
-    tables = ResultTables(spark, work_folder(spark, "resume-daily"))
-    resumable_backfill(warehouse, tables, DAY, first_ord, last_ord, chunk=62, max_chunks=2)
-    resumable_backfill(warehouse, tables, DAY, first_ord, last_ord, chunk=62)
+    tables = ResultTables(spark, new_folder(spark, "resume-daily"))
+    resumable_backfill(warehouse, tables, DAY, first_ord, last_ord, "history", chunk=62, max_chunks=2)
+    resumable_backfill(warehouse, tables, DAY, first_ord, last_ord, "history", chunk=62)
     return _range_rows(tables, POOR_DAY_TABLE, "date_ord", first_ord, last_ord)
 
 
 def backfill_weekly_resume(spark: SparkSession, folder: str, first_week: int = WEEKLY_RANGE[0], last_week: int = WEEKLY_RANGE[1]) -> DataFrame:
     """A weekly backfill stopped after one chunk and restarted; the trending table for the range."""
     warehouse = Warehouse(spark, folder)
-    tables = ResultTables(spark, work_folder(spark, "resume-weekly"))
-    resumable_backfill(warehouse, tables, WEEK, first_week, last_week, chunk=12, max_chunks=1)
-    resumable_backfill(warehouse, tables, WEEK, first_week, last_week, chunk=12)
+    tables = ResultTables(spark, new_folder(spark, "resume-weekly"))
+    resumable_backfill(warehouse, tables, WEEK, first_week, last_week, "history", chunk=12, max_chunks=1)
+    resumable_backfill(warehouse, tables, WEEK, first_week, last_week, "history", chunk=12)
     return _range_rows(tables, TREND_WEEK_TABLE, "week_ord", first_week, last_week)
 
 

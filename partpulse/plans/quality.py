@@ -23,8 +23,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from partpulse.functions.predicates import TRAVERSAL
 from partpulse.operators.rollups import CALENDAR_ROW_BOUND
 from partpulse.operators.sizing import bounded_broadcast
-from partpulse.plans.tables import work_folder
 from partpulse.sources.tables import CLICKS_SCHEMA, Warehouse
+from partpulse.sources.shared import new_folder
 
 FACT_COLUMNS = [f.name for f in CLICKS_SCHEMA.fields]
 
@@ -95,30 +95,34 @@ def quarantine_reason(known: str = "known"):
     )
 
 
-def split_quarantine(warehouse: Warehouse, out_root: str) -> tuple[str, str]:
+def split_quarantine(warehouse: Warehouse, out_root: str) -> None:
     """Write the fact split into quarantined rows (with reason) and the clean remainder.
 
     One job writes both tables as the two partitions of ``out_root``
     (``outcome=quarantine`` and ``outcome=clean``), so the fact is scanned
-    once and the two parts always come from the same read.  Returns the
-    paths of the quarantine and clean tables.
+    once and the two parts always come from the same read.
     """
     rows = with_calendar_flag(warehouse).withColumn("reason", quarantine_reason())
     rows = rows.withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
     rows.select(*FACT_COLUMNS, "reason", "outcome").write.mode("overwrite").partitionBy("outcome").parquet(out_root)
-    return f"{out_root}/outcome=quarantine", f"{out_root}/outcome=clean"
+
+
+def read_outcome(spark: SparkSession, root: str, outcome: str) -> DataFrame:
+    """One part of a split fact; empty where no row had that outcome."""
+    schema = StructType([*CLICKS_SCHEMA.fields, StructField("reason", StringType()), StructField("outcome", StringType())])
+    return spark.read.schema(schema).parquet(root).where(F.col("outcome") == outcome).drop("outcome")
 
 
 def click_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows no detector can use, each with its reason; the clean rest is stored beside them."""
-    quarantine, _clean = split_quarantine(Warehouse(spark, folder), work_folder(spark, "quarantine"))
-    schema = StructType(CLICKS_SCHEMA.fields + [StructField("reason", StringType())])
-    return spark.read.schema(schema).parquet(quarantine)
+    root = new_folder(spark, "quarantine")
+    split_quarantine(Warehouse(spark, folder), root)
+    return read_outcome(spark, root, "quarantine")
 
 
-def read_clean(spark: SparkSession, path: str) -> DataFrame:
+def read_clean(spark: SparkSession, root: str) -> DataFrame:
     """The clean fact written by :func:`split_quarantine`, in the declared five columns."""
-    return spark.read.schema(CLICKS_SCHEMA).parquet(path)
+    return read_outcome(spark, root, "clean").drop("reason")
 
 
 def calendar_validation(spark: SparkSession, folder: str) -> DataFrame:

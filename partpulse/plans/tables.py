@@ -10,8 +10,6 @@ fails the whole write job, and a failed job commits no files.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -95,29 +93,6 @@ def conform(df: DataFrame, schema: StructType, by_position: bool = False) -> Dat
     return df.select(*cols)
 
 
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of ``name`` under the session's checkpoint directory.
-
-    The checkpoint directory is the shared location the cluster names for
-    durable intermediate data (``spark.checkpoint.dir``).  Only a local-mode
-    session without one gets a machine-local folder; on a cluster a missing
-    setting is an error, since executors could not share a local folder.
-    """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-        if conf:
-            spark.sparkContext.setCheckpointDir(conf)
-        elif spark.sparkContext.master.startswith("local"):
-            import tempfile
-
-            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="partpulse-"))
-        else:
-            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
-        root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/partpulse/{name}-{uuid.uuid4().hex[:12]}"
-
-
 class ResultTables:
     """The result tables of one warehouse, stored under ``root``."""
 
@@ -142,15 +117,12 @@ class ResultTables:
             df = self.spark.read.schema(schema).parquet(self.path(name))
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
-        return df.select(*[f.name for f in schema.fields])
+        return df.select(*[f.name for f in schema.fields]).where("confidence is not null")
 
     def _write(self, name: str, rows: DataFrame, mode: str, dynamic: bool = False) -> None:
-        # Clustering result rows by period before the write gives each period
-        # one file instead of one per task, so a 247-day backfill does not
-        # leave thousands of tiny files.  Result rows are flagged series only,
-        # a small fraction of the fact.
+        # Rows of a period go to few files; a period with many rows is split over several tasks.
         col = PERIOD_COLUMN[name]
-        writer = rows.repartition(col).write.mode(mode).partitionBy(col)
+        writer = rows.hint("rebalance", F.col(col)).write.mode(mode).partitionBy(col)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name))
@@ -174,28 +146,13 @@ class ResultTables:
         """
         self._write(name, conform(df, SCHEMAS[name], by_position), "append")
 
-    def overwrite_periods(self, name: str, df: DataFrame) -> None:
-        """Replace exactly the periods present in ``df``; other periods are untouched."""
-        self._write(name, conform(df, SCHEMAS[name]), "overwrite", dynamic=True)
-
     def replace_periods(self, name: str, df: DataFrame, periods: list[int]) -> None:
         """Make each of ``periods`` hold exactly the rows of ``df`` for it.
 
-        Periods with new rows are replaced partition by partition.  A period
-        that has old rows but no new ones cannot be cleared by a partition
-        overwrite, so in that case the table is rewritten once: rows of the
-        other periods are kept through a reliable checkpoint (which cuts the
-        read of the old files from the plan) and written back with the new
-        rows.
+        Only the partitions of these periods are written.  Each also gets a row
+        that names nothing but the period, so that a period whose new result is
+        empty loses its old rows too; ``read`` leaves those rows out.
         """
-        col = PERIOD_COLUMN[name]
-        new = conform(df, SCHEMAS[name]).checkpoint()
-        wanted = set(periods)
-        with_rows = {r[0] for r in new.select(col).distinct().collect()}
-        old = self.read(name)
-        stale = {r[0] for r in old.select(col).distinct().collect()} & (wanted - with_rows)
-        if not stale:
-            self.overwrite_periods(name, new)
-            return
-        kept = old.filter(~F.col(col).isin(sorted(wanted))).checkpoint()
-        self._write(name, kept.unionByName(new), "overwrite")
+        marks = self.spark.createDataFrame([(p,) for p in periods], f"{PERIOD_COLUMN[name]} int")
+        rows = conform(df, SCHEMAS[name]).unionByName(marks, allowMissingColumns=True)
+        self._write(name, rows, "overwrite", dynamic=True)

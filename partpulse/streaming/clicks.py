@@ -27,8 +27,8 @@ from pyspark.errors import AnalysisException
 from partpulse.functions.predicates import SERIES
 from partpulse.operators.rollups import CALENDAR_ROW_BOUND, usable_rows
 from partpulse.operators.sizing import bounded_broadcast
-from partpulse.plans.tables import work_folder
 from partpulse.sources.tables import CLICKS_SCHEMA, Warehouse, table_path
+from partpulse.sources.shared import new_folder
 
 DEFAULT_GRACE = dt.timedelta(days=7)
 
@@ -142,7 +142,7 @@ def late_rows(spark: SparkSession, target: str) -> DataFrame:
 def streaming_daily_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the whole fact into maintained daily totals and return the table."""
     w = Warehouse(spark, folder)
-    target = work_folder(spark, "stream-daily")
+    target = new_folder(spark, "stream-daily")
     daily_totals_stream(click_stream(spark, table_path(folder, "part_clicks")), w.calendar(), target)
     return current_daily_totals(spark, target)
 
@@ -150,6 +150,6 @@ def streaming_daily_clicks(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_weekly_clicks_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the whole fact into deadline-closed weekly totals and return them."""
     w = Warehouse(spark, folder)
-    target = work_folder(spark, "stream-weekly")
+    target = new_folder(spark, "stream-weekly")
     weekly_totals_stream(click_stream(spark, table_path(folder, "part_clicks")), w.calendar(), target)
     return current_weekly_totals(spark, target)

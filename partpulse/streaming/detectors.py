@@ -19,9 +19,9 @@ from partpulse.functions.predicates import day_cutoff_micros
 from partpulse.operators.as_loaded import RUN_HOUR_UTC, detect_as_loaded
 from partpulse.operators.detectors import TRENDING_DAILY, UNDERPERFORMING_DAILY, DetectorSpec
 from partpulse.operators.periods import DAY, resolve
-from partpulse.plans.tables import work_folder
 from partpulse.sources.tables import Warehouse, table_path
 from partpulse.streaming.clicks import click_stream, read_batches, run_available, write_batch
+from partpulse.sources.shared import new_folder
 
 CLICKS_DDL = "date_key bigint, mfr_name string, part_number string, clicks bigint, loaded_at timestamp"
 
@@ -65,7 +65,7 @@ def emissions(spark: SparkSession, target: str, spec: DetectorSpec) -> DataFrame
 
 def _streamed(spark: SparkSession, folder: str, spec: DetectorSpec, name: str) -> DataFrame:
     w = Warehouse(spark, folder)
-    target = work_folder(spark, name)
+    target = new_folder(spark, name)
     emit_daily_stream(click_stream(spark, table_path(folder, "part_clicks")), w.calendar(), spec, target)
     return emissions(spark, target, spec)
 

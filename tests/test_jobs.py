@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import fixtures as fx
-from partpulse.operators.periods import CalendarError
+from partpulse.operators.as_loaded import detect_as_loaded
+from partpulse.operators.detectors import UNDERPERFORMING_DAILY, run_detectors
+from partpulse.operators.periods import DAY, CalendarError, as_of_day, resolve
 from partpulse.plans.backfill import append_daily_backfill, daily_results
 from partpulse.plans.jobs import daily_refresh, rerun_days, resumable_backfill
 from partpulse.plans.tables import POOR_DAY_TABLE, TREND_DAY_TABLE, ResultTables
@@ -75,19 +77,65 @@ def test_append_twice_doubles(spark, small, tmp_path):
 
 def test_resume_replaces_half_written_days(spark, small, tmp_path):
     full = ResultTables(spark, str(tmp_path / "full"))
-    assert resumable_backfill(small, full, "day", 4900, 4930, chunk=8)
+    assert resumable_backfill(small, full, "day", 4900, 4930, "first", chunk=8)
     want = sorted(full.read(POOR_DAY_TABLE).collect())
 
     tables = ResultTables(spark, str(tmp_path / "stopped"))
-    assert not resumable_backfill(small, tables, "day", 4900, 4930, chunk=8, max_chunks=1)
+    assert not resumable_backfill(small, tables, "day", 4900, 4930, "first", chunk=8, max_chunks=1)
     # A stop while the next chunk was being written: some of its rows landed, unrecorded.
     partial = full.read(POOR_DAY_TABLE).filter(F.col("date_ord").between(4908, 4910))
     tables.append(POOR_DAY_TABLE, partial)
-    assert resumable_backfill(small, tables, "day", 4900, 4930, chunk=8)
-    assert resumable_backfill(small, tables, "day", 4900, 4930, chunk=8)
+    assert resumable_backfill(small, tables, "day", 4900, 4930, "first", chunk=8)
+    assert resumable_backfill(small, tables, "day", 4900, 4930, "first", chunk=8)
     assert sorted(tables.read(POOR_DAY_TABLE).collect()) == want
 
 
+def test_new_run_replaces_days_that_became_empty(spark, small, tmp_path):
+    tables = ResultTables(spark, str(tmp_path / "out"))
+    assert resumable_backfill(small, tables, "day", 4900, 4930, "first")
+    assert tables.read(POOR_DAY_TABLE).count() > 0
+    restated = Warehouse(spark, small.folder)
+    restated._frames["part_clicks"] = small.clicks().filter("part_number != 'drop'")
+    assert resumable_backfill(restated, tables, "day", 4900, 4930, "second")
+    assert tables.read(POOR_DAY_TABLE).count() == 0
+
+
+def test_backfill_overflow_leaves_both_tables_unchanged(spark, tmp_path):
+    # One series drops; another one jumps beyond what the trending table can hold.
+    w = _warehouse(spark, tmp_path, fx.weeks("drop", "415..436=100, 437..440=10") + fx.weeks("big", "430=10000, 440=20001"))
+    tables = ResultTables(spark, str(tmp_path / "out"))
+    results = daily_results(w, 4915, 4915)
+    assert results.underperforming.count() == 1
+    with pytest.raises(Exception, match="decimal"):
+        append_daily_backfill(tables, results)
+    assert tables.read(POOR_DAY_TABLE).count() == 0 and tables.read(TREND_DAY_TABLE).count() == 0
+
+
+def test_large_period_is_written_as_several_files(spark, tmp_path):
+    tables = ResultTables(spark, str(tmp_path / "out"))
+    rows = spark.range(20_000).selectExpr(
+        "1998 year", "date '1998-06-17' calendar_date", "4915 date_ord", "sha2(cast(id as string), 256) mfr_name", "'p' part_number", "1.0 historic_mean_clicks",
+        "1.0 historic_std_dev", "100 confidence", "5 clicks_this_week", "3.0 delta_more_than_one_stddev", "true confidence_met",
+    )
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    try:
+        tables.append(TREND_DAY_TABLE, rows.repartition(8))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(tables.read(TREND_DAY_TABLE).inputFiles()) > 2 and tables.read(TREND_DAY_TABLE).count() == 20_000
+
+
+def test_as_loaded_equals_plain_near_the_end_of_the_calendar(spark):
+    calendar = fx.calendar(spark).filter("date_ord <= 4929")
+    early = dt.datetime(1995, 1, 1)
+    rows = [(*r, early) for r in fx.weeks("drop", "415..436=100, 437=40, 438=30, 439=20, 440=10")]
+    periods = resolve(as_of_day(calendar, AS_OF), DAY)
+    clicks = fx.clicks(spark, rows)
+    plain = run_detectors(clicks, calendar, [(periods, UNDERPERFORMING_DAILY)])[0]
+    loaded = detect_as_loaded(clicks, calendar, periods, UNDERPERFORMING_DAILY)
+    assert [r.confidence for r in loaded.collect()] == [r.confidence for r in plain.collect()] == [100]
+
+
 def test_rerun_clears_days_that_became_empty(spark, small, tmp_path):
     tables = ResultTables(spark, str(tmp_path / "out"))
     r = daily_results(small, 4900, 4930)

@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 
 from helpers import assert_same
+import fixtures as fx
 from partpulse.plans import quality, requests
 from partpulse.reference_sql import reference_sql
 from partpulse.sources.tables import SchemaMismatch, read_clicks
@@ -37,14 +38,22 @@ def test_quarantine_plus_clean_is_input(spark, odd, tmp_path):
     from partpulse.sources.tables import Warehouse
 
     w = Warehouse(spark, odd)
-    q, c = quality.split_quarantine(w, str(tmp_path / "split"))
-    quarantined = spark.read.parquet(q).drop("reason")
-    clean = quality.read_clean(spark, c)
+    root = str(tmp_path / "split")
+    quality.split_quarantine(w, root)
+    quarantined = quality.read_outcome(spark, root, "quarantine").drop("reason")
+    clean = quality.read_clean(spark, root)
     both = quarantined.unionByName(clean)
     assert both.count() == w.clicks().count()
     assert both.exceptAll(w.clicks()).count() == 0 and w.clicks().exceptAll(both).count() == 0
 
 
+def test_quarantine_of_a_clean_fact_is_empty(spark, tmp_path):
+    folder = str(tmp_path / "warehouse")
+    fx.clicks(spark, fx.weeks("good", "430=5")).write.parquet(f"{folder}/part_clicks.parquet")
+    fx.calendar(spark).write.parquet(f"{folder}/day_calendar.parquet")
+    assert quality.click_quarantine(spark, folder).count() == 0
+
+
 def _fold(name: str) -> str:
     return " ".join(unicodedata.normalize("NFC", name).casefold().split())
 
