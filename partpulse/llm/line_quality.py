@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from partpulse.sources.shared import stored
 
-#: Fewer words than this make a document worthless, before or after lines are removed.
+#: Fewer words than this make a document worthless.
 MIN_WORDS = 50
 #: A host may show a line in so many distinct documents.
 MAX_DOCUMENTS = 30
-#: A document that loses more than this share of its words is rejected.
+#: A document that loses more than this share of its words is depleted.
 MAX_REMOVED = 0.5
 
 _SPACE = " \t\n\x0b\f\r"
@@ -109,7 +109,7 @@ def judge(docs: DataFrame, id_column: str, host_column: str, text_column: str, m
     removed = frequent_lines(facts, max_documents).groupBy("id").agg(F.collect_set("hash").alias("removed_lines"), F.sum("words").alias("removed_words"))
     joined = facts.drop("lines", "host").join(removed, "id", "left").withColumn("removed_words", F.coalesce("removed_words", F.lit(0)))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    depleted = (F.col("n_words") - F.col("removed_words") < MIN_WORDS) | (F.col("removed_words") > MAX_REMOVED * F.col("n_words"))
+    depleted = F.col("removed_words") > MAX_REMOVED * F.col("n_words")
     return joined.withColumn("base_failed", failed).withColumn("kept", ~failed & ~depleted).withColumnRenamed("id", id_column)
 
 
