@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partpulse.functions.numeric import rounded_ratio, rounded_stddev_pop
@@ -94,9 +94,18 @@ def daily_clicks(spark: SparkSession, folder: str) -> DataFrame:
     return rollup_daily_clicks(w.clicks(), w.calendar())
 
 
-def _window_rollup(warehouse: Warehouse) -> DataFrame:
-    """Series x day rollup of all usable rows (NULL manufacturers kept as a group)."""
-    return daily_rollup(usable_rows(warehouse.clicks(), warehouse.calendar()))
+def _clicks_on(warehouse: Warehouse, days: Column) -> DataFrame:
+    """The fact from the first to the last calendar day that fulfils a condition.
+
+    The two date keys are literals, so the Parquet scan skips all other days.
+    """
+    first, last = warehouse.calendar().filter(days).agg(F.min("date_key"), F.max("date_key")).first()
+    return warehouse.clicks().filter(F.col("date_key").between(first or 1, last or 0))
+
+
+def _window_rollup(warehouse: Warehouse, days: Column) -> DataFrame:
+    """Series x day rollup of the usable rows on those days (NULL manufacturers kept as a group)."""
+    return daily_rollup(usable_rows(_clicks_on(warehouse, days), warehouse.calendar()))
 
 
 def rolling_buckets(daily: DataFrame, as_of_ord: int, days: int = 28, bucket_len: int = 7) -> DataFrame:
@@ -112,7 +121,9 @@ def rolling_bucket_clicks(spark: SparkSession, folder: str, as_of: dt.date | str
     """Rolling-bucket click sums per series before an as-of day, as the daily underperforming detector sees them."""
     w = Warehouse(spark, folder)
     d = _as_of(w, as_of).min_day
-    return rolling_buckets(_window_rollup(w), d if d is not None else 0).filter(F.lit(d is not None))
+    if d is None:
+        return rolling_buckets(_window_rollup(w, F.lit(False)), 0)
+    return rolling_buckets(_window_rollup(w, F.col("date_ord").between(d - 28, d - 1)), d)
 
 
 def bucket_mean_drop(buckets: DataFrame) -> DataFrame:
@@ -147,21 +158,25 @@ def recent_total_clicks(spark: SparkSession, folder: str, as_of: dt.date | str =
     w = Warehouse(spark, folder)
     p = _as_of(w, as_of)
     if p.empty:
-        return _window_rollup(w).limit(0).select(*SERIES, F.lit(None).cast("long").alias("clicks_7_days"), F.lit(None).cast("long").alias("clicks_last_week"))
+        return _window_rollup(w, F.lit(False)).select(*SERIES, F.lit(None).cast("long").alias("clicks_7_days"), F.lit(None).cast("long").alias("clicks_last_week"))
     d, wk = p.min_day, p.min_week
     in7 = F.col("date_ord").between(d - 7, d - 1)
     inw = F.col("week_ord") == wk - 1
     return (
-        _window_rollup(w)
+        _window_rollup(w, in7 | inw)
         .filter(in7 | inw)
         .groupBy(*SERIES)
         .agg(F.sum(F.when(in7, F.col("clicks"))).alias("clicks_7_days"), F.sum(F.when(inw, F.col("clicks"))).alias("clicks_last_week"))
     )
 
 
+def _baseline_weeks(as_of_week: int) -> Column:
+    return F.col("week_ord").between(as_of_week - 26, as_of_week - 1)
+
+
 def two_window_baseline(weekly: DataFrame, as_of_week: int) -> DataFrame:
     """Baseline moments of every series over weeks W-26..W-1 (window A) and W-26..W-2 (window B)."""
-    base = weekly.filter(F.col("week_ord").between(as_of_week - 26, as_of_week - 1))
+    base = weekly.filter(_baseline_weeks(as_of_week))
     in_b = F.col("week_ord") <= as_of_week - 2
     x = F.col("clicks").cast(WIDE)
     agg = base.groupBy(*SERIES).agg(
@@ -190,7 +205,7 @@ def two_window_baseline(weekly: DataFrame, as_of_week: int) -> DataFrame:
 def baseline_stats(spark: SparkSession, folder: str, week_ord: int = STANDARD_WEEK) -> DataFrame:
     """Baseline statistics per series for one as-of week over both baseline windows."""
     w = Warehouse(spark, folder)
-    return two_window_baseline(rollup_weekly_clicks(w.clicks(), w.calendar()), week_ord)
+    return two_window_baseline(rollup_weekly_clicks(_clicks_on(w, _baseline_weeks(week_ord)), w.calendar()), week_ord)
 
 
 def rolling_baseline_all_weeks(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,7 +273,8 @@ def confidence_histogram(spark: SparkSession, folder: str, as_of: dt.date | str
     periods = _as_of(w, as_of)
     rollup = prepare_rollup(w.clicks(), w.calendar(), [(periods, UNDERPERFORMING_DAILY)])
     week = periods.min_week if periods.min_week is not None else -(10**6)
-    base = two_window_baseline(rollup_weekly_clicks(w.clicks(), w.calendar()), week).filter(F.col("mfr_name").isNotNull())
+    clicks = _clicks_on(w, _baseline_weeks(week))
+    base = two_window_baseline(rollup_weekly_clicks(clicks, w.calendar()), week).filter(F.col("mfr_name").isNotNull())
     flagged = detect(rollup, periods, UNDERPERFORMING_DAILY).select(*SERIES, F.lit(1).alias("flag"))
     return (
         base.join(flagged, list(SERIES), "left")
@@ -277,7 +293,9 @@ def silent_series(spark: SparkSession, folder: str, as_of: dt.date | str = STAND
     p = _as_of(w, as_of)
     d = p.min_day if p.min_day is not None else -(10**6)
     wk = p.min_week if p.min_week is not None else -(10**6)
-    usable = usable_rows(w.clicks(), w.calendar(), require_name=True, columns=("date_ord", "week_ord", "calendar_date"))
+    # A well-covered series was last active within its baseline, so older rows don't matter.
+    clicks = _clicks_on(w, F.col("week_ord").between(wk - 26, wk))
+    usable = usable_rows(clicks, w.calendar(), require_name=True, columns=("date_ord", "week_ord", "calendar_date"))
     base = two_window_baseline(
         usable.groupBy(*SERIES, "week_ord").agg(F.sum("clicks").alias("clicks")), wk
     ).filter(F.col("confidence_a") >= 50)
