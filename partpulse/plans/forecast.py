@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from partpulse.functions.predicates import SERIES
 from partpulse.operators.rollups import usable_rows
+from partpulse.plans.profiles import baseline_stats
 from partpulse.plans.robust import week_key_range
 from partpulse.sources.tables import Warehouse
 
@@ -186,3 +187,26 @@ def weekly_click_forecast(spark: SparkSession, folder: str, week_ord: int = STAN
     model = fitted(Warehouse(spark, folder), week_ord)
     ahead = F.explode(F.sequence(F.lit(week_ord), F.lit(week_ord + HORIZON - 1)))
     return model.select(*SERIES, ahead.alias("week_ord"), F.col("level").alias("forecast"))
+
+
+def weekly_click_forecast_eval(spark: SparkSession, folder: str, week_ord: int = STANDARD_WEEK) -> DataFrame:
+    """Per manufacturer, the error of the weekly forecast and of the trailing mean over the weeks forecast.
+
+    Both are mean absolute errors over all forecast series and weeks; a week
+    without rows had no clicks.
+    """
+    held_out = training_weekly(Warehouse(spark, folder), week_ord, through=week_ord + HORIZON - 1)
+    trailing = baseline_stats(spark, folder, week_ord).select(*SERIES, F.col("mean_a").cast("double").alias("trailing"))
+    compared = (
+        weekly_click_forecast(spark, folder, week_ord)
+        .join(held_out, [*SERIES, "week_ord"], "left")
+        .join(trailing, list(SERIES), "left")
+        .fillna(0, ["clicks", "trailing"])
+    )
+    errors = compared.groupBy("mfr_name").agg(
+        F.count_if(F.col("week_ord") == week_ord).alias("series"),
+        F.sum("clicks").alias("actual_clicks"),
+        F.avg(F.abs(F.col("clicks") - F.col("trailing"))).alias("trailing_mean_mae"),
+        F.avg(F.abs(F.col("clicks") - F.col("forecast"))).alias("forecast_mae"),
+    )
+    return errors.withColumn("forecast_better", F.col("forecast_mae") < F.col("trailing_mean_mae"))

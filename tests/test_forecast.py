@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pytest
 
 from helpers import duckdb_frame
-from partpulse.plans import forecast
+from partpulse.plans import forecast, profiles
 from partpulse.reference_sql import reference_sql
 
 USABLE = "(" + reference_sql("usable_clicks") + ")"
@@ -73,3 +75,21 @@ def test_residual_flags_mark_a_jump_and_spare_steady_parts(spark):
     assert scored["steady"]["residual"] == 0.0
     flagged = {r["part_number"]: r["direction"] for r in forecast.flag_residuals(forecast.residuals(_weekly(spark, series), W - 1)).collect()}
     assert flagged == {"jump": "above", "drop": "below"}
+
+
+def test_evaluation_per_manufacturer(spark, sf0001):
+    week = 441
+    clicks = {(r.mfr_name, r.part_number, r.week_ord): r.clicks or 0 for r in profiles.weekly_clicks(spark, sf0001).collect()}
+    means = {(r.mfr_name, r.part_number): float(r.mean_a or 0) for r in profiles.baseline_stats(spark, sf0001, week).collect()}
+    errors = defaultdict(list)
+    for r in forecast.weekly_click_forecast(spark, sf0001, week).collect():
+        actual = clicks.get((r.mfr_name, r.part_number, r.week_ord), 0)
+        errors[r.mfr_name].append((actual, abs(actual - means[r.mfr_name, r.part_number]), abs(actual - r.forecast)))
+    got = forecast.weekly_click_forecast_eval(spark, sf0001, week).collect()
+    assert {r.mfr_name for r in got} == set(errors)
+    for r in got:
+        own = errors[r.mfr_name]
+        assert (r.series, r.actual_clicks) == (len(own) // 4, sum(e[0] for e in own))
+        assert r.trailing_mean_mae == pytest.approx(sum(e[1] for e in own) / len(own))
+        assert r.forecast_mae == pytest.approx(sum(e[2] for e in own) / len(own))
+    assert sum(r.series * r.forecast_mae for r in got) <= sum(r.series * r.trailing_mean_mae for r in got)
