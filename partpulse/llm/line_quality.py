@@ -71,15 +71,22 @@ def line_hash(line: Column) -> Column:
 
 
 def document_facts(docs: DataFrame, id_column: str, host_column: str, text_column: str) -> DataFrame:
-    """One row (id, host, the counts of the rules, ``lines``) per row of ``docs``.
+    """One row (id, digest, host, the counts of the rules, ``lines``) per row of ``docs``.
 
-    ``lines`` has the hash and the number of words of each line with a word.
+    ``digest`` is a hash of host and text.  ``lines`` has the hash and the number of
+    words of each line with a word.
     """
-    base = docs.select(F.col(id_column).alias("id"), F.col(host_column).alias("host"), F.coalesce(text_column, F.lit("")).alias("text"))
+    base = docs.select(
+        F.col(id_column).alias("id"),
+        F.xxhash64(host_column, text_column).alias("digest"),
+        F.col(host_column).alias("host"),
+        F.coalesce(text_column, F.lit("")).alias("text"),
+    )
     lines = F.filter(F.split("text", "\n"), lambda line: F.length(F.btrim(line, F.lit(_SPACE))) > 0)
     parts = base.withColumns({"words": split_words(F.col("text")), "full_lines": lines})
     return parts.select(
         "id",
+        "digest",
         "host",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -91,23 +98,24 @@ def document_facts(docs: DataFrame, id_column: str, host_column: str, text_colum
 
 
 def frequent_lines(facts: DataFrame, max_documents: int) -> DataFrame:
-    """(id, hash, words) of the lines that their host shows in more than ``max_documents`` documents."""
+    """(row, hash, words) of the lines that their host shows in more than ``max_documents`` documents."""
     family = F.array_min(F.transform("lines", lambda line: line["hash"]))
-    lines = facts.select("id", F.coalesce("host", F.lit("")).alias("host"), family.alias("family"), F.explode("lines").alias("line"))
-    lines = lines.select("id", "host", "family", "line.*")
+    lines = facts.select("row", F.coalesce("host", F.lit("")).alias("host"), family.alias("family"), F.explode("lines").alias("line"))
+    lines = lines.select("row", "host", "family", "line.*")
     common = lines.groupBy("host", "hash").agg(F.countDistinct("family").alias("documents")).where(F.col("documents") > max_documents)
-    return lines.join(common, ["host", "hash"]).select("id", "hash", "words")
+    return lines.join(common, ["host", "hash"]).select("row", "hash", "words")
 
 
 def judge(docs: DataFrame, id_column: str, host_column: str, text_column: str, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """The facts of each document with ``base_failed``, ``kept`` and ``removed_lines`` (hashes, or null).
+    """The facts of each row with ``base_failed``, ``kept`` and ``removed_lines`` (hashes, or null).
 
-    Documents without a host form a host of their own.  Rows that share an id are
-    judged with the sum of their removed lines; rows without an id lose none.
+    Documents without a host form a host of their own.  Every row is judged on its
+    own text, also where ids are missing or repeated.
     """
-    facts = stored(document_facts(docs, id_column, host_column, text_column), "line-facts")
-    removed = frequent_lines(facts, max_documents).groupBy("id").agg(F.collect_set("hash").alias("removed_lines"), F.sum("words").alias("removed_words"))
-    joined = facts.drop("lines", "host").join(removed, "id", "left").withColumn("removed_words", F.coalesce("removed_words", F.lit(0)))
+    facts = document_facts(docs, id_column, host_column, text_column).withColumn("row", F.monotonically_increasing_id())
+    facts = stored(facts, "line-facts")
+    removed = frequent_lines(facts, max_documents).groupBy("row").agg(F.collect_set("hash").alias("removed_lines"), F.sum("words").alias("removed_words"))
+    joined = facts.drop("lines", "host").join(removed, "row", "left").drop("row").withColumn("removed_words", F.coalesce("removed_words", F.lit(0)))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     depleted = F.col("removed_words") > MAX_REMOVED * F.col("n_words")
     return joined.withColumn("base_failed", failed).withColumn("kept", ~failed & ~depleted).withColumnRenamed("id", id_column)
@@ -116,10 +124,13 @@ def judge(docs: DataFrame, id_column: str, host_column: str, text_column: str, m
 def keep_good_documents(docs: DataFrame, id_column: str, host_column: str, text_column: str, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """``docs`` without the rejected documents and, in the others, without the lines above the limit."""
     verdicts = judge(docs, id_column, host_column, text_column, max_documents)
-    kept = verdicts.where("kept").select(F.col(id_column).alias("_id"), "removed_lines").dropDuplicates(["_id"])
-    stays = lambda line: ~F.array_contains("removed_lines", line_hash(line))
-    text = F.when(F.col("removed_lines").isNull(), F.col(text_column)).otherwise(F.array_join(F.filter(F.split(text_column, "\n"), stays), "\n"))
-    return docs.join(kept, F.col(id_column).eqNullSafe(F.col("_id"))).withColumn(text_column, text).select(*docs.columns)
+    kept = verdicts.where("kept").select(F.col(id_column).alias("id"), "digest", "removed_lines").dropDuplicates(["id", "digest"])
+    kept = kept.select(F.struct("*").alias("_kept"))
+    same = F.col(id_column).eqNullSafe(F.col("_kept.id")) & (F.xxhash64(host_column, text_column) == F.col("_kept.digest"))
+    removed = F.col("_kept.removed_lines")
+    stays = lambda line: ~F.array_contains(removed, line_hash(line))
+    text = F.when(removed.isNull(), F.col(text_column)).otherwise(F.array_join(F.filter(F.split(text_column, "\n"), stays), "\n"))
+    return docs.join(kept, same).withColumn(text_column, text).select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,28 +73,49 @@ def close_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
     return met.where(F.bit_count(F.col("fp").bitwiseXOR(F.col("hub"))) <= max_distance).select("fp", "hub").distinct()
 
 
+def _groups(docs: DataFrame, id_column: str, text_column: str, words_per_shingle: int, max_distance: int) -> DataFrame:
+    """(id, digest, fp, group, component_id) of every row.
+
+    ``digest`` is a hash of the text, and ``group`` a fingerprint that all rows of a
+    group share: unlike ids, it never names two groups.
+    """
+    text = F.col(text_column)
+    prints = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("digest"), fingerprints(text, words_per_shingle).alias("fp"))
+    prints = stored(prints, "fingerprints")
+    firsts = stored(prints.groupBy("fp").agg(F.min("id").alias("first")), "fingerprints")
+    roots = connected_components(close_pairs(firsts.select("fp"), max_distance)).toDF("fp", "root")
+    rooted = firsts.join(roots, "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("group"))
+    ids = rooted.groupBy("group").agg(F.min("first").alias("component_id"))
+    return prints.join(rooted.join(ids, "group").drop("first"), "fp")
+
+
 def near_duplicates(docs: DataFrame, id_column: str, text_column: str, words_per_shingle: int = 3, max_distance: int = 2) -> DataFrame:
     """(id, fingerprint, component_id) of every row of ``docs``.
 
     ``component_id`` is the smallest id among all documents that can be reached
     over close fingerprints, the document itself included.  Null, empty and blank
-    texts share the fingerprint 0.  Rows with equal ids are rows of one group; a
-    null id never names a group unless the whole group lacks ids.
+    texts share the fingerprint 0.  A null id never names a group unless the whole
+    group lacks ids.
     """
-    prints = stored(docs.select(F.col(id_column).alias("id"), fingerprints(F.col(text_column), words_per_shingle).alias("fp")), "fingerprints")
-    firsts = stored(prints.groupBy("fp").agg(F.min("id").alias("first")), "fingerprints")
-    roots = connected_components(close_pairs(firsts.select("fp"), max_distance)).toDF("fp", "root")
-    rooted = firsts.join(roots, "fp")
-    ids = rooted.groupBy("root").agg(F.min("first").alias("joint"))
-    labels = firsts.join(roots.join(ids, "root").select("fp", "joint"), "fp", "left").select("fp", F.coalesce("joint", "first").alias("component_id"))
-    return prints.join(labels, "fp").select(F.col("id").alias(id_column), F.col("fp").alias("fingerprint"), "component_id")
+    found = _groups(docs, id_column, text_column, words_per_shingle, max_distance)
+    return found.select(F.col("id").alias(id_column), F.col("fp").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str, text_column: str, words_per_shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest id."""
-    found = near_duplicates(docs, id_column, text_column, words_per_shingle, max_distance)
-    others = found.where(F.col(id_column) != F.col("component_id")).select(id_column)
-    return docs.join(others, id_column, "left_anti")
+    """``docs`` with one row of each group: the one with the smallest id.
+
+    Rows without an id come last.  Different texts may share an id; each is judged
+    as a document of its own.  Of rows that agree in id and text, one stays.
+    """
+    found = _groups(docs, id_column, text_column, words_per_shingle, max_distance)
+    rows = found.groupBy("group", "id", "digest").count()
+    firsts = rows.groupBy("group").agg(F.min(F.struct(F.isnull("id").alias("no_id"), "id", "digest")).alias("first"))
+    stays = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("digest") == F.col("first.digest"))
+    marks = rows.join(firsts, "group").withColumn("stays", stays).where("not stays or count > 1")
+    marks = stored(marks.select("id", "digest", "stays"), "copies").select(F.struct("*").alias("_mark"))
+    marked = docs.join(marks, F.col(id_column).eqNullSafe(F.col("_mark.id")) & (F.xxhash64(text_column) == F.col("_mark.digest")), "left")
+    one_of_each = marked.where("_mark.stays").dropDuplicates(["_mark"])
+    return marked.where("_mark is null").union(one_of_each).select(*docs.columns)
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

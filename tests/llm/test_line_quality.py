@@ -45,6 +45,18 @@ def test_boilerplate_goes_and_copies_stay(spark):
         assert r.text == (full.split("\n")[1] if r.doc_id in range(20) else full)
 
 
+def test_rows_that_share_an_id_are_judged_apart(spark):
+    rng = random.Random(8)
+    fresh = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(7)) for _ in range(n))
+    notice = fresh(40)
+    rows = [(i, f"{notice}\n{fresh(60)}", "a", "x") for i in range(12)]  # 40 of 100 words go
+    rows += [rows[0], (1, "too short", "a", "y"), (None, rows[2][1], "a", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, removed_lines string")
+    kept = line_quality.keep_good_documents(docs, "doc_id", "source", "text", max_documents=10).collect()
+    want = [(i, t.split("\n")[1], x) for i, t, _, x in rows if t != "too short"]
+    assert sorted(map(str, [(r.doc_id, r.text, r.removed_lines) for r in kept])) == sorted(map(str, want))
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert line_quality.judge(docs, "doc_id", "source", "text").select(F.col("kept")).count() == 0

@@ -70,7 +70,15 @@ def test_groups_of_documents(spark, tmp_path):
     got = sorted((r.doc_id, r.component_id) for r in simhash.document_fingerprints(spark, str(tmp_path)).collect())
     assert got == [(2, 2), (2, 2), (3, 3), (5, 3), (7, 7), (8, 2), (9, 3)]
     kept = simhash.drop_near_duplicates(docs, "doc_id", "text")
-    assert kept.columns == docs.columns and sorted({r.doc_id for r in kept.collect()}) == [2, 3, 7]
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 3, 7]
+
+
+def test_one_row_of_each_group_stays_where_ids_repeat(spark):
+    texts = {c: " ".join(f"{c}{i}" for i in range(60)) for c in "abcd"}
+    rows = [(1, "a"), (5, "a"), (5, "b"), (6, "b"), (6, "b"), (None, "a"), (None, "c"), (None, "c"), (5, "d"), (5, "d")]
+    docs = spark.createDataFrame([(i, texts[c], c) for i, c in rows], "doc_id long, text string, digest string")
+    kept = simhash.drop_near_duplicates(docs, "doc_id", "text")
+    assert sorted((r.digest, r.doc_id) for r in kept.collect()) == [("a", 1), ("b", 5), ("c", None), ("d", 5)]
 
 
 def test_no_documents(spark):
