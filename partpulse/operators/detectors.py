@@ -242,6 +242,13 @@ def prepare_rollup(clicks: DataFrame, calendar: DataFrame, plans: list[Plan]) ->
 # ---------------------------------------------------------------- windows
 
 
+def baseline_windows(weekly: DataFrame, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
+    """The weekly rows once for each as-of week (``week_ord``) whose baseline holds their ``base_week``."""
+    bridge = offsets_bridge(periods.frame, "week_ord", "base_week", spec.baseline_first, spec.baseline_last)
+    bound = periods.count * (spec.baseline_first - spec.baseline_last + 1)
+    return weekly.withColumnRenamed("week_ord", "base_week").join(bounded_broadcast(bridge, bound), "base_week")
+
+
 def baseline_moments(weekly: DataFrame, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
     """Baseline moments per (as-of week, series): weeks with a row, and exact sums.
 
@@ -249,12 +256,9 @@ def baseline_moments(weekly: DataFrame, periods: PeriodSet, spec: DetectorSpec)
     rows, including all-NULL weeks), ``b_n`` (non-NULL sums), ``b_total`` and
     ``b_squares``.
     """
-    bridge = offsets_bridge(periods.frame, "week_ord", "base_week", spec.baseline_first, spec.baseline_last)
-    bound = periods.count * (spec.baseline_first - spec.baseline_last + 1)
     wide = F.col("clicks").cast("decimal(38,0)")
     return (
-        weekly.withColumnRenamed("week_ord", "base_week")
-        .join(bounded_broadcast(bridge, bound), "base_week")
+        baseline_windows(weekly, periods, spec)
         .groupBy("week_ord", *SERIES)
         .agg(
             F.count(F.lit(1)).alias("b_weeks"),

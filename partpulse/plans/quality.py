@@ -210,8 +210,10 @@ def fold_name(name: str) -> str:
 
 
 @F.pandas_udf(StringType())
-def _fold(names: pd.Series) -> pd.Series:
-    return names.map(fold_name)
+def folded(names: pd.Series) -> pd.Series:
+    """Folded names; each distinct name of a batch is folded once, and NULL stays NULL."""
+    codes, distinct = pd.factorize(names)
+    return pd.Series([*map(fold_name, distinct), None], dtype=object).take(codes)
 
 
 def manufacturer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,7 +229,7 @@ def manufacturer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
         .filter(F.col("mfr_name").isNotNull())
         .groupBy("mfr_name")
         .agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("folded_name", _fold("mfr_name"))
+        .withColumn("folded_name", folded("mfr_name"))
     )
     variants = Window.partitionBy("folded_name")
     return (

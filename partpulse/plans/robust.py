@@ -17,12 +17,24 @@ threshold.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partpulse.functions.numeric import WIDE, rounded_ratio, rounded_stddev_pop
+from partpulse.functions.numeric import WIDE, checked_int, rounded_ratio, rounded_stddev_pop
 from partpulse.functions.predicates import SERIES
+from partpulse.operators.detectors import (
+    UNDERPERFORMING_DAILY,
+    baseline_moments,
+    baseline_statistics,
+    baseline_windows,
+    prepare_rollup,
+    recent_measure,
+)
+from partpulse.operators.periods import DAY, day_periods, resolve
 from partpulse.operators.rollups import usable_rows
+from partpulse.plans.backfill import DAILY_RANGE
 from partpulse.sources.tables import Warehouse
 
 STANDARD_WEEK = 441
@@ -76,13 +88,13 @@ def clip(xs: Column, sigmas: int = CLIP_SIGMAS, max_rounds: int = BASELINE_WEEKS
     return F.aggregate(F.sequence(F.lit(1), F.lit(max_rounds)), start, round_)
 
 
-def clipped_baseline(weekly: DataFrame) -> DataFrame:
-    """Clipped mean and deviation per series from its (bounded) baseline weekly sums."""
-    gathered = weekly.groupBy(*SERIES).agg(F.collect_list(F.col("clicks").cast(WIDE)).alias("xs"))
-    clipped = gathered.select(*SERIES, F.size("xs").alias("weeks_total"), clip(F.col("xs")).alias("c"))
+def clipped_baseline(weekly: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Clipped mean and deviation per ``keys`` from the (bounded) baseline weekly sums."""
+    gathered = weekly.groupBy(*keys).agg(F.collect_list(F.col("clicks").cast(WIDE)).alias("xs"))
+    clipped = gathered.select(*keys, F.size("xs").alias("weeks_total"), clip(F.col("xs")).alias("c"))
     n, total, squares = _moments(F.col("c.kept"))
     return clipped.select(
-        *SERIES,
+        *keys,
         F.col("weeks_total").cast("int").alias("weeks_total"),
         F.size("c.kept").cast("int").alias("weeks_kept"),
         F.col("c.rounds").cast("int").alias("rounds"),
@@ -101,3 +113,35 @@ def clipped_baseline_iterated(spark: SparkSession, folder: str, week_ord: int =
     ).filter(F.col("week_ord").between(first, last))
     weekly = usable.groupBy(*SERIES, "week_ord").agg(F.sum("clicks").alias("clicks"))
     return clipped_baseline(weekly.filter(F.col("clicks").isNotNull()))
+
+
+def clipped_detector_daily(spark: SparkSession, folder: str, first_ord: int = DAILY_RANGE[0], last_ord: int = DAILY_RANGE[1]) -> DataFrame:
+    """Daily underperforming parts by the plain or the clipped baseline, to compare the two.
+
+    A burst week widens the plain band, so slumps after a promotion show up
+    only against the clipped baseline.
+    """
+    w, spec = Warehouse(spark, folder), UNDERPERFORMING_DAILY
+    periods = resolve(day_periods(w.calendar(), first_ord, last_ord), DAY)
+    rollup = prepare_rollup(w.clicks(), w.calendar(), [(periods, spec)])
+    plain = baseline_statistics(baseline_moments(rollup.weekly, periods, spec), spec.divisor)
+    key = ["week_ord", *SERIES]
+    clipped = clipped_baseline(baseline_windows(rollup.weekly, periods, spec).where("clicks is not null"), key)
+    days = F.broadcast(periods.frame.select("date_ord", "week_ord"))
+    rows = recent_measure(rollup.daily, periods, spec).join(days, "date_ord").join(plain.join(clipped, key), key)
+    below = lambda mean, sd: F.col(mean) - F.col(sd) > F.col("r_mean")
+    rows = rows.withColumns({"in_plain": below("b_mean", "b_sd"), "in_clipped": below("clipped_mean", "clipped_sd")})
+    return rows.where("in_plain or in_clipped").select(
+        "date_ord",
+        *SERIES,
+        "in_plain",
+        "in_clipped",
+        F.col("b_mean").alias("plain_mean"),
+        F.col("b_sd").alias("plain_sd"),
+        "clipped_mean",
+        "clipped_sd",
+        (F.col("weeks_total") - F.col("weeks_kept")).alias("weeks_dropped"),
+        F.col("r_mean").alias("recent_mean_clicks_per_week"),
+        checked_int("r_drop", "recent_drop_in_clicks").alias("recent_drop_in_clicks"),
+        (F.col("b_confidence") >= spec.threshold).alias("confidence_met"),
+    )

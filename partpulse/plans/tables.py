@@ -105,7 +105,7 @@ class ResultTables:
 
     def exists(self, name: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self._stored(name)
             return True
         except AnalysisException:
             return False
@@ -114,11 +114,14 @@ class ResultTables:
         """The table's rows in declared column order; a table never written reads as empty."""
         schema = SCHEMAS[name]
         try:
-            df = self.spark.read.schema(schema).parquet(self.path(name))
+            df = self._stored(name)
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
         return df.select(*[f.name for f in schema.fields]).where("confidence is not null")
 
+    def _stored(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+
     def _write(self, name: str, rows: DataFrame, mode: str, dynamic: bool = False) -> None:
         # Rows of a period go to few files; a period with many rows is split over several tasks.
         col = PERIOD_COLUMN[name]
@@ -156,3 +159,29 @@ class ResultTables:
         marks = self.spark.createDataFrame([(p,) for p in periods], f"{PERIOD_COLUMN[name]} int")
         rows = conform(df, SCHEMAS[name]).unionByName(marks, allowMissingColumns=True)
         self._write(name, rows, "overwrite", dynamic=True)
+
+
+class CatalogTables(ResultTables):
+    """The result tables as tables of a catalog schema; each is created on its first write."""
+
+    def __init__(self, spark: SparkSession, schema: str):
+        super().__init__(spark, spark.catalog.getDatabase(schema).locationUri)
+        self.schema = schema
+
+    def _stored(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.schema}.{name}")
+
+    def _write(self, name: str, rows: DataFrame, mode: str, dynamic: bool = False) -> None:
+        table, col = f"{self.schema}.{name}", PERIOD_COLUMN[name]
+        rows = rows.hint("rebalance", F.col(col))
+        if dynamic and self.exists(name):
+            # Only this setting keeps the other periods; catalog tables ignore the writer's option.
+            setting = "spark.sql.sources.partitionOverwriteMode"
+            before = self.spark.conf.get(setting)
+            self.spark.conf.set(setting, "dynamic")
+            try:
+                rows.select(*self._stored(name).columns).write.insertInto(table, overwrite=True)
+            finally:
+                self.spark.conf.set(setting, before)
+        else:
+            rows.write.mode(mode).format("parquet").partitionBy(col).saveAsTable(table)

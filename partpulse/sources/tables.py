@@ -99,6 +99,13 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def read_catalog_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The declared columns of a catalog table, after checking its schema."""
+    df = spark.table(table)
+    _check(df.schema, schema, table)
+    return df.select(*schema.names)
+
+
 class Warehouse:
     """The three inputs of one warehouse folder, each read (and schema-checked) once."""
 
@@ -109,9 +116,12 @@ class Warehouse:
 
     def _get(self, name: str, schema: StructType) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = read_declared(self.spark, table_path(self.folder, name), schema)
+            self._frames[name] = self._read(name, schema)
         return self._frames[name]
 
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        return read_declared(self.spark, table_path(self.folder, name), schema)
+
     def clicks(self) -> DataFrame:
         return self._get("part_clicks", CLICKS_SCHEMA)
 
@@ -120,3 +130,14 @@ class Warehouse:
 
     def requests(self) -> DataFrame:
         return self._get("refresh_requests", REQUESTS_SCHEMA)
+
+
+class CatalogWarehouse(Warehouse):
+    """The inputs as catalog tables: ``CatalogWarehouse(spark, part_clicks="sales.clicks", day_calendar="sales.days")``."""
+
+    def __init__(self, spark: SparkSession, **tables: str):
+        super().__init__(spark, "")
+        self.tables = tables
+
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        return read_catalog_table(self.spark, self.tables[name], schema)
