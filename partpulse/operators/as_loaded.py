@@ -34,7 +34,7 @@ from partpulse.operators.detectors import (
     recent_measure,
 )
 from partpulse.operators.periods import DAY, PeriodSet
-from partpulse.operators.rollups import CALENDAR_ROW_BOUND, usable_rows
+from partpulse.operators.rollups import usable_rows
 from partpulse.operators.sizing import bounded_broadcast
 
 NEVER = 2**31 - 1
@@ -51,7 +51,7 @@ def with_visibility(clicks: DataFrame, calendar: DataFrame, hour: int = RUN_HOUR
     """
     bounds = calendar.agg(F.min("calendar_date").alias("lo"), F.max("calendar_date").alias("hi")).first()
     load_day = utc_date("loaded_at")
-    days = bounded_broadcast(calendar.select(F.col("calendar_date").alias("load_day"), F.col("date_ord").alias("load_ord")), CALENDAR_ROW_BOUND)
+    days = calendar.select(F.col("calendar_date").alias("load_day"), F.col("date_ord").alias("load_ord"))
     rows = clicks.withColumn("load_day", load_day).join(days, "load_day", "left")
     late_in_day = F.unix_micros(F.col("loaded_at")) >= day_cutoff_micros("load_day", hour)
     visible = (
@@ -68,7 +68,11 @@ def visible_rollup(clicks: DataFrame, calendar: DataFrame, periods: PeriodSet, s
     patterns = {s.name_pattern for s in specs}
     shared = patterns.pop() if len(patterns) == 1 else None
     usable = usable_rows(with_visibility(clicks, calendar), calendar, key_range, name_pattern=shared, require_name=True)
-    usable = usable.filter(F.col("visible_from") <= F.lit(periods.max_day if periods.max_day is not None else -NEVER))
+    return visible_totals(usable.filter(F.col("visible_from") <= F.lit(periods.max_day if periods.max_day is not None else -NEVER)))
+
+
+def visible_totals(usable: DataFrame) -> DataFrame:
+    """Totals per series, day and visible-from ordinal."""
     return usable.groupBy(*SERIES, "date_ord", "week_ord", "visible_from").agg(
         F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("rows")
     )
@@ -104,7 +108,7 @@ def baseline_events(daily_v: DataFrame, calendar: DataFrame, spec: DetectorSpec,
     closes = weeks.select((F.col("week_ord") - spec.baseline_first).alias("week_ord"), (F.col("last_day") + 1).alias("closes"))
     # Near its end, the calendar lacks the week in which a baseline week drops out.
     spans = opens.join(closes, "week_ord", "left").fillna(NEVER, ["closes"])
-    spanned = deltas.join(bounded_broadcast(spans, CALENDAR_ROW_BOUND), "week_ord")
+    spanned = deltas.join(spans, "week_ord")
     start = F.greatest("visible_from", "opens")
     spanned = spanned.withColumn("start", start).filter((F.col("start") < F.col("closes")) & (F.col("start") <= last_day))
     moments = ["dw", "dn", "dt", "dq"]
@@ -117,9 +121,13 @@ def baseline_events(daily_v: DataFrame, calendar: DataFrame, spec: DetectorSpec,
 
 def detect_as_loaded(clicks: DataFrame, calendar: DataFrame, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
     """Daily detector results for every period, seeing only records loaded before each run."""
+    return detect_visible(visible_rollup(clicks, calendar, periods, (spec,)), calendar, periods, spec)
+
+
+def detect_visible(daily_v: DataFrame, calendar: DataFrame, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
+    """``detect_as_loaded`` from ``visible_totals``, which may hold several rows for one key."""
     if periods.grain != DAY or spec.grain != DAY:
         raise ValueError("as-loaded results are defined for daily detectors")
-    daily_v = visible_rollup(clicks, calendar, periods, (spec,))
     last = periods.max_day if periods.max_day is not None else -NEVER
     recent = recent_measure(daily_v, periods, spec, visible_from="visible_from")
     events = baseline_events(daily_v, calendar, spec, last).withColumn("query", F.lit(0))

@@ -14,11 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partpulse.functions.predicates import SERIES, clean_manufacturer, has_part_number
-from partpulse.operators.sizing import bounded_broadcast
-
-# The calendar holds one row per day; a century is under 40,000 rows.
-CALENDAR_ROW_BOUND = 40_000
-
 
 def attach_calendar(clicks: DataFrame, calendar: DataFrame, columns: tuple[str, ...] = ("date_ord", "week_ord")) -> DataFrame:
     """Inner-join the fact to the calendar on ``date_key``; unknown keys vanish."""
@@ -28,7 +23,7 @@ def attach_calendar(clicks: DataFrame, calendar: DataFrame, columns: tuple[str,
     # rollup exchange (one fact scan) when several windows read it.
     for c in columns:
         cal = cal.filter(F.col(c).isNotNull())
-    return clicks.join(bounded_broadcast(cal, CALENDAR_ROW_BOUND), "date_key", "inner")
+    return clicks.join(cal, "date_key", "inner")
 
 
 def usable_rows(

@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from partpulse.functions.predicates import TRAVERSAL
-from partpulse.operators.rollups import CALENDAR_ROW_BOUND
-from partpulse.operators.sizing import bounded_broadcast
 from partpulse.sources.tables import CLICKS_SCHEMA, Warehouse
 from partpulse.sources.shared import new_folder
 
@@ -35,7 +33,7 @@ PADDED = r"(?U)^\s|\s$"
 
 def _known_keys(warehouse: Warehouse) -> DataFrame:
     keys = warehouse.calendar().select("date_key").distinct().withColumn("known", F.lit(True))
-    return bounded_broadcast(keys, CALENDAR_ROW_BOUND)
+    return keys
 
 
 def with_calendar_flag(warehouse: Warehouse, clicks: DataFrame | None = None) -> DataFrame:

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from partpulse.operators.detectors import UNDERPERFORMING_DAILY, run_detector
 from partpulse.operators.periods import DAY, representative_days, resolve
-from partpulse.operators.rollups import CALENDAR_ROW_BOUND
-from partpulse.operators.sizing import bounded_broadcast
 from partpulse.sources.tables import Warehouse
 
 GRAINS = ("day", "week")
@@ -48,7 +46,7 @@ def covered_days(requests: DataFrame, calendar: DataFrame) -> DataFrame:
     ).filter(F.col("lo") <= F.col("hi"))
     days = clipped.select("request_id", F.explode(F.sequence("lo", "hi")).alias("calendar_date"))
     cal = calendar.select("calendar_date", "date_ord", "week_ord")
-    return days.join(bounded_broadcast(cal, CALENDAR_ROW_BOUND), "calendar_date")
+    return days.join(cal, "calendar_date")
 
 
 def validate_requests(requests: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -80,9 +78,7 @@ def requested_periods_of(requests: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     firsts = representative_days(calendar).select(F.col("week_ord").alias("period_ord"), F.col("processing_date").alias("week_first"))
     day_dates = calendar.select(F.col("date_ord").alias("period_ord"), F.col("calendar_date").alias("day_date"))
-    out = periods.join(bounded_broadcast(day_dates, CALENDAR_ROW_BOUND), "period_ord", "left").join(
-        bounded_broadcast(firsts, CALENDAR_ROW_BOUND), "period_ord", "left"
-    )
+    out = periods.join(day_dates, "period_ord", "left").join(firsts, "period_ord", "left")
     label = F.when(F.col("grain") == "day", F.col("day_date")).otherwise(F.col("week_first"))
     return out.select("grain", F.col("period_ord").cast("int"), label.alias("label_date"), "requests")
 

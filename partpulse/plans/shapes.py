@@ -23,9 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partpulse.functions.predicates import SERIES
-from partpulse.operators.rollups import CALENDAR_ROW_BOUND
 from partpulse.operators.rollups import weekly_clicks as rollup_weekly_clicks
-from partpulse.operators.sizing import bounded_broadcast
 from partpulse.sources.tables import Warehouse
 
 # Weeks on each side of a candidate change.
@@ -117,7 +115,7 @@ def series_change_points(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
     calendar = w.calendar()
     changes = change_points(filled_weekly(rollup_weekly_clicks(w.clicks(), calendar)))
-    starts = bounded_broadcast(week_starts(calendar), CALENDAR_ROW_BOUND)
+    starts = week_starts(calendar)
     return changes.join(starts, changes.change_week == starts.week_ord, "left").select(
         *SERIES, "change_week", "change_date", "segment", "level_before", "level_after", "score"
     )

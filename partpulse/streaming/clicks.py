@@ -1,14 +1,14 @@
 """Structured Streaming jobs over the click record stream.
 
-Records arrive in load order.  Every sink here is written per micro-batch
-into a partition named after the batch id, with overwrite of just that
-partition: if a batch is replayed after a failure (Structured Streaming
-replays the last uncommitted batch from its checkpoint) it rewrites the
-same partition, so a restart neither loses nor repeats a record.
-
-* ``daily_totals_stream`` keeps per-series daily totals with a stateful
-  update-mode aggregation; each batch records the new totals of the days it
-  changed, and the current table is the latest total per day.
+Records arrive in load order.  A batch may be replayed after a failure, since
+Structured Streaming repeats the last uncommitted batch from its checkpoint.
+Every sink here writes the same rows to the same place then, so a restart
+neither loses nor repeats a record.
+
+* ``daily_totals_stream`` maintains a table of per-series daily totals.  Each
+  batch reads and rewrites only the weeks that its records touch.  A week has two
+  slots: a batch writes the one that is not current, so the totals before the
+  batch stay readable until the new ones are complete.
 * ``weekly_totals_stream`` admits a record to its week while it is loaded
   at most a fixed time after the week ends and diverts later records to a
   side table.  The admission test depends only on the record and its week,
@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from partpulse.functions.predicates import SERIES
-from partpulse.operators.rollups import CALENDAR_ROW_BOUND, usable_rows
-from partpulse.operators.sizing import bounded_broadcast
+from partpulse.operators.rollups import usable_rows
 from partpulse.sources.tables import CLICKS_SCHEMA, Warehouse, table_path
 from partpulse.sources.shared import new_folder
 
@@ -52,9 +51,9 @@ def click_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(exact_glob(path))
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, *partition_by: str) -> None:
     """Write one micro-batch's rows as partition ``batch_id`` of ``root``, replacing a replayed batch."""
-    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{root}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
@@ -71,34 +70,44 @@ def run_available(stream_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-DAILY_SCHEMA = "mfr_name string, part_number string, date_ord int, week_ord int, clicks bigint, rows bigint"
+DAILY_SCHEMA = "mfr_name string, part_number string, date_ord int, clicks bigint, rows bigint, written_by bigint, week_ord int, slot int"
 WEEKLY_SCHEMA = "mfr_name string, part_number string, week_ord int, clicks bigint, rows bigint"
 
 
-def daily_totals_stream(stream: DataFrame, calendar: DataFrame, target: str) -> None:
-    """Maintain per-series daily totals of usable records under ``target``.
+def _totals_before(spark: SparkSession, target: str, batch_id: int | None = None) -> DataFrame:
+    """The totals of each week as its last batch left them, or the last one before ``batch_id``."""
+    try:
+        stored = spark.read.schema(DAILY_SCHEMA).parquet(f"{target}/totals")
+    except AnalysisException:
+        stored = spark.createDataFrame([], DAILY_SCHEMA)
+    if batch_id is not None:
+        stored = stored.where(F.col("written_by") < batch_id)
+    current = stored.groupBy("week_ord").agg(F.max_by("slot", "written_by").alias("slot"))
+    return stored.join(F.broadcast(current), ["week_ord", "slot"])
+
+
+def merge_daily_totals(usable: DataFrame, target: str, batch_id: int) -> None:
+    """Add one batch of usable records to the totals of their days."""
+    changes = usable.groupBy(*SERIES, "date_ord", "week_ord").agg(F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("rows"))
+    # At most the calendar's weeks; a batch of fresh records touches one or two.
+    weeks = [r["week_ord"] for r in usable.select("week_ord").distinct().collect()]
+    before = _totals_before(usable.sparkSession, target, batch_id).where(F.col("week_ord").isin(weeks))
+    slots = before.groupBy("week_ord").agg((1 - F.first("slot")).alias("slot"))
+    totals = before.drop("slot", "written_by").unionByName(changes).groupBy(*SERIES, "date_ord", "week_ord").agg(F.sum("clicks").alias("clicks"), F.sum("rows").alias("rows"))
+    totals = totals.join(F.broadcast(slots), "week_ord", "left").fillna(0, ["slot"]).withColumn("written_by", F.lit(batch_id).cast("long"))
+    writer = totals.hint("rebalance", F.col("week_ord")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("week_ord", "slot").parquet(f"{target}/totals")
 
-    A stream-static join with the (broadcast) calendar keeps only usable
-    rows; the stateful aggregation emits, per batch, the updated totals of
-    the days that batch touched, however late its records are.
-    """
+
+def daily_totals_stream(stream: DataFrame, calendar: DataFrame, target: str) -> None:
+    """Maintain per-series daily totals of usable records under ``target``, however late the records are."""
     usable = usable_rows(stream, calendar)
-    totals = usable.groupBy(*SERIES, "date_ord", "week_ord").agg(
-        F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("rows")
-    )
-    writer = totals.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: write_batch(df, f"{target}/updates", batch_id)
-    )
-    run_available(writer, f"{target}/_checkpoint")
+    run_available(usable.writeStream.foreachBatch(lambda df, batch_id: merge_daily_totals(df, target, batch_id)), f"{target}/_checkpoint")
 
 
 def current_daily_totals(spark: SparkSession, target: str) -> DataFrame:
-    """The maintained table: the latest total recorded for each series and day."""
-    updates = read_batches(spark, f"{target}/updates", DAILY_SCHEMA)
-    latest = F.max_by(F.struct("clicks", "rows"), "batch_id")
-    return updates.groupBy(*SERIES, "date_ord", "week_ord").agg(latest.alias("t")).select(
-        *SERIES, "date_ord", "week_ord", "t.clicks", "t.rows"
-    )
+    """The maintained table: one row for each series and day."""
+    return _totals_before(spark, target).select(*SERIES, "date_ord", "week_ord", "clicks", "rows")
 
 
 def week_deadlines(calendar: DataFrame, grace: dt.timedelta = DEFAULT_GRACE) -> DataFrame:
@@ -110,7 +119,7 @@ def week_deadlines(calendar: DataFrame, grace: dt.timedelta = DEFAULT_GRACE) ->
 
 def weekly_totals_stream(stream: DataFrame, calendar: DataFrame, target: str, grace: dt.timedelta = DEFAULT_GRACE) -> None:
     """Weekly totals of records loaded by their week's deadline; later records go to ``target``/late."""
-    deadlines = bounded_broadcast(week_deadlines(calendar, grace), CALENDAR_ROW_BOUND)
+    deadlines = week_deadlines(calendar, grace)
     usable = usable_rows(stream, calendar, columns=("week_ord",)).join(deadlines, "week_ord")
     admitted = F.unix_micros("loaded_at") <= F.col("deadline_micros")
 

@@ -1,11 +1,12 @@
 """Daily detector results emitted from the record stream at each day's 06:00 UTC.
 
-Each micro-batch appends its records to an arrival table and notes its
-load-time range.  Once the stream has reached a day's 06:00 UTC (the latest
+Each micro-batch adds the totals of its records, per series, day and first run
+that may see them, to an arrival table and notes its load-time range.  Once the stream has reached a day's 06:00 UTC (the latest
 load time seen is at or past it), every record the run of that day may see
 has arrived, so the day is computed once, from the arrived records loaded
 before its cutoff, and never revised.  All days that become due in a batch
-are computed together by the as-loaded detector plan.  Emissions and the
+are computed together by the as-loaded detector plan, which reads only the
+weeks in their windows.  Emissions and the
 list of emitted days are written per batch id, so a replayed batch rewrites
 its own output and a restart emits no day twice.
 """
@@ -16,14 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partpulse.functions.predicates import day_cutoff_micros
-from partpulse.operators.as_loaded import RUN_HOUR_UTC, detect_as_loaded
+from partpulse.operators.as_loaded import RUN_HOUR_UTC, detect_visible, visible_totals, with_visibility
 from partpulse.operators.detectors import TRENDING_DAILY, UNDERPERFORMING_DAILY, DetectorSpec
 from partpulse.operators.periods import DAY, resolve
+from partpulse.operators.rollups import usable_rows
 from partpulse.sources.tables import Warehouse, table_path
 from partpulse.streaming.clicks import click_stream, read_batches, run_available, write_batch
 from partpulse.sources.shared import new_folder
 
-CLICKS_DDL = "date_key bigint, mfr_name string, part_number string, clicks bigint, loaded_at timestamp"
+ARRIVED_SCHEMA = "mfr_name string, part_number string, date_ord int, visible_from int, clicks bigint, rows bigint, week_ord int"
 
 
 def emit_daily_stream(stream: DataFrame, calendar: DataFrame, spec: DetectorSpec, target: str, hour: int = RUN_HOUR_UTC) -> None:
@@ -31,7 +33,8 @@ def emit_daily_stream(stream: DataFrame, calendar: DataFrame, spec: DetectorSpec
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{target}/arrived", batch_id)
+        usable = usable_rows(with_visibility(batch, calendar, hour), calendar, name_pattern=spec.name_pattern, require_name=True)
+        write_batch(visible_totals(usable), f"{target}/arrived", batch_id, "week_ord")
         span = batch.agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
         write_batch(span, f"{target}/progress", batch_id)
         seen = read_batches(spark, f"{target}/progress", "first timestamp, last timestamp").filter(F.col("batch_id") <= batch_id)
@@ -47,8 +50,9 @@ def emit_daily_stream(stream: DataFrame, calendar: DataFrame, spec: DetectorSpec
         if periods.empty:
             write_batch(spark.createDataFrame([], "date_ord int"), f"{target}/emitted", batch_id)
             return
-        arrived = read_batches(spark, f"{target}/arrived", CLICKS_DDL).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        write_batch(detect_as_loaded(arrived, calendar, periods, spec), f"{target}/emissions", batch_id)
+        arrived = read_batches(spark, f"{target}/arrived", ARRIVED_SCHEMA).filter(F.col("batch_id") <= batch_id).drop("batch_id")
+        arrived = arrived.filter(F.col("week_ord").between(periods.min_week - spec.baseline_first, periods.max_week))
+        write_batch(detect_visible(arrived, calendar, periods, spec), f"{target}/emissions", batch_id)
         write_batch(periods.frame.select("date_ord"), f"{target}/emitted", batch_id)
 
     run_available(stream.writeStream.foreachBatch(handle), f"{target}/_checkpoint")

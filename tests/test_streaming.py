@@ -11,7 +11,7 @@ from helpers import spark_rows
 from partpulse.operators.as_loaded import detect_as_loaded
 from partpulse.operators.detectors import TRENDING_DAILY
 from partpulse.operators.periods import DAY, resolve
-from partpulse.operators.rollups import daily_clicks
+from partpulse.operators.rollups import daily_clicks, usable_rows
 from partpulse.sources.tables import Warehouse
 from partpulse.streaming import clicks as sc
 from partpulse.streaming import detectors as sd
@@ -53,6 +53,16 @@ def test_daily_totals_survive_batching_and_restart(spark, odd, tmp_path):
     assert spark_rows(sc.current_daily_totals(spark, target)) == want
 
 
+def test_replayed_batch_counts_once(spark, odd, tmp_path):
+    w, target = Warehouse(spark, odd), str(tmp_path / "totals")
+    usable = usable_rows(w.clicks(), w.calendar())
+    early, late = usable.where("date_key % 2 = 0"), usable.where("date_key % 2 = 1")
+    for batch_id, rows in enumerate([early, late, late.limit(0)]):
+        sc.merge_daily_totals(rows, target, batch_id)
+        sc.merge_daily_totals(rows, target, batch_id)
+    assert spark_rows(sc.current_daily_totals(spark, target)) == spark_rows(daily_clicks(w.clicks(), w.calendar()))
+
+
 def test_weekly_totals_split_admitted_and_late(spark, odd, tmp_path):
     files = _split_by_load(spark, odd, str(tmp_path / "src"))
     watched, target = str(tmp_path / "in"), str(tmp_path / "out")
