@@ -45,6 +45,23 @@ def test_boilerplate_goes_and_copies_stay(spark):
         assert r.text == (full.split("\n")[1] if r.doc_id in range(20) else full)
 
 
+def test_near_copies_are_one_document(spark):
+    rng = random.Random(10)
+    fresh = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(7)) for _ in range(n))
+    word_edited, line_edited = [[fresh(12) for _ in range(10)] for _ in range(2)]
+    rows = []
+    for i in range(1000):
+        lines, at = list(word_edited), rng.randrange(10)
+        lines[at] = f"{fresh(1)} {lines[at].split(' ', 1)[1]}"
+        rows.append((i, "\n".join(lines), "a"))
+        lines = list(line_edited)
+        lines[rng.randrange(10)] = fresh(12)
+        rows.append((1000 + i, "\n".join(lines), "b"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = line_quality.keep_good_documents(docs, "doc_id", "source", "text").collect()
+    assert sorted((r.doc_id, r.text, r.source) for r in kept) == sorted(rows)
+
+
 def test_rows_that_share_an_id_are_judged_apart(spark):
     rng = random.Random(8)
     fresh = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(7)) for _ in range(n))
