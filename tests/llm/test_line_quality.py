@@ -62,6 +62,16 @@ def test_near_copies_are_one_document(spark):
     assert sorted((r.doc_id, r.text, r.source) for r in kept) == sorted(rows)
 
 
+def test_long_menu_goes(spark):
+    rng = random.Random(11)
+    fresh = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(7)) for _ in range(n))
+    menu = "\n".join(fresh(2) for _ in range(20))
+    own = ["\n".join(fresh(20) for _ in range(3)) for _ in range(100)]
+    docs = spark.createDataFrame([(i, f"{menu}\n{t}", "a") for i, t in enumerate(own)], "doc_id long, text string, source string")
+    kept = line_quality.keep_good_documents(docs, "doc_id", "source", "text").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == list(enumerate(own))
+
+
 def test_rows_that_share_an_id_are_judged_apart(spark):
     rng = random.Random(8)
     fresh = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(7)) for _ in range(n))
