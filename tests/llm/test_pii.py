@@ -53,8 +53,18 @@ def test_checksums_and_context():
     assert kinds("row (555) 123-4567") == []
 
 
+def test_account_numbers_before_other_words():
+    # Published example numbers in made-up sentences.
+    belgian, austrian = "BE68 5390 0754 7034", "AT611904300234573201"
+    for number in (belgian, belgian.replace(" ", ""), austrian):
+        for after in ("", ", BIC", " BIC GKCCBEBB", " EUR 500", " 12", " BANK 2024 OK", f" {austrian}"):
+            text = f"IBAN {number}{after}"
+            spans = [text[s[1] : s[2]] for s in pii.find_spans(text) if s[0] == "iban"]
+            assert spans == [number, *[austrian] * (austrian in after)], text
+
+
 def test_long_runs_stay_fast():
-    for text in ("1" * 300_000, "a" * 300_000, "1." * 150_000, "+1" * 150_000, "a@" * 150_000):
+    for text in ("1" * 300_000, "a" * 300_000, "1." * 150_000, "+1" * 150_000, "a@" * 150_000, "AB12 " * 60_000, "AB12" * 75_000):
         pii.find_spans(text)
 
 
