@@ -2,8 +2,9 @@
 
 Menus, notices and licence lines recur over many documents of a host.  Lines are
 normalised and hashed, and the distinct documents of each line and host are
-counted.  Lines above the limit are removed; a document of which too little is
-left is rejected, like one that fails the rules on its own text.
+counted.  Lines above both limits, a number and a share of the host's documents, are
+removed; a document of which too little is left is rejected, like one that fails the
+rules on its own text.
 
 Copies of a document are one document here, or every popular text would count as
 boilerplate.  Two texts are copies if they differ in case, digits and white space
@@ -25,6 +26,8 @@ from partpulse.sources.shared import stored
 MIN_WORDS = 50
 #: A host may show a line in so many distinct documents.
 MAX_DOCUMENTS = 30
+#: And in this share of its distinct documents: in a large host, ordinary short lines recur too.
+MAX_SHARE = 0.05
 #: A document that loses more than this share of its words is depleted.
 MAX_REMOVED = 0.5
 
@@ -132,16 +135,25 @@ def near_copies(facts: DataFrame) -> DataFrame:
 
 
 def frequent_lines(facts: DataFrame, max_documents: int) -> DataFrame:
-    """(row, hash, words) of the lines that their host shows in more than ``max_documents`` documents."""
+    """(row, hash, words) of the lines that their host shows in too many documents.
+
+    These are more than ``max_documents`` and more than ``MAX_SHARE`` of the host's.
+    """
     text = F.xxhash64(F.transform("lines", lambda line: line["hash"])).alias("text")
     facts = facts.select("row", F.coalesce("host", F.lit("")).alias("host"), text, "sketch", "lines")
     lines = facts.select("row", "host", "text", F.explode("lines").alias("line")).select("row", "host", "text", "line.*")
     # Families are never more than texts, so only lines of many texts are counted again.
     often = lines.groupBy("host", "hash").agg(F.countDistinct("text").alias("texts")).where(F.col("texts") > max_documents)
     lines = stored(lines.join(often.drop("texts"), ["host", "hash"]), "frequent-lines")
-    family = F.coalesce("family", "text").alias("family")
-    shown = lines.select("host", "hash", "text").distinct().join(near_copies(facts), "text", "left").select("host", "hash", family)
-    common = shown.groupBy("host", "hash").agg(F.countDistinct("family").alias("documents")).where(F.col("documents") > max_documents)
+    copies = near_copies(facts)
+
+    def documents(shown: DataFrame, *keys: str) -> DataFrame:
+        families = shown.select(*keys, "text").distinct().join(copies, "text", "left")
+        return families.groupBy(*keys).agg(F.countDistinct(F.coalesce("family", "text")).alias("documents"))
+
+    hosts = documents(facts, "host").withColumnRenamed("documents", "of_host")
+    common = documents(lines, "host", "hash").where(F.col("documents") > max_documents).join(hosts, "host")
+    common = common.where(F.col("documents") > MAX_SHARE * F.col("of_host")).select("host", "hash")
     return lines.join(common, ["host", "hash"]).select("row", "hash", "words")
 
 
@@ -161,7 +173,7 @@ def judge(docs: DataFrame, id_column: str, host_column: str, text_column: str, m
 
 
 def keep_good_documents(docs: DataFrame, id_column: str, host_column: str, text_column: str, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """``docs`` without the rejected documents and, in the others, without the lines above the limit."""
+    """``docs`` without the rejected documents and, in the others, without the lines above the limits."""
     verdicts = judge(docs, id_column, host_column, text_column, max_documents)
     kept = verdicts.where("kept").select(F.col(id_column).alias("id"), "digest", "removed_lines").dropDuplicates(["id", "digest"])
     kept = kept.select(F.struct("*").alias("_kept"))

@@ -72,6 +72,17 @@ def test_long_menu_goes(spark):
     assert sorted((r.doc_id, r.text) for r in kept) == list(enumerate(own))
 
 
+def test_ordinary_lines_of_a_large_host_stay(spark):
+    rng = random.Random(12)
+    fresh = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(7)) for _ in range(n))
+    own = [fresh(60) for _ in range(1000)]
+    rows = [(i, f"{'Read more.' if i < 40 else 'All rights reserved.' if i < 100 else fresh(2)}\n{t}", "a") for i, t in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = line_quality.keep_good_documents(docs, "doc_id", "source", "text").collect()
+    want = [(i, own[i] if 40 <= i < 100 else t) for i, t, _ in rows]
+    assert sorted((r.doc_id, r.text) for r in kept) == want
+
+
 def test_rows_that_share_an_id_are_judged_apart(spark):
     rng = random.Random(8)
     fresh = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(7)) for _ in range(n))
