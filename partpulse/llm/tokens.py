@@ -43,9 +43,14 @@ class WordTokenizer(dict):
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _stays_letters(self, word: str) -> bool:
+        """Whether ``word`` has letters only, also when normalised: a mark may join the sign after it."""
+        normalizer = self.tokenizer.normalizer
+        return word.isalpha() and (word.isascii() or normalizer is None or normalizer.normalize_str(word).isalpha())
+
     def __missing__(self, word: str) -> bytes:
         # Letters and a full stop or comma after them are always separate tokens.
-        if len(word) > 1 and word[-1] in ".," and word[:-1].isalpha():
+        if len(word) > 1 and word[-1] in ".," and self._stays_letters(word[:-1]):
             ids = self[word[:-1]] + self[word[-1]]
         elif word.isascii() and word.isalpha() and not word.islower():
             ids = self[word.lower()]

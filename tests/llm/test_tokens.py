@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from partpulse.llm import packing, tokens
 
-TEXTS = ["", "One two, three.", "don't stop  \n\n now", "É à la carte…", "İstanbul ΟΔΟΣ, ΣΑΣ.", "a\tb\r\nc 12,5 %", "x" * 3000, "ab. " * 1500, "日本語 <|endoftext|> é.", "naïve, NAÏVE", "\x1cfoo\x85bar", ".. ,", "\n", " "]
+TEXTS = ["", "One two, three.", "don't stop  \n\n now", "É à la carte…", "İstanbul ΟΔΟΣ, ΣΑΣ.", "BİLGİ. Bİ, \u095b.", "a\tb\r\nc 12,5 %", "x" * 3000, "ab. " * 1500, "日本語 <|endoftext|> é.", "naïve, NAÏVE", "\x1cfoo\x85bar", ".. ,", "\n", " "]
 
 
 def word_file():
