@@ -18,18 +18,19 @@ flagged underperforming; a part with no baseline row is never flagged
 trending.  An explicit zero-click row does count.
 
 The plan is the same for one period or thousands: periods become small
-broadcast bridge tables that expand each period into the ordinals its
-windows cover, so each range filter becomes an equi-join and the fan-out per
+broadcast bridge tables that expand each period into the days its recent
+window covers, so each range filter becomes an equi-join and the fan-out per
 rolled-up row is bounded by the window length (at most 28), not by the
 number of periods.  Baselines depend only on the week, so they are computed
-once per distinct as-of week and shared by every day of that week.
+once per distinct as-of week, as running sums, and shared by every day of
+that week.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partpulse.functions.numeric import STAT, checked_int, rounded_ratio, rounded_stddev_pop
@@ -243,7 +244,10 @@ def prepare_rollup(clicks: DataFrame, calendar: DataFrame, plans: list[Plan]) ->
 
 
 def baseline_windows(weekly: DataFrame, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
-    """The weekly rows once for each as-of week (``week_ord``) whose baseline holds their ``base_week``."""
+    """The weekly rows once for each as-of week (``week_ord``) whose baseline holds their ``base_week``.
+
+    For statistics that need the single values; sums come from ``baseline_moments``.
+    """
     bridge = offsets_bridge(periods.frame, "week_ord", "base_week", spec.baseline_first, spec.baseline_last)
     bound = periods.count * (spec.baseline_first - spec.baseline_last + 1)
     return weekly.withColumnRenamed("week_ord", "base_week").join(bounded_broadcast(bridge, bound), "base_week")
@@ -255,18 +259,30 @@ def baseline_moments(weekly: DataFrame, periods: PeriodSet, spec: DetectorSpec)
     Returns ``week_ord`` (the as-of week), the series, ``b_weeks`` (weekly
     rows, including all-NULL weeks), ``b_n`` (non-NULL sums), ``b_total`` and
     ``b_squares``.
+
+    Windows of different as-of weeks overlap, so a weekly row is added to a
+    running sum in the first as-of week whose baseline holds it and taken out
+    again after the last one.  Two rows per weekly row are shuffled, whatever
+    the length of the window.  Between two changes the moments stand for every
+    as-of week.
     """
     wide = F.col("clicks").cast("decimal(38,0)")
-    return (
-        baseline_windows(weekly, periods, spec)
-        .groupBy("week_ord", *SERIES)
-        .agg(
-            F.count(F.lit(1)).alias("b_weeks"),
-            F.count("clicks").alias("b_n"),
-            F.sum(wide).alias("b_total"),
-            F.sum(wide * wide).alias("b_squares"),
-        )
-    )
+    weekly = weekly.select(*SERIES, "week_ord", F.lit(1).alias("w"), F.col("clicks").isNotNull().cast("int").alias("n"), wide.alias("t"), (wide * wide).alias("q"))
+    sums = [F.sum(c).alias(name) for c, name in (("w", "b_weeks"), ("n", "b_n"), ("t", "b_total"), ("q", "b_squares"))]
+    if periods.min_week == periods.max_week:
+        in_window = F.col("week_ord").between(periods.min_week - spec.baseline_first, periods.min_week - spec.baseline_last) if periods.count else F.lit(False)
+        return weekly.where(in_window).groupBy(*SERIES).agg(*sums).withColumn("week_ord", F.lit(periods.min_week).cast("int"))
+
+    signed = lambda at, sign: F.struct((F.col("week_ord") + at).alias("since"), *[(F.col(c) * sign).alias(c) for c in "wntq"])
+    changes = weekly.select(*SERIES, F.inline(F.array(signed(spec.baseline_last, 1), signed(spec.baseline_first + 1, -1))))
+    ordered = Window.partitionBy(*SERIES).orderBy("since")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = changes.select(*SERIES, "since", F.lead("since").over(ordered).alias("until"), *[F.sum(c).over(so_far).alias(c) for c in "wntq"])
+    # Of the changes in one week, only the last has a span of its own.
+    first, last = F.greatest("since", F.lit(periods.min_week)), F.least(F.col("until") - 1, F.lit(periods.max_week))
+    standing = running.where((F.col("w") > 0) & (first <= last)).withColumn("week_ord", F.explode(F.sequence(first, last)))
+    asked = bounded_broadcast(periods.frame.select("week_ord").distinct(), periods.count)
+    return standing.join(asked, "week_ord", "left_semi").select("week_ord", *SERIES, *[F.col(c).alias(name) for c, name in zip("wntq", ("b_weeks", "b_n", "b_total", "b_squares"))])
 
 
 def baseline_statistics(moments: DataFrame, divisor: int) -> DataFrame:
