@@ -82,8 +82,12 @@ def _week_days(calendar: DataFrame) -> DataFrame:
     return calendar.groupBy("week_ord").agg(F.min("date_ord").alias("first_day"), F.max("date_ord").alias("last_day"))
 
 
-def baseline_events(daily_v: DataFrame, calendar: DataFrame, spec: DetectorSpec, last_day: int) -> DataFrame:
-    """+/- moment deltas along the day axis for every visible version of every weekly sum."""
+def baseline_versions(daily_v: DataFrame, calendar: DataFrame, spec: DetectorSpec) -> DataFrame:
+    """Moment deltas of every visible version of every weekly sum.
+
+    ``visible_from`` is the first day that sees the version.  The week is in the baseline
+    of the days from ``opens`` to the one before ``closes``.
+    """
     versions = daily_v.groupBy(*SERIES, "week_ord", "visible_from").agg(F.sum("clicks").alias("version_clicks"))
     w = Window.partitionBy(*SERIES, "week_ord").orderBy("visible_from").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     order = Window.partitionBy(*SERIES, "week_ord").orderBy("visible_from")
@@ -108,9 +112,12 @@ def baseline_events(daily_v: DataFrame, calendar: DataFrame, spec: DetectorSpec,
     closes = weeks.select((F.col("week_ord") - spec.baseline_first).alias("week_ord"), (F.col("last_day") + 1).alias("closes"))
     # Near its end, the calendar lacks the week in which a baseline week drops out.
     spans = opens.join(closes, "week_ord", "left").fillna(NEVER, ["closes"])
-    spanned = deltas.join(spans, "week_ord")
-    start = F.greatest("visible_from", "opens")
-    spanned = spanned.withColumn("start", start).filter((F.col("start") < F.col("closes")) & (F.col("start") <= last_day))
+    return deltas.join(spans, "week_ord")
+
+
+def baseline_events(versions: DataFrame, last_day: int) -> DataFrame:
+    """+/- moment deltas along the day axis from ``baseline_versions``."""
+    spanned = versions.withColumn("start", F.greatest("visible_from", "opens")).filter((F.col("start") < F.col("closes")) & (F.col("start") <= last_day))
     moments = ["dw", "dn", "dt", "dq"]
     plus = spanned.select(*SERIES, F.col("start").alias("date_ord"), *moments)
     minus = spanned.filter(F.col("closes") <= last_day).select(
@@ -130,7 +137,7 @@ def detect_visible(daily_v: DataFrame, calendar: DataFrame, periods: PeriodSet,
         raise ValueError("as-loaded results are defined for daily detectors")
     last = periods.max_day if periods.max_day is not None else -NEVER
     recent = recent_measure(daily_v, periods, spec, visible_from="visible_from")
-    events = baseline_events(daily_v, calendar, spec, last).withColumn("query", F.lit(0))
+    events = baseline_events(baseline_versions(daily_v, calendar, spec), last).withColumn("query", F.lit(0))
     queries = recent.withColumn("query", F.lit(1))
     timeline = events.unionByName(queries, allowMissingColumns=True)
     run = Window.partitionBy(*SERIES).orderBy("date_ord", "query").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -364,6 +364,14 @@ def detect(rollup: Rollup, periods: PeriodSet, spec: DetectorSpec, narrow: bool
     return flag_rows(joined, spec, narrow)
 
 
+def outside_band(spec: DetectorSpec) -> Column:
+    """Whether the recent measure lies beyond the baseline's band, on the side that ``spec`` reports."""
+    width = F.col("b_sd") * spec.sigmas
+    if spec.direction == BELOW:
+        return F.col("b_mean") - width > F.col("r_mean")
+    return F.col("r_total") > F.col("b_mean") + width
+
+
 def flag_rows(joined: DataFrame, spec: DetectorSpec, narrow: bool = True) -> DataFrame:
     """Apply the band test to joined baseline and recent columns and project the result body.
 
@@ -374,7 +382,7 @@ def flag_rows(joined: DataFrame, spec: DetectorSpec, narrow: bool = True) -> Dat
     conf_met = (F.col("b_confidence") >= spec.threshold).alias("confidence_met")
     mean, sd = F.col("b_mean"), F.col("b_sd")
     if spec.direction == BELOW:
-        flagged = joined.filter((mean - sd * spec.sigmas) > F.col("r_mean"))
+        flagged = joined.filter(outside_band(spec))
         if spec.declining_only:
             flagged = flagged.filter(F.col("r_drop") > 0)
         body = [

@@ -25,6 +25,7 @@ from pyspark.sql.types import (
 from pyspark.errors import AnalysisException
 
 from partpulse.functions.numeric import checked_decimal, checked_int
+from partpulse.sources.shared import stored
 
 POOR_DAY_TABLE = "poor_performing_parts_by_mfr_day"
 TREND_DAY_TABLE = "trending_parts_by_mfr_day"
@@ -117,7 +118,7 @@ class ResultTables:
             df = self._stored(name)
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
-        return df.select(*[f.name for f in schema.fields]).where("confidence is not null")
+        return df.select(*[f.name for f in schema.fields])
 
     def _stored(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
@@ -152,13 +153,22 @@ class ResultTables:
     def replace_periods(self, name: str, df: DataFrame, periods: list[int]) -> None:
         """Make each of ``periods`` hold exactly the rows of ``df`` for it.
 
-        Only the partitions of these periods are written.  Each also gets a row
-        that names nothing but the period, so that a period whose new result is
-        empty loses its old rows too; ``read`` leaves those rows out.
+        Only the partitions of these periods are written.  The new rows are
+        computed before the table is touched; then periods with rows are
+        overwritten together, and those that lost all their rows are emptied.
         """
-        marks = self.spark.createDataFrame([(p,) for p in periods], f"{PERIOD_COLUMN[name]} int")
-        rows = conform(df, SCHEMAS[name]).unionByName(marks, allowMissingColumns=True)
+        col = PERIOD_COLUMN[name]
+        rows = stored(conform(df, SCHEMAS[name]), "period-rows")
+        filled = {r[0] for r in rows.select(col).distinct().collect()}
         self._write(name, rows, "overwrite", dynamic=True)
+        held = self._stored(name).where(F.col(col).isin(periods)).select(col).distinct().collect()
+        for period in sorted({r[0] for r in held} - filled):
+            self._empty_period(name, period)
+
+    def _empty_period(self, name: str, period: int) -> None:
+        col = PERIOD_COLUMN[name]
+        nothing = self.spark.createDataFrame([], SCHEMAS[name]).drop(col)
+        nothing.write.mode("overwrite").parquet(f"{self.path(name)}/{col}={period}")
 
 
 class CatalogTables(ResultTables):
@@ -185,3 +195,6 @@ class CatalogTables(ResultTables):
                 self.spark.conf.set(setting, before)
         else:
             rows.write.mode(mode).format("parquet").partitionBy(col).saveAsTable(table)
+
+    def _empty_period(self, name: str, period: int) -> None:
+        self.spark.sql(f"ALTER TABLE {self.schema}.{name} DROP PARTITION ({PERIOD_COLUMN[name]} = {period})")

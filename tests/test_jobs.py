@@ -152,3 +152,14 @@ def test_rerun_clears_days_that_became_empty(spark, small, tmp_path):
     inside = tables.read(POOR_DAY_TABLE).filter("date_ord between 4900 and 4930")
     assert inside.count() == 0
     assert sorted(tables.read(POOR_DAY_TABLE).filter("date_ord > 4930").collect()) == outside
+
+
+def test_replaced_periods_hold_nothing_else_for_any_reader(spark, small, tmp_path):
+    tables = ResultTables(spark, str(tmp_path / "out"))
+    rerun_days(small, tables, 4913, 4916)
+    before = tables.read(POOR_DAY_TABLE)
+    kept = before.where("date_ord != 4915").collect()
+    assert {r.date_ord for r in before.collect()} == {4913, 4914, 4915, 4916}
+    tables.replace_periods(POOR_DAY_TABLE, before.where("date_ord = 4916"), [4915, 4916, 4917])
+    assert sorted(tables.read(POOR_DAY_TABLE).collect()) == sorted(kept)
+    assert spark.read.parquet(tables.path(POOR_DAY_TABLE)).count() == len(kept)
