@@ -5,7 +5,8 @@ windows form a set that every task holds; documents are scanned once against it.
 A candidate is looked up by its whole word sequence, so every hit is a true one.
 
 The set is bounded: a benchmark with more than ``MAX_WORDS`` words is split into
-blocks of about that size, and documents pass through one block after the other.
+blocks of about that size.  Documents pass through one block after the other and are
+stored in between, so that no task ever holds two blocks.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from partpulse.sources.shared import stored
+
 #: Benchmark words that one task holds at a time: some hundred MB of windows.
 MAX_WORDS = 1_000_000
 
@@ -79,8 +82,8 @@ def _scan(text: Column, windows: Broadcast) -> Column:
     return scan(text)
 
 
-def mark_contamination(docs: DataFrame, text_column: str, benchmark: DataFrame, item_column: str, item_text: str, window: int = 10) -> DataFrame:
-    """``docs`` with a column ``contamination``: ``n_words``, ``hits`` (word positions), ``items`` (item ids).
+def mark_contamination(docs: DataFrame, text_column: str, benchmark: DataFrame, item_column: str, item_text: str, window: int = 10, into: str = "contamination") -> DataFrame:
+    """``docs`` with a column ``into``: ``n_words``, ``hits`` (word positions), ``items`` (item ids).
 
     An item with fewer words than ``window`` is one window; items and documents
     without words never match.  Items that share an id count as one; items
@@ -90,15 +93,21 @@ def mark_contamination(docs: DataFrame, text_column: str, benchmark: DataFrame,
     items = benchmark.select(F.coalesce(F.col(item_column).cast("string"), F.lit("")), F.encode(item_text, "UTF-8")).toDF("item", "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = 1 + size // (6 * MAX_WORDS)
-    found = []
+    marked = docs.drop(into)
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == block).collect()
-        found.append(_scan(F.col(text_column), spark.sparkContext.broadcast(WindowSet([tuple(r) for r in rows], window))))
-    marked = docs.select("*", F.array(*found).alias("contamination"))
-    merged = lambda field: F.array_sort(F.array_distinct(F.flatten(F.col("contamination")[field])))
-    return marked.withColumn(
-        "contamination", F.struct(F.col("contamination")[0]["n_words"].alias("n_words"), merged("hits").alias("hits"), merged("items").alias("items"))
-    )
+        windows = spark.sparkContext.broadcast(WindowSet([tuple(r) for r in rows], window))
+        found = _scan(F.col(text_column), windows)
+        if block == 0:
+            marked = marked.withColumn(into, found)
+        else:
+            both = marked.withColumn("_found", found)
+            merged = lambda field: F.array_sort(F.array_union(F.col(into)[field], F.col("_found")[field])).alias(field)
+            marked = both.withColumn(into, F.struct("_found.n_words", merged("hits"), merged("items"))).drop("_found")
+        if block < n_blocks - 1:
+            marked = stored(marked, "scanned-documents")
+            windows.destroy()
+    return marked
 
 
 @F.arrow_udf(T.StringType())
@@ -121,11 +130,11 @@ def without_words(texts: pa.Array, hits: pa.Array) -> pa.Array:
 
 def decontaminate(docs: DataFrame, text_column: str, benchmark: DataFrame, item_column: str, item_text: str, window: int = 10, spans: bool = False) -> DataFrame:
     """``docs`` without the documents that hold a benchmark window or, with ``spans``, without those words."""
-    marked = mark_contamination(docs, text_column, benchmark, item_column, item_text, window)
+    marked = mark_contamination(docs, text_column, benchmark, item_column, item_text, window, "_marks")
     if spans:
-        marked = marked.withColumn(text_column, without_words(text_column, F.col("contamination.hits")))
+        marked = marked.withColumn(text_column, without_words(text_column, F.col("_marks.hits")))
     else:
-        marked = marked.where(F.size("contamination.hits") == 0)
+        marked = marked.where(F.size("_marks.hits") == 0)
     return marked.select(*docs.columns)
 
 

@@ -34,13 +34,22 @@ def write_shards(docs: DataFrame, id_column: str, text_column: str, shards: int,
     rows = docs.select(bucket.alias("bucket"), F.struct("*").alias("row"))
     buckets = rows.groupBy("bucket").agg(F.collect_list("row").alias("rows"))
     sizes = docs.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("n"))
-    before = F.coalesce(F.expr("sum(n) over (order by bucket rows between unbounded preceding and 1 preceding)"), F.lit(0))
-    shuffled = buckets.join(sizes.select("bucket", before.alias("before")), "bucket").select("before", F.posexplode(F.shuffle("rows", seed)).alias("at", "row"))
+    rows_before = F.coalesce(F.expr("sum(n) over (order by bucket rows between unbounded preceding and 1 preceding)"), F.lit(0))
+    shuffled = buckets.join(sizes.select("bucket", rows_before.alias("before")), "bucket").select("before", F.posexplode(F.shuffle("rows", seed)).alias("at", "row"))
 
     # Shard s takes the places from s * n_rows div shards on.
     shard = F.expr(f"cast(((before + at + 1) * {shards} - 1) div {max(n_rows, 1)} as int)")
     slot = F.expr(f"before + at - shard * {n_rows}L div {shards}")
-    shuffled.withColumn("shard", shard).select("row.*", "shard", slot.alias("slot")).write.parquet(path)
+    placed = shuffled.withColumn("shard", shard).select("row.*", "shard", slot.alias("slot"))
+
+    # By default, an aggregation keeps 128 lists in memory before it sorts by key, which needs only one.
+    limit = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+    before = docs.sparkSession.conf.get(limit)
+    docs.sparkSession.conf.set(limit, "1")
+    try:
+        placed.write.parquet(path)
+    finally:
+        docs.sparkSession.conf.set(limit, before)
     return docs.sparkSession.read.parquet(path)
 
 

@@ -18,6 +18,9 @@ from tokenizers import Tokenizer
 #: The public split pattern that belongs to the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space by Unicode, in runs that are too long for the split pattern: it would exhaust the stack.
+_LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 class WordTokenizer(dict):
     """Exact token ids from a tokenizer that drops white space, each word encoded once.
@@ -68,15 +71,33 @@ class WordTokenizer(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-@cache
-def _byte_level(file: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoding of a rank file, and the number of bytes of each token."""
-    with open(file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    n_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
-    for token, rank in ranks.items():
-        n_bytes[rank] = len(token)
-    return tiktoken.Encoding(os.path.basename(file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), n_bytes
+class ByteTokenizer:
+    """Token ids from a rank file, and the number of bytes of each token."""
+
+    def __init__(self, file: str):
+        with open(file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.n_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        for token, rank in ranks.items():
+            self.n_bytes[rank] = len(token)
+        self.text = tiktoken.Encoding(os.path.basename(file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.gap = tiktoken.Encoding("white space", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    @classmethod
+    @cache
+    def shared(cls, file: str) -> ByteTokenizer:
+        """One tokenizer for each file and Python process."""
+        return cls(file)
+
+    def encode(self, text: str) -> list[int]:
+        """The text's token ids; white space of any length is allowed."""
+        ids, at = [], 0
+        for gap in _LONG_GAP.finditer(text):
+            # The pattern leaves the last space to what follows, if anything does.
+            end = gap.end() - (gap.end() < len(text))
+            ids += self.text.encode_ordinary(text[at : gap.start()]) + self.gap.encode_ordinary(text[gap.start() : end])
+            at = end
+        return ids + self.text.encode_ordinary(text[at:])
 
 
 def section_tokens(text: str, file: str) -> list[tuple[int, int, int]]:
@@ -87,8 +108,8 @@ def section_tokens(text: str, file: str) -> list[tuple[int, int, int]]:
     the line that holds its middle byte, the earlier one of two in a byte-even
     token.  The counts therefore add up to the tokens of the text.
     """
-    encoding, n_bytes = _byte_level(file)
-    lengths = n_bytes[encoding.encode_ordinary(text)]
+    tokenizer = ByteTokenizer.shared(file)
+    lengths = tokenizer.n_bytes[tokenizer.encode(text)]
     middles = np.cumsum(lengths) - lengths + (lengths - 1) // 2
     lines = re.findall(r"[^\n]*\n|[^\n]+", text)
     ends = np.cumsum([len(line.encode()) for line in lines], dtype=np.int64)

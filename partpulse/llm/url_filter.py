@@ -70,7 +70,7 @@ def train(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> LogisticRegr
         return None
     kept = labelled.where(F.pmod(F.xxhash64("host", "path"), F.lit(1_000_000)) < 1_000_000 * max_labelled / sum(counts.values()))
     examples = _with_features(kept).select("features", F.col("blocked").cast("double").alias("label"))
-    return LogisticRegression(maxIter=30, regParam=1e-4).fit(examples.coalesce(4))
+    return LogisticRegression(maxIter=30, regParam=1e-4).fit(examples.repartition(4))
 
 
 def judge_urls(urls: DataFrame, url_column: str, rules: dict[str, str], labelled: DataFrame | None = None) -> DataFrame:

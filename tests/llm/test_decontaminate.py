@@ -44,9 +44,10 @@ def test_hits_match_brute_force(spark, tmp_path, monkeypatch, max_words):
 
 
 def test_removal(spark):
-    docs = spark.createDataFrame([(1, "Keep: one two, three! end"), (2, "clean"), (3, None)], "id long, text string")
+    docs = spark.createDataFrame([(1, "Keep: one two, three! end", 5), (2, "clean", 6), (3, None, 7)], "id long, text string, contamination int")
     items = spark.createDataFrame([(None, "one two three")], "item long, t string")
     assert [r.id for r in decontaminate.decontaminate(docs, "text", items, "item", "t").orderBy("id").collect()] == [2, 3]
+    assert decontaminate.decontaminate(docs, "text", items, "item", "t").columns == docs.columns
     cut = decontaminate.decontaminate(docs, "text", items, "item", "t", spans=True)
     assert [r.text for r in cut.orderBy("id").collect()] == ["Keep: ! end", "clean", None]
     assert decontaminate.decontaminate(docs, "text", items.limit(0), "item", "t").count() == 3

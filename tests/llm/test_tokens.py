@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -45,6 +46,18 @@ def test_section_counts():
         assert "".join(text[a:b] for a, b, _ in got) == text
 
 
+def test_white_space_of_any_length(monkeypatch):
+    tokenizer = tokens.ByteTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    for gap in (" " * 2_000_000, "\t\n" * 600_000):
+        assert tokens.section_tokens(f"a{gap}b", os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    rng = random.Random(6)
+    texts = ["".join(rng.choice([" ", "\n", "\t", "\xa0", "\x1c", "a", "1", "!"]) * rng.randint(1, 9) for _ in range(40)) for _ in range(300)]
+    plain = [tokenizer.text.encode_ordinary(t) for t in texts]
+    # Runs of three characters are cut here, where the pattern alone can do it too.
+    monkeypatch.setattr(tokens, "_LONG_GAP", re.compile(tokens._LONG_GAP.pattern.replace("10000", "3")))
+    assert [tokenizer.encode(t) for t in texts] == plain
+
+
 def test_best_fit_matches_one_at_a_time():
     rng = random.Random(2)
     for _ in range(200):
