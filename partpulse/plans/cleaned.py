@@ -17,8 +17,11 @@ from partpulse.sources.tables import Warehouse
 
 
 def with_folded_names(rows: DataFrame) -> DataFrame:
-    """``rows`` with manufacturer and part in folded form."""
-    return rows.withColumns({c: folded(c) for c in SERIES})
+    """``rows`` with manufacturer and part in folded form; each series is folded once."""
+    series = rows.select(*SERIES).distinct()
+    names = series.select(F.struct(*SERIES).alias("_raw"), *[folded(c).alias(f"_{c}") for c in SERIES])
+    same = [F.col(c).eqNullSafe(F.col(f"_raw.{c}")) for c in SERIES]
+    return rows.join(names, same).select(*[F.col(f"_{c}").alias(c) if c in SERIES else c for c in rows.columns])
 
 
 def cleaned_clicks(clicks: DataFrame) -> DataFrame:

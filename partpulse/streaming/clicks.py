@@ -5,10 +5,10 @@ Structured Streaming repeats the last uncommitted batch from its checkpoint.
 Every sink here writes the same rows to the same place then, so a restart
 neither loses nor repeats a record.
 
-* ``daily_totals_stream`` maintains a table of per-series daily totals.  Each
-  batch reads and rewrites only the weeks that its records touch.  A week has two
-  slots: a batch writes the one that is not current, so the totals before the
-  batch stay readable until the new ones are complete.
+* ``daily_totals_stream`` maintains a table of per-series daily totals, with one
+  row for each series and day.  A batch reads and rewrites only the weeks that its
+  records touch.  It first saves their totals in a folder of its own, from which a
+  replay starts again.
 * ``weekly_totals_stream`` admits a record to its week while it is loaded
   at most a fixed time after the week ends and diverts later records to a
   side table.  The admission test depends only on the record and its week,
@@ -70,33 +70,46 @@ def run_available(stream_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-DAILY_SCHEMA = "mfr_name string, part_number string, date_ord int, clicks bigint, rows bigint, written_by bigint, week_ord int, slot int"
+DAILY_SCHEMA = "mfr_name string, part_number string, date_ord int, clicks bigint, rows bigint, week_ord int"
 WEEKLY_SCHEMA = "mfr_name string, part_number string, week_ord int, clicks bigint, rows bigint"
 
 
-def _totals_before(spark: SparkSession, target: str, batch_id: int | None = None) -> DataFrame:
-    """The totals of each week as its last batch left them, or the last one before ``batch_id``."""
+def _stored_totals(spark: SparkSession, path: str) -> DataFrame:
     try:
-        stored = spark.read.schema(DAILY_SCHEMA).parquet(f"{target}/totals")
+        return spark.read.schema(DAILY_SCHEMA).parquet(path)
     except AnalysisException:
-        stored = spark.createDataFrame([], DAILY_SCHEMA)
-    if batch_id is not None:
-        stored = stored.where(F.col("written_by") < batch_id)
-    current = stored.groupBy("week_ord").agg(F.max_by("slot", "written_by").alias("slot"))
-    return stored.join(F.broadcast(current), ["week_ord", "slot"])
+        return spark.createDataFrame([], DAILY_SCHEMA)
+
+
+def _totals_before(spark: SparkSession, target: str, weeks: list[int], batch_id: int) -> DataFrame:
+    """The totals of ``weeks`` as they were before ``batch_id``, also if that batch is replayed.
+
+    Two places take turns, as only the last batch can be replayed.  A place names its
+    batch once its totals are complete; until then, the batch hasn't touched the table.
+    """
+    saved, mark = (f"{target}/{name}/place={batch_id % 2}" for name in ("_before", "_saved"))
+    try:
+        complete = spark.read.schema("batch long").parquet(mark).first()["batch"] == batch_id
+    except (AnalysisException, TypeError):
+        complete = False
+    if not complete:
+        _stored_totals(spark, f"{target}/totals").where(F.col("week_ord").isin(weeks)).write.mode("overwrite").parquet(saved)
+        spark.range(1).select(F.lit(batch_id).cast("long").alias("batch")).coalesce(1).write.mode("overwrite").parquet(mark)
+    return _stored_totals(spark, saved)
 
 
 def merge_daily_totals(usable: DataFrame, target: str, batch_id: int) -> None:
     """Add one batch of usable records to the totals of their days."""
-    changes = usable.groupBy(*SERIES, "date_ord", "week_ord").agg(F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("rows"))
+    keys = [*SERIES, "date_ord", "week_ord"]
+    changes = usable.groupBy(*keys).agg(F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("rows"))
     # At most the calendar's weeks; a batch of fresh records touches one or two.
     weeks = [r["week_ord"] for r in usable.select("week_ord").distinct().collect()]
-    before = _totals_before(usable.sparkSession, target, batch_id).where(F.col("week_ord").isin(weeks))
-    slots = before.groupBy("week_ord").agg((1 - F.first("slot")).alias("slot"))
-    totals = before.drop("slot", "written_by").unionByName(changes).groupBy(*SERIES, "date_ord", "week_ord").agg(F.sum("clicks").alias("clicks"), F.sum("rows").alias("rows"))
-    totals = totals.join(F.broadcast(slots), "week_ord", "left").fillna(0, ["slot"]).withColumn("written_by", F.lit(batch_id).cast("long"))
+    if not weeks:
+        return
+    before = _totals_before(usable.sparkSession, target, weeks, batch_id)
+    totals = before.unionByName(changes).groupBy(*keys).agg(F.sum("clicks").alias("clicks"), F.sum("rows").alias("rows"))
     writer = totals.hint("rebalance", F.col("week_ord")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("week_ord", "slot").parquet(f"{target}/totals")
+    writer.partitionBy("week_ord").parquet(f"{target}/totals")
 
 
 def daily_totals_stream(stream: DataFrame, calendar: DataFrame, target: str) -> None:
@@ -107,7 +120,7 @@ def daily_totals_stream(stream: DataFrame, calendar: DataFrame, target: str) ->
 
 def current_daily_totals(spark: SparkSession, target: str) -> DataFrame:
     """The maintained table: one row for each series and day."""
-    return _totals_before(spark, target).select(*SERIES, "date_ord", "week_ord", "clicks", "rows")
+    return _stored_totals(spark, f"{target}/totals").select(*SERIES, "date_ord", "week_ord", "clicks", "rows")
 
 
 def week_deadlines(calendar: DataFrame, grace: dt.timedelta = DEFAULT_GRACE) -> DataFrame:

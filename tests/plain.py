@@ -20,11 +20,11 @@ def mean_and_sd(values: list[int]) -> tuple[Decimal, Decimal]:
         return rounded(Decimal(total) / n), rounded(Decimal(n * sum(v * v for v in values) - total * total).sqrt() / n)
 
 
-def daily_flags(rows: list[tuple], as_of: int, detector: str) -> dict[tuple[str, str], tuple]:
+def daily_flags(rows: list[tuple], as_of: int, detector: str, any_name: bool = False) -> dict[tuple[str, str], tuple]:
     """(mean, sd, confidence, recent clicks, their drop) of each flagged series; rows are (date_key, mfr, part, clicks, ...)."""
     week, series = WEEKS[as_of], {}
     for date_key, mfr, part, clicks, *_ in rows:
-        if date_key in DAYS and part and mfr is not None and "../" not in mfr:
+        if date_key in DAYS and part and mfr is not None and (any_name or "../" not in mfr):
             series.setdefault((mfr, part), []).append((*DAYS[date_key], clicks))
     low = detector == "underperforming"
     divisor = 26 if low else 25

@@ -11,8 +11,12 @@ import pytest
 import fixtures as fx
 from plain import DAYS, daily_flags
 from partpulse.plans import as_loaded, delays, nightly
+from partpulse.plans.backfill import daily_weekly_agreement
+from partpulse.plans.jobs import schema_overflow_check
 from partpulse.plans.tables import POOR_DAY_TABLE, TREND_DAY_TABLE, ResultTables
 from partpulse.sources.tables import Warehouse
+from partpulse.streaming.clicks import current_weekly_totals, late_rows, weekly_totals_stream, click_stream
+from partpulse.streaming.detectors import streaming_underperforming_daily
 
 FIRST, LAST = 4910, 4921
 DATES = {row[2]: row[1] for row in fx.calendar_rows()}
@@ -30,6 +34,7 @@ def made_rows() -> list[tuple]:
             wait = rng.choice([1, 1, 2, 2, 3, 9, 30])
             loaded = six(day) + dt.timedelta(days=wait, microseconds=rng.choice([-1, 0, 1, 10**9]))
             rows.append((fx.key(DATES[day]), f"m{part % 2}", f"p{part}", rng.choice([None, 0, -2, *range(1, 40)]), loaded))
+    rows += [(r[0], "m/../y", *r[2:]) for r in rows if r[2] in ("p2", "p5", "p8")]
     early = six(FIRST - 50)
     rows += [(None, "m0", "p0", 1, early), (20031301, "m0", "p0", 2, six(FIRST + 2)), (19980601, None, "p1", 3, early), (19980601, "m1", "", 4, six(FIRST + 3))]
     rows += [(19980601, "m/../x", "p1", 5, early), (19980610, "m1", "p3", 6, dt.datetime(2004, 1, 1)), rows[0], rows[0]]
@@ -101,6 +106,54 @@ def test_flags_by_delay(spark, rows, folder):
     assert got == want and any(v[2] for v in got.values())
 
 
+def test_streamed_days_are_as_they_were_first_seen(spark, rows, folder):
+    streamed = streaming_underperforming_daily(spark, folder).where(f"date_ord between {FIRST} and {LAST}").collect()
+    got = [(r.date_ord, r.mfr_name, r.part_number, r.recent_mean_clicks_per_week) for r in streamed]
+    flags = {day: daily_flags(seen(rows, day), day, "underperforming") for day in range(FIRST, LAST + 1)}
+    assert sorted(got) == sorted((day, *series, values[3]) for day, found in flags.items() for series, values in found.items())
+
+
+def test_on_mondays_only_the_names_differ(spark, rows, folder):
+    mondays = [day for day in range(FIRST - 100, LAST + 1) if DATES[day].weekday() == 0]
+    want = set()
+    for day in mondays:
+        for mfr, part in daily_flags(rows, day, "underperforming", any_name=True):
+            daily = "../" not in mfr
+            want.add((day, DAYS[fx.key(DATES[day])][1], mfr, part, daily, True, True if daily else None))
+    assert {tuple(r) for r in daily_weekly_agreement(spark, folder, FIRST - 100, LAST).collect()} == want
+    assert {r[4] for r in want} == {True, False}
+
+
+def test_values_beyond_the_declared_types(spark, tmp_path):
+    rows = [(fx.key(fx.thursday(w)), "m", part, n) for w in range(416, 441) for part, n in (("high", 30_000 + 7 * w), ("low", w % 3), ("fits", 9_000))]
+    rows += [(fx.key(fx.thursday(w)), "m", "high", 5) for w in range(437, 441) for _ in range(2)]
+    rows += [(fx.key(fx.thursday(440)), "m", "low", 3_000_000_000), (fx.key(fx.thursday(440)), "m", "fits", -8_000)]
+    fx.clicks(spark, [(dt.datetime.strptime(str(r[0]), "%Y%m%d").date(), *r[1:]) for r in rows]).write.parquet(f"{tmp_path}/part_clicks.parquet")
+    fx.calendar(spark).write.parquet(f"{tmp_path}/day_calendar.parquet")
+    want = set()
+    for day in (4913, 4914):
+        for detector in ("underperforming", "trending"):
+            for series, (mean, sd, confidence, recent, drop) in daily_flags(rows, day, detector).items():
+                low = detector == "underperforming"
+                decimals = dict(zip(names(detector), (mean, sd, recent))) if low else {**dict(zip(names(detector), (mean, sd))), "delta_more_than_one_stddev": recent - mean - sd}
+                whole = {"recent_drop_in_clicks": drop} if low else {"clicks_this_week": recent}
+                want |= {(detector, day, *series, c, v) for c, v in decimals.items() if abs(v) >= 10_000}
+                want |= {(detector, day, *series, c, v) for c, v in whole.items() if not -(2**31) <= v < 2**31}
+    assert {tuple(r) for r in schema_overflow_check(spark, str(tmp_path), 4913, 4914).collect()} == want
+    assert {r[4] for r in want} >= {"clicks_this_week", "delta_more_than_one_stddev"}
+
+
+def test_a_week_closes_seven_days_after_its_end(spark, tmp_path):
+    deadline = dt.datetime(1998, 6, 29)
+    tick = dt.timedelta(microseconds=1)
+    day = dt.date(1998, 6, 21)
+    rows = [(day, "m", "p", 1, deadline), (day, "m", "p", 2, deadline + tick), (day, "m", "p", 4, deadline - tick), (day, "m", "q", 8, deadline + tick)]
+    fx.clicks(spark, rows).write.parquet(f"{tmp_path}/clicks")
+    weekly_totals_stream(click_stream(spark, f"{tmp_path}/clicks"), fx.calendar(spark), str(tmp_path / "out"))
+    assert [tuple(r) for r in current_weekly_totals(spark, str(tmp_path / "out")).collect()] == [("m", "p", 441, 5, 2)]
+    assert sorted(r.clicks for r in late_rows(spark, str(tmp_path / "out")).collect()) == [2, 8]
+
+
 def contents(tables):
     clicks = nightly.taken_clicks(tables).collect()
     return [Counter(map(str, rows)) for rows in (clicks, nightly.load_log(tables).collect(), tables.read(POOR_DAY_TABLE).collect(), tables.read(TREND_DAY_TABLE).collect())]

@@ -60,7 +60,8 @@ def test_replayed_batch_counts_once(spark, odd, tmp_path):
     for batch_id, rows in enumerate([early, late, late.limit(0)]):
         sc.merge_daily_totals(rows, target, batch_id)
         sc.merge_daily_totals(rows, target, batch_id)
-    assert spark_rows(sc.current_daily_totals(spark, target)) == spark_rows(daily_clicks(w.clicks(), w.calendar()))
+    want = daily_clicks(w.clicks(), w.calendar())
+    assert spark_rows(spark.read.parquet(f"{target}/totals"), want.columns) == spark_rows(want)
 
 
 def test_weekly_totals_split_admitted_and_late(spark, odd, tmp_path):
