@@ -34,7 +34,7 @@ def made_rows() -> list[tuple]:
             wait = rng.choice([1, 1, 2, 2, 3, 9, 30])
             loaded = six(day) + dt.timedelta(days=wait, microseconds=rng.choice([-1, 0, 1, 10**9]))
             rows.append((fx.key(DATES[day]), f"m{part % 2}", f"p{part}", rng.choice([None, 0, -2, *range(1, 40)]), loaded))
-    rows += [(r[0], "m/../y", *r[2:]) for r in rows if r[2] in ("p2", "p5", "p8")]
+    rows += [(r[0], "m/../y", *r[2:]) for r in rows]
     early = six(FIRST - 50)
     rows += [(None, "m0", "p0", 1, early), (20031301, "m0", "p0", 2, six(FIRST + 2)), (19980601, None, "p1", 3, early), (19980601, "m1", "", 4, six(FIRST + 3))]
     rows += [(19980601, "m/../x", "p1", 5, early), (19980610, "m1", "p3", 6, dt.datetime(2004, 1, 1)), rows[0], rows[0]]
