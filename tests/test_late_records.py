@@ -9,13 +9,15 @@ from collections import Counter
 import pytest
 
 import fixtures as fx
+from helpers import assert_same
 from plain import DAYS, daily_flags
 from partpulse.plans import as_loaded, delays, nightly
 from partpulse.plans.backfill import daily_weekly_agreement
 from partpulse.plans.jobs import schema_overflow_check
 from partpulse.plans.tables import POOR_DAY_TABLE, TREND_DAY_TABLE, ResultTables
+from partpulse.reference_sql import reference_sql
 from partpulse.sources.tables import Warehouse
-from partpulse.streaming.clicks import current_weekly_totals, late_rows, weekly_totals_stream, click_stream
+from partpulse.streaming.clicks import click_stream, current_weekly_totals, late_rows, weekly_totals_stream
 from partpulse.streaming.detectors import streaming_underperforming_daily
 
 FIRST, LAST = 4910, 4921
@@ -184,3 +186,8 @@ def test_nights_survive_a_stop_and_a_repeat(spark, rows, folder, tmp_path, monke
         assert log[day] == (DATES[day], len(new), len(new) - len(clean), len(days), oldest, sum(r[3] or 0 for r in clean), *flags)
     reasons = Counter(r.reason for r in nightly.taken_clicks(whole).collect())
     assert {k: reasons[k] for k in reasons if k} == {"date_key_null": 1, "date_key_unknown": 1, "mfr_name_null": 1, "part_number_missing": 1}
+
+
+def test_log_matches_sql(spark, odd):
+    sql = reference_sql("nightly_load_cycle", periods="date_ord BETWEEN 4744 AND 4752")
+    assert_same(nightly.nightly_load_cycle(spark, odd, 4744, 4752), odd, sql)
