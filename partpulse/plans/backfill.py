@@ -37,7 +37,6 @@ from partpulse.operators.periods import (
 from partpulse.plans.tables import (
     POOR_DAY_TABLE,
     POOR_WEEK_TABLE,
-    SCHEMAS,
     TREND_DAY_TABLE,
     TREND_WEEK_TABLE,
     ResultTables,
@@ -113,7 +112,7 @@ def _appended(spark: SparkSession, name: str, table: str, rows: DataFrame, by_po
 
 def _append_halves(tables: ResultTables, halves: dict[str, DataFrame]) -> None:
     """Append to several tables, or to none if a value doesn't fit its declared type."""
-    ready = {name: stored(conform(rows, SCHEMAS[name]), name) for name, rows in halves.items()}
+    ready = {name: stored(conform(rows, tables.schemas[name]), name) for name, rows in halves.items()}
     for name, rows in ready.items():
         tables.append(name, rows)
 
@@ -125,7 +124,7 @@ def append_daily_backfill(tables: ResultTables, results: DailyResults) -> None:
 
 def append_weekly_backfill(tables: ResultTables, results: WeeklyResults) -> None:
     """Append both weekly halves; the underperforming table is filled by column position."""
-    under = results.underperforming.toDF(*SCHEMAS[POOR_WEEK_TABLE].names)
+    under = results.underperforming.toDF(*tables.schemas[POOR_WEEK_TABLE].names)
     _append_halves(tables, {POOR_WEEK_TABLE: under, TREND_WEEK_TABLE: results.trending})
 
 

@@ -56,10 +56,13 @@ def _recent_changes(totals: DataFrame, periods: PeriodSet, spec: DetectorSpec) -
     return shown.groupBy("as_of", *SERIES, delay).agg(*sums)
 
 
-def flag_history(totals: DataFrame, calendar: DataFrame, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
-    """(as_of, series, delay, flagged, before, at_last) for each delay at which a flag may change."""
+def delayed_statistics(totals: DataFrame, calendar: DataFrame, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
+    """The detector's statistics per ``as_of`` day and series, for each ``delay`` at which they may change.
+
+    They hold until the next delay.  The columns are those that ``flag_rows`` takes.
+    """
     versions = baseline_versions(totals, calendar, spec)
-    moments = ["dn", "dt", "dq"]
+    moments = ["dw", "dn", "dt", "dq"]
 
     # The baseline as the punctual run sees it, read off where the series has recent rows.
     recent = _recent_changes(totals, periods, spec)
@@ -78,15 +81,27 @@ def flag_history(totals: DataFrame, calendar: DataFrame, periods: PeriodSet, spe
     ordered = case.orderBy("delay")
     upto = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     total = lambda c: F.coalesce(F.sum(c).over(upto), F.lit(0).cast(WIDE))
-    baseline = [(F.coalesce(F.max(f"first_{m}").over(case), F.lit(0)) + total(m)).alias(b) for m, b in zip(moments, ("b_n", "b_total", "b_squares"))]
+    baseline = [(F.coalesce(F.max(f"first_{m}").over(case), F.lit(0)) + total(m)).alias(b) for m, b in zip(moments, ("b_weeks", "b_n", "b_total", "b_squares"))]
     buckets = [total(f"{name}{i}").alias(f"{name}{i}") for i in range(spec.buckets) for name in ("sum", "filled")]
     states = punctual.unionByName(late, allowMissingColumns=True).select(
-        "as_of", *SERIES, "delay", F.lead("delay").over(ordered).alias("next"), F.lit(0).alias("b_weeks"), *baseline, *buckets
+        "as_of", *SERIES, "delay", F.lead("delay").over(ordered).alias("next"), *baseline, *buckets
     )
     states = baseline_statistics(states.where("next is null or next > delay"), spec.divisor)
     recent_total = sum((F.col(f"sum{i}") for i in range(spec.buckets)), F.lit(0).cast(WIDE))
     filled = sum(((F.col(f"filled{i}") > 0).cast("int") for i in range(spec.buckets)), F.lit(0))
-    states = states.withColumns({"r_mean": rounded_ratio(recent_total, filled), "r_total": F.when(filled > 0, recent_total)})
+    present = [F.when(F.col(f"filled{i}") > 0, F.col(f"sum{i}")) for i in range(spec.buckets)]
+    measures = {
+        "r_mean": rounded_ratio(recent_total, filled),
+        "r_total": F.when(filled > 0, recent_total).cast("long"),
+        "r_drop": (F.coalesce(*present) - F.coalesce(*reversed(present))).cast("long"),
+    }
+    return states.select("as_of", *SERIES, "delay", "b_mean", "b_sd", "b_confidence", *[c.alias(name) for name, c in measures.items()])
+
+
+def flag_history(totals: DataFrame, calendar: DataFrame, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
+    """(as_of, series, delay, flagged, before, at_last) for each delay at which a flag may change."""
+    ordered = Window.partitionBy("as_of", *SERIES).orderBy("delay")
+    states = delayed_statistics(totals, calendar, periods, spec)
     flags = states.select("as_of", *SERIES, "delay", F.coalesce(outside_band(spec), F.lit(False)).alias("flagged"))
     at_last = F.last("flagged").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return flags.select("*", F.lag("flagged", 1, False).over(ordered).alias("before"), at_last.alias("at_last"))

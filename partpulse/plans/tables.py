@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 )
 from pyspark.errors import AnalysisException
 
-from partpulse.functions.numeric import checked_decimal, checked_int
+from partpulse.functions.numeric import STAT, checked_decimal, checked_int
 from partpulse.sources.shared import stored
 
 POOR_DAY_TABLE = "poor_performing_parts_by_mfr_day"
@@ -63,6 +63,10 @@ SCHEMAS: dict[str, StructType] = {
     POOR_WEEK_TABLE: StructType(_WEEK_PREFIX + _POOR),
     TREND_WEEK_TABLE: StructType(_WEEK_PREFIX + _TREND),
 }
+#: The same tables for clicks and deviations of 10,000 and more.
+WIDE_SCHEMAS = {
+    name: StructType([StructField(f.name, STAT if f.dataType == _DEC else f.dataType) for f in schema]) for name, schema in SCHEMAS.items()
+}
 PERIOD_COLUMN = {
     POOR_DAY_TABLE: "date_ord",
     TREND_DAY_TABLE: "date_ord",
@@ -95,11 +99,12 @@ def conform(df: DataFrame, schema: StructType, by_position: bool = False) -> Dat
 
 
 class ResultTables:
-    """The result tables of one warehouse, stored under ``root``."""
+    """The result tables of one warehouse, stored under ``root``, with the column types of ``schemas``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, StructType] = SCHEMAS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schemas = schemas
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -113,7 +118,7 @@ class ResultTables:
 
     def read(self, name: str) -> DataFrame:
         """The table's rows in declared column order; a table never written reads as empty."""
-        schema = SCHEMAS[name]
+        schema = self.schemas[name]
         try:
             df = self._stored(name)
         except AnalysisException:
@@ -121,7 +126,7 @@ class ResultTables:
         return df.select(*[f.name for f in schema.fields])
 
     def _stored(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(self.schemas[name]).parquet(self.path(name))
 
     def _write(self, name: str, rows: DataFrame, mode: str, dynamic: bool = False) -> None:
         # Rows of a period go to few files; a period with many rows is split over several tasks.
@@ -138,7 +143,7 @@ class ResultTables:
         that job fails (for example on a type overflow) the table is left
         existing and empty.
         """
-        schema = SCHEMAS[name]
+        schema = self.schemas[name]
         self._write(name, self.spark.createDataFrame([], schema), "overwrite")
         self.append(name, df)
 
@@ -148,7 +153,7 @@ class ResultTables:
         All periods of ``df`` are written by one job, so they land together or
         not at all.
         """
-        self._write(name, conform(df, SCHEMAS[name], by_position), "append")
+        self._write(name, conform(df, self.schemas[name], by_position), "append")
 
     def replace_periods(self, name: str, df: DataFrame, periods: list[int]) -> None:
         """Make each of ``periods`` hold exactly the rows of ``df`` for it.
@@ -158,7 +163,7 @@ class ResultTables:
         overwritten together, and those that lost all their rows are emptied.
         """
         col = PERIOD_COLUMN[name]
-        rows = stored(conform(df, SCHEMAS[name]), "period-rows")
+        rows = stored(conform(df, self.schemas[name]), "period-rows")
         filled = {r[0] for r in rows.select(col).distinct().collect()}
         self._write(name, rows, "overwrite", dynamic=True)
         held = self._stored(name).where(F.col(col).isin(periods)).select(col).distinct().collect()
@@ -167,7 +172,7 @@ class ResultTables:
 
     def _empty_period(self, name: str, period: int) -> None:
         col = PERIOD_COLUMN[name]
-        nothing = self.spark.createDataFrame([], SCHEMAS[name]).drop(col)
+        nothing = self.spark.createDataFrame([], self.schemas[name]).drop(col)
         nothing.write.mode("overwrite").parquet(f"{self.path(name)}/{col}={period}")
 
 
