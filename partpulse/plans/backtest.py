@@ -35,7 +35,7 @@ NEXT_WEEKS = replace(UNDERPERFORMING_DAILY, name="next_weeks", recent_first=0, r
 
 
 def candidates(rollup: Rollup, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
-    """(b_mean, b_sd, recent, later, confidence_met) per day and series that ``spec`` can judge."""
+    """(date_ord, series, b_mean, b_sd, b_confidence, recent, later, confidence_met) that ``spec`` can judge."""
     base = baseline_statistics(baseline_moments(rollup.weekly, periods, spec), spec.divisor)
     measure = "r_mean" if spec.direction == BELOW else "r_total"
     recent = recent_measure(rollup.daily, periods, spec).select("date_ord", *SERIES, F.col(measure).alias("recent"))
@@ -43,7 +43,7 @@ def candidates(rollup: Rollup, periods: PeriodSet, spec: DetectorSpec) -> DataFr
     days = F.broadcast(periods.frame.select("date_ord", "week_ord"))
     known = recent.join(later, ["date_ord", *SERIES], "left").join(days, "date_ord").join(base, ["week_ord", *SERIES])
     return known.where("b_mean is not null and recent is not null").select(
-        "b_mean", "b_sd", "recent", F.coalesce("later", F.lit(0)).alias("later"), (F.col("b_confidence") >= spec.threshold).alias("confidence_met")
+        "date_ord", *SERIES, "b_mean", "b_sd", "b_confidence", "recent", F.coalesce("later", F.lit(0)).alias("later"), (F.col("b_confidence") >= spec.threshold).alias("confidence_met")
     )
 
 
