@@ -47,15 +47,17 @@ def candidates(rollup: Rollup, periods: PeriodSet, spec: DetectorSpec) -> DataFr
     )
 
 
+def beyond(spec: DetectorSpec, value: str, sigmas: Column) -> Column:
+    """Whether ``value`` lies outside the baseline's band of ``sigmas`` deviations, on the side that ``spec`` reports."""
+    band = F.col("b_sd") * sigmas
+    return F.col(value) < F.col("b_mean") - band if spec.direction == BELOW else F.col(value) > F.col("b_mean") + band
+
+
 def hit_counts(rows: DataFrame, spec: DetectorSpec) -> DataFrame:
     """Candidates, flags, later shifts and both, for each band width and confidence."""
     width = F.explode(F.array(*[F.lit(Decimal(s)).cast("decimal(2,1)") for s in SIGMAS]))
     rows = rows.withColumn("sigmas", width)
-
-    def outside(value: str) -> Column:
-        band = F.col("b_sd") * F.col("sigmas")
-        return F.col(value) < F.col("b_mean") - band if spec.direction == BELOW else F.col(value) > F.col("b_mean") + band
-
+    outside = lambda value: beyond(spec, value, F.col("sigmas"))
     return rows.groupBy("sigmas", "confidence_met").agg(
         F.count(F.lit(1)).alias("candidates"),
         F.count_if(outside("recent")).alias("flagged"),
