@@ -108,6 +108,19 @@ def test_flags_by_delay(spark, rows, folder):
     assert got == want and any(v[2] for v in got.values())
 
 
+def test_clicks_just_above_the_limit_trend_at_any_delay(spark, tmp_path):
+    day = FIRST + 5
+    # Weeks of 2, 3 and 4 clicks put the limit near 3.8, which 4 clicks pass but wouldn't if it were rounded.
+    made = [(fx.thursday(w), "m", "p", 2 + w % 3, six(FIRST - 9)) for w in range(400, 439)]
+    made.append((DATES[day - 1], "m", "p", 4, six(day) + dt.timedelta(days=1)))
+    fx.clicks(spark, made).write.parquet(f"{tmp_path}/part_clicks.parquet")
+    fx.calendar(spark).write.parquet(f"{tmp_path}/day_calendar.parquet")
+    rows = [(fx.key(r[0]), *r[1:]) for r in made]
+    assert daily_flags(rows, day, "trending") and not daily_flags(seen(rows, day), day, "trending")
+    got = delays.late_restatement_by_week(spark, str(tmp_path), day, day).where("detector = 'trending'").collect()
+    assert [tuple(r)[2:] for r in got] == [(2, 1, 0, 0)]
+
+
 def test_streamed_days_are_as_they_were_first_seen(spark, rows, folder):
     streamed = streaming_underperforming_daily(spark, folder).where(f"date_ord between {FIRST} and {LAST}").collect()
     got = [(r.date_ord, r.mfr_name, r.part_number, r.recent_mean_clicks_per_week) for r in streamed]
