@@ -12,7 +12,6 @@ from partpulse.plans.repair import repair_history
 from partpulse.plans.tables import TREND_DAY_TABLE, WIDE_SCHEMAS, ResultTables
 from partpulse.sources.tables import Warehouse
 
-__all__ = ["folder", "rows"]
 DAYS, WEEKS = (FIRST, FIRST + 3), (440, 441)
 
 

@@ -12,7 +12,6 @@ from partpulse.plans import versions
 from partpulse.sources.tables import Warehouse
 
 LAST = FIRST + 9
-__all__ = ["folder", "rows"]
 
 
 def published(rows, run):
