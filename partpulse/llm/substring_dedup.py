@@ -1,20 +1,22 @@
 """Remove word sequences that already occur earlier in the corpus.
 
 Every window of ``window`` words is an edge of a De Bruijn graph, and a document
-is a walk through it.  Only repeated edges matter, and most of them lie on long
-paths without a branch, which are handled as one row instead of one per edge:
+is a walk through it.  Long stretches of the graph have no branch, so they are
+compacted and handled as one row instead of one per edge:
 
 1. Each document is cut into short paths.  All windows of a path share an anchor,
    the word sequence with the smallest hash among those inside the window.  Equal
    windows have equal anchors, wherever they occur.
-2. Joins on the anchor leave the repeated paths.  Of equal paths, all but the first
-   repeat an earlier passage, so they go as a whole.
-3. Different paths with one anchor branch off each other.  For the first of each,
-   the words at its source coordinates are read again and compared window by
-   window.
-
-Counts and first places are formed before rows are shuffled, so a passage in a
-third of all documents is one row per task.
+2. Joins on the anchor and the path match the repeated paths with their first
+   occurrence.  Where neighbours in one document are also neighbours at their first
+   occurrences, they join into one long span with one source.
+3. The words at the source coordinates of each span are read again.  A span is
+   removed only if its own words are the same.
+4. Different paths with one anchor branch off each other.  The first of each is
+   read again too, and compared window by window.
+
+Counts and first places are formed before rows are shuffled, and are stored before
+they are joined, so Spark can split a passage that a third of all documents share.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,16 +82,20 @@ def corpus_paths(docs: DataFrame, window: int) -> DataFrame:
     return docs.where("id is not null").mapInArrow(cut, schema)
 
 
-@F.arrow_udf(T.ArrayType(T.StructType().add("words", T.BinaryType()).add("start", T.IntegerType())))
-def _windows(texts: pa.Array, paths: pa.Array, window: pa.Array) -> pa.Array:
-    """A digest of the words of each window of the given paths, and where it starts."""
-    n = window[0].as_py() if len(window) else 0
+def _digest(words: list[bytes]) -> bytes:
+    return xxhash.xxh3_128_digest(b" ".join(words))
+
+
+@F.arrow_udf(T.ArrayType(T.StructType().add("words", T.BinaryType()).add("start", T.IntegerType()).add("end", T.IntegerType())))
+def _digests(texts: pa.Array, ranges: pa.Array, size: pa.Array) -> pa.Array:
+    """A digest of every ``size`` consecutive words in the given ranges, or of each whole range if it is 0."""
+    size = size[0].as_py() if len(size) else 0
     rows = []
-    for text, own in zip(texts.cast(pa.binary()), paths.to_pylist()):
+    for text, own in zip(texts.cast(pa.binary()), ranges.to_pylist()):
         words = text.as_py().split() if own else []
-        at = [i for p in own or () for i in range(p["start"], p["start"] + p["length"])]
-        rows.append([{"words": xxhash.xxh3_128_digest(b" ".join(words[i : i + n])), "start": i} for i in at])
-    return pa.array(rows, pa.list_(pa.struct([("words", pa.binary()), ("start", pa.int32())])))
+        spans = [(i, i + (size or r["end"] - r["start"])) for r in own or () for i in range(r["start"], r["end"] - size + 1 if size else r["start"] + 1)]
+        rows.append([{"words": _digest(words[i:j]), "start": i, "end": j} for i, j in spans])
+    return pa.array(rows, pa.list_(pa.struct([("words", pa.binary()), ("start", pa.int32()), ("end", pa.int32())])))
 
 
 _RESULT = T.StructType().add("n_words", T.LongType()).add("n_removed", T.LongType()).add("text", T.StringType())
@@ -102,7 +108,8 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
         words = (text or b"").split()
         kept = np.ones(len(words), bool)
         for span in own or ():
-            kept[span["start"] : span["end"]] = False
+            if span["words"] is None or span["words"] == _digest(words[span["start"] : span["end"]]):
+                kept[span["start"] : span["end"]] = False
         left = words if kept.all() else [words[i] for i in np.flatnonzero(kept)]
         rows.append({"n_words": len(words), "n_removed": len(words) - len(left), "text": b" ".join(left).decode()})
     return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())]))
@@ -111,34 +118,55 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
 def _beside_texts(docs: DataFrame, facts: DataFrame) -> DataFrame:
     """``docs`` with the row of ``facts`` for each id, if any.
 
-    Both joins with the texts are null-safe left joins, so Spark adds no filter to
-    either and shuffles the texts once for the two.
+    All joins with the texts are null-safe left joins, so Spark adds no filter to
+    any and shuffles the texts once for all of them.
     """
     facts = facts.withColumnRenamed("id", "_id")
     return docs.join(facts, F.col("id").eqNullSafe(F.col("_id")), "left").drop("_id")
 
 
+def compacted(copies: DataFrame, window: int) -> DataFrame:
+    """(id, start, end, source, shift): ``copies`` in the same columns, with paths that continue each other as one.
+
+    The words of a copy from ``start`` to ``end`` also stand in the document
+    ``source``, ``shift`` words further on.
+    """
+    in_order = Window.partitionBy("id").orderBy("start", "source", "shift")
+    before = F.lag(F.struct("source", "shift", "end")).over(in_order)
+    continues = (before["source"] == F.col("source")) & (before["shift"] == F.col("shift")) & (before["end"] - (window - 1) == F.col("start"))
+    begins = copies.withColumn("begins", F.when(continues, 0).otherwise(1))
+    spans = begins.withColumn("span", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return spans.groupBy("id", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.first("source").alias("source"), F.first("shift").alias("shift")).drop("span")
+
+
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
-    """(id, start, end) in words: the passages of ``docs`` (id, text) whose windows all occur earlier.
+    """(id, start, end, words): the passages of ``docs`` (id, text) whose windows all occur earlier.
 
     Earlier means in a document with a smaller id, or before in the same one.
+    ``words`` is the digest of the earlier words, which those of the passage must
+    have too, or null where they have been compared already.
     """
     # Cut once for the counts and once for the join: a stored copy would take more than half the size of the input.
     paths = corpus_paths(docs, window)
-    anchors = paths.groupBy("anchor").count().where("count > 1").select("anchor")
-    repeated = stored(paths.join(anchors, "anchor"), "repeated-paths")
-    firsts = repeated.groupBy("anchor", "path").agg(F.min(F.struct("id", "start", "length")).alias("first"))
-    branching = firsts.groupBy("anchor").count().where("count > 1").select("anchor")
-
-    whole = repeated.join(firsts, ["anchor", "path"]).where("id != first.id or start != first.start")
-    whole = whole.select("id", "start", (F.col("start") + F.col("length") + window - 1).alias("end"))
-
-    unsettled = firsts.join(branching, "anchor").select("first.*").groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("paths"))
-    found = F.explode(_windows("text", "paths", F.lit(window))).alias("w")
-    windows = _beside_texts(docs, unsettled).select("id", found).select("id", "w.*")
+    branches = (F.min("path") != F.max("path")).alias("branches")
+    anchors = stored(paths.groupBy("anchor").agg(branches, F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-anchors")
+    repeated = stored(paths.join(anchors, "anchor").withColumn("end", F.col("start") + F.col("length") + window - 1).drop("length"), "repeated-paths")
+    firsts = repeated.groupBy("anchor", "path").agg(F.min(F.struct("id", "start", "end")).alias("first"), F.first("branches").alias("branches"), F.count("*").alias("n"))
+    firsts = stored(firsts, "first-paths")
+
+    copies = repeated.drop("branches").join(firsts.where("n > 1"), ["anchor", "path"]).where("id != first.id or start != first.start")
+    spans = compacted(copies.select("id", "start", "end", F.col("first.id").alias("source"), (F.col("first.start") - F.col("start")).alias("shift")), window)
+    place = F.struct((F.col("start") + F.col("shift")).alias("start"), (F.col("end") + F.col("shift")).alias("end"))
+    sources = spans.groupBy(F.col("source").alias("id")).agg(F.collect_set(place).alias("ranges"))
+    sources = _beside_texts(docs, sources).select(F.col("id").alias("source"), F.explode(_digests("text", "ranges", F.lit(0))).alias("d"))
+    sources = sources.select("source", F.struct("d.start", "d.end").alias("place"), "d.words")
+    whole = spans.withColumn("place", place).join(sources, ["source", "place"]).select("id", "start", "end", "words")
+
+    unsettled = firsts.where("branches").select("first.*").groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    windows = _beside_texts(docs, unsettled).select("id", F.explode(_digests("text", "ranges", F.lit(window))).alias("w")).select("id", "w.*")
     earliest = windows.groupBy("words").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     single = windows.join(earliest, "words").where("id != first.id or start != first.start")
-    return whole.union(single.select("id", "start", F.col("start") + window))
+    return whole.union(single.select("id", "start", "end", F.lit(None).cast("binary")))
 
 
 def drop_repeats(docs: DataFrame, id_column: str, text_column: str, window: int = 20) -> DataFrame:
@@ -149,7 +177,7 @@ def drop_repeats(docs: DataFrame, id_column: str, text_column: str, window: int
     don't count as earlier occurrences.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    spans = repeated_spans(texts, window).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = repeated_spans(texts, window).groupBy("id").agg(F.collect_list(F.struct("start", "end", "words")).alias("spans"))
     return _beside_texts(texts, spans).select(F.col("id").alias(id_column), _without_spans("text", "spans").alias("r")).select(id_column, "r.*")
 
 

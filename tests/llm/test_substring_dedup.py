@@ -58,3 +58,25 @@ def test_query_and_missing_ids(spark, tmp_path):
     assert got == {(4, 50, 0, digest(text)), (5, 50, 50, digest("")), (None, 50, 0, digest(text))}
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert substring_dedup.drop_repeats(empty, "doc_id", "text").count() == 0
+
+
+def test_paths_that_continue_each_other_are_one_span(spark):
+    copies = [
+        (7, 0, 25, 1, 100), (7, 6, 30, 1, 100), (7, 11, 40, 1, 100),  # one walk, in three paths
+        (7, 21, 45, 2, 100),  # goes on in another document
+        (7, 26, 50, 2, 90),  # and from there at another place
+        (8, 0, 25, 1, 100), (8, 7, 30, 1, 100),  # a window between them is missing
+    ]
+    df = spark.createDataFrame(copies, "id long, start int, end int, source long, shift int")
+    got = sorted(tuple(r) for r in substring_dedup.compacted(df, 20).collect())
+    assert got == [(7, 0, 40, 1, 100), (7, 21, 45, 2, 100), (7, 26, 50, 2, 90), (8, 0, 25, 1, 100), (8, 7, 30, 1, 100)]
+
+
+def test_a_long_copy_is_one_span_and_other_words_stay(spark):
+    passage = " ".join(f"w{i}" for i in range(200))
+    docs = spark.createDataFrame([(1, "x y z " + passage), (2, passage + " end")], "id long, text string")
+    spans = substring_dedup.repeated_spans(docs, 20).where("words is not null").collect()
+    # Paths at the edges also hold other words, so their windows are compared one by one.
+    assert len(spans) == 1 and spans[0].id == 2 and spans[0].start < 20 and spans[0].end > 180
+    wrong = docs.selectExpr("text", "array(named_struct('start', 0, 'end', 30, 'words', unhex('00'))) as spans")
+    assert [r.r.n_removed for r in wrong.select(substring_dedup._without_spans("text", "spans").alias("r")).collect()] == [0, 0]
