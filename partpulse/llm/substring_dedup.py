@@ -125,6 +125,17 @@ def _beside_texts(docs: DataFrame, facts: DataFrame) -> DataFrame:
     return docs.join(facts, F.col("id").eqNullSafe(F.col("_id")), "left").drop("_id")
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``stored``, without the shuffle files that led to the table: nothing reads them again."""
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key)
+    conf.set(key, "true")
+    try:
+        return stored(df, name)
+    finally:
+        conf.set(key, before)
+
+
 def compacted(copies: DataFrame, window: int) -> DataFrame:
     """(id, start, end, source, shift): ``copies`` in the same columns, with paths that continue each other as one.
 
@@ -148,21 +159,23 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """
     # Cut once for the counts and once for the join: a stored copy would take more than half the size of the input.
     paths = corpus_paths(docs, window)
-    branches = (F.min("path") != F.max("path")).alias("branches")
-    anchors = stored(paths.groupBy("anchor").agg(branches, F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-anchors")
-    repeated = stored(paths.join(anchors, "anchor").withColumn("end", F.col("start") + F.col("length") + window - 1).drop("length"), "repeated-paths")
-    firsts = repeated.groupBy("anchor", "path").agg(F.min(F.struct("id", "start", "end")).alias("first"), F.first("branches").alias("branches"), F.count("*").alias("n"))
-    firsts = stored(firsts, "first-paths")
+    anchors = _stored(paths.groupBy("anchor").agg(F.count("*").alias("n_anchor")).where("n_anchor > 1"), "repeated-anchors")
+    repeated = _stored(paths.join(anchors, "anchor").withColumn("end", F.col("start") + F.col("length") + window - 1).drop("length"), "repeated-paths")
+    firsts = repeated.groupBy("anchor", "path").agg(F.min(F.struct("id", "start", "end")).alias("first"), F.first("n_anchor").alias("n_anchor"), F.count("*").alias("n"))
+    firsts = _stored(firsts, "first-paths")
 
-    copies = repeated.drop("branches").join(firsts.where("n > 1"), ["anchor", "path"]).where("id != first.id or start != first.start")
+    copies = repeated.drop("n_anchor").join(firsts.where("n > 1"), ["anchor", "path"]).where("id != first.id or start != first.start")
     spans = compacted(copies.select("id", "start", "end", F.col("first.id").alias("source"), (F.col("first.start") - F.col("start")).alias("shift")), window)
     place = F.struct((F.col("start") + F.col("shift")).alias("start"), (F.col("end") + F.col("shift")).alias("end"))
     sources = spans.groupBy(F.col("source").alias("id")).agg(F.collect_set(place).alias("ranges"))
-    sources = _beside_texts(docs, sources).select(F.col("id").alias("source"), F.explode(_digests("text", "ranges", F.lit(0))).alias("d"))
-    sources = sources.select("source", F.struct("d.start", "d.end").alias("place"), "d.words")
-    whole = spans.withColumn("place", place).join(sources, ["source", "place"]).select("id", "start", "end", "words")
-
-    unsettled = firsts.where("branches").select("first.*").groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    sources = _beside_texts(docs, sources).select(F.col("id").alias("_id"), F.explode(_digests("text", "ranges", F.lit(0))).alias("d"))
+    sources = sources.select("_id", F.struct("d.start", "d.end").alias("_place"), "d.words")
+    # Null-safe too, or the texts would be filtered and shuffled once more.
+    same_place = F.col("source").eqNullSafe(F.col("_id")) & place.eqNullSafe(F.col("_place"))
+    whole = spans.join(sources, same_place).select("id", "start", "end", "words")
+
+    # An anchor that occurs more often than one of its paths has other paths too.
+    unsettled = firsts.where("n < n_anchor").select("first.*").groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     windows = _beside_texts(docs, unsettled).select("id", F.explode(_digests("text", "ranges", F.lit(window))).alias("w")).select("id", "w.*")
     earliest = windows.groupBy("words").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     single = windows.join(earliest, "words").where("id != first.id or start != first.start")
