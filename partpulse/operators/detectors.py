@@ -17,13 +17,10 @@ A part that goes completely silent has no recent row and is therefore never
 flagged underperforming; a part with no baseline row is never flagged
 trending.  An explicit zero-click row does count.
 
-The plan is the same for one period or thousands: periods become small
-broadcast bridge tables that expand each period into the days its recent
-window covers, so each range filter becomes an equi-join and the fan-out per
-rolled-up row is bounded by the window length (at most 28), not by the
-number of periods.  Baselines depend only on the week, so they are computed
-once per distinct as-of week, as running sums, and shared by every day of
-that week.
+The plan is the same for one period or thousands: each rolled-up row enters and
+leaves the windows at known periods, and running sums per series over these few
+events give every window (see ``spans``).  So the rows are shuffled once, whatever
+the number of periods, and only flagged spans are expanded to their periods.
 """
 
 from __future__ import annotations
@@ -33,11 +30,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partpulse.functions.numeric import STAT, checked_int, rounded_ratio, rounded_stddev_pop
+from partpulse.functions.numeric import INT_MAX, INT_MIN, STAT, checked_int, rounded_ratio, rounded_stddev_pop
 from partpulse.functions.predicates import SERIES, TRAVERSAL, clean_manufacturer
 from partpulse.operators.periods import DAY, WEEK, CalendarError, PeriodSet, offsets_bridge
 from partpulse.operators.rollups import daily_rollup, usable_rows, weekly_rollup
 from partpulse.operators.sizing import bounded_broadcast
+from partpulse.operators.spans import by_series, each_period, recent_events, standing, weekly_events
 
 BELOW = "below"
 ABOVE = "above"
@@ -220,6 +218,7 @@ class Rollup:
 
     daily: DataFrame
     name_pattern: str | None
+    calendar: DataFrame
 
     @property
     def weekly(self) -> DataFrame:
@@ -237,7 +236,7 @@ def prepare_rollup(clicks: DataFrame, calendar: DataFrame, plans: list[Plan]) ->
     shared = patterns.pop() if len(patterns) == 1 else None
     key_range = needed_key_range(calendar, plans)
     usable = usable_rows(clicks, calendar, key_range, name_pattern=shared, require_name=True)
-    return Rollup(daily_rollup(usable), shared)
+    return Rollup(by_series(daily_rollup(usable)), shared, calendar)
 
 
 # ---------------------------------------------------------------- windows
@@ -357,11 +356,25 @@ def detect(rollup: Rollup, periods: PeriodSet, spec: DetectorSpec, narrow: bool
     if spec.name_pattern and rollup.name_pattern != spec.name_pattern:
         daily = daily.filter(clean_manufacturer(pattern=spec.name_pattern))
     weekly = weekly_rollup(daily)
-    base = baseline_statistics(baseline_moments(weekly, periods, spec), spec.divisor)
-    recent = recent_measure(daily if spec.recent_unit == DAY else weekly, periods, spec)
+    events = recent_events(daily if spec.recent_unit == DAY else weekly, periods, [spec])
+    events = events.unionByName(weekly_events(weekly, rollup.calendar, periods, spec), allowMissingColumns=True)
+    return flag_spans(standing(events, periods, [spec]), periods, spec, narrow)
+
+
+def flag_spans(spans: DataFrame, periods: PeriodSet, spec: DetectorSpec, narrow: bool = True) -> DataFrame:
+    """The flags of ``spec`` in each of ``periods``, from the ``standing`` sums of its windows.
+
+    The band is tested once for each span; only flagged ones are expanded to their periods.
+    """
+    measures = {c: c.replace("r0_", "r_") for c in spans.columns if c.startswith("r0_")}
+    spans = spans.withColumnsRenamed(measures)
+    judged = baseline_statistics(spans.where((F.col("b_n") > 0) & F.col(next(iter(measures.values()))).isNotNull()), spec.divisor)
+    kept = outside_band(spec)
+    if spec.direction == ABOVE:
+        # These fail the job where the result must be narrow.
+        kept = kept | ~F.col("r_total").between(INT_MIN, INT_MAX)
     labels = bounded_broadcast(_labels(periods, spec), periods.count)
-    joined = recent.join(labels, periods.key).join(base, ["week_ord", *SERIES])
-    return flag_rows(joined, spec, narrow)
+    return flag_rows(each_period(judged.where(kept), labels, periods.key), spec, narrow)
 
 
 def outside_band(spec: DetectorSpec) -> Column:
