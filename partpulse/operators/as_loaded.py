@@ -4,19 +4,13 @@ A run for as-of day ``D`` starts at ``D`` 06:00 UTC and sees only records
 whose ``loaded_at`` is earlier.  Each record therefore has a *visible-from*
 ordinal: the first as-of day whose run sees it.
 
-Recent windows are short (at most 28 days), so they use the same bridge as
-the complete-data detectors with one extra filter, ``visible_from <= D``.
-
-Baselines are different: each day has its own visible version of 26 weekly
-sums, and expanding every weekly row to every day whose baseline contains it
-would multiply the data by up to 182.  Instead the baseline moments are kept
-as running sums per series along the day axis.  Every version of a weekly
-sum (a new load that changes it) contributes a +delta event on the first
-day it is both visible and inside the baseline window, and a matching
--delta event on the first day the week leaves the window.  A running sum
-per series, read at the days where the series has recent rows, gives
-exactly the moments of the visible baseline.  The work is proportional to
-the rolled-up rows plus the days queried, not to days x window length.
+Every total of records that become visible together therefore enters the windows when
+both its day and its visible-from ordinal allow it.  Baselines need the square of each
+weekly sum, so every version of such a sum (a new load that changes it) contributes a
++delta event on the first day it is both visible and inside the baseline window, and a
+matching -delta event on the first day the week leaves the window.  Running sums per
+series (see ``spans``) give the moments of the visible baseline and the recent window
+together.  The work is proportional to the rolled-up rows, not to days x window length.
 """
 
 from __future__ import annotations
@@ -25,19 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partpulse.functions.predicates import SERIES, day_cutoff_micros, utc_date
-from partpulse.operators.detectors import (
-    DetectorSpec,
-    _labels,
-    baseline_statistics,
-    flag_rows,
-    needed_key_range,
-    recent_measure,
-)
+from partpulse.operators.detectors import DetectorSpec, flag_spans, needed_key_range
 from partpulse.operators.periods import DAY, PeriodSet
 from partpulse.operators.rollups import usable_rows
-from partpulse.operators.sizing import bounded_broadcast
+from partpulse.operators.spans import MOMENTS, NEVER, axis, baseline_spans, by_series, recent_events, standing
 
-NEVER = 2**31 - 1
 RUN_HOUR_UTC = 6
 WIDE = "decimal(38,0)"
 
@@ -78,10 +64,6 @@ def visible_totals(usable: DataFrame) -> DataFrame:
     )
 
 
-def _week_days(calendar: DataFrame) -> DataFrame:
-    return calendar.groupBy("week_ord").agg(F.min("date_ord").alias("first_day"), F.max("date_ord").alias("last_day"))
-
-
 def baseline_versions(daily_v: DataFrame, calendar: DataFrame, spec: DetectorSpec) -> DataFrame:
     """Moment deltas of every visible version of every weekly sum.
 
@@ -107,12 +89,7 @@ def baseline_versions(daily_v: DataFrame, calendar: DataFrame, spec: DetectorSpe
         (F.coalesce("cum", zero) - F.coalesce("prev", zero)).alias("dt"),
         (F.coalesce(F.col("cum") * F.col("cum"), zero) - F.coalesce(F.col("prev") * F.col("prev"), zero)).alias("dq"),
     ).filter((F.col("dw") != 0) | (F.col("dn") != 0) | (F.col("dt") != 0) | (F.col("dq") != 0))
-    weeks = _week_days(calendar)
-    opens = weeks.select((F.col("week_ord") - spec.baseline_last).alias("week_ord"), F.col("first_day").alias("opens"))
-    closes = weeks.select((F.col("week_ord") - spec.baseline_first).alias("week_ord"), (F.col("last_day") + 1).alias("closes"))
-    # Near its end, the calendar lacks the week in which a baseline week drops out.
-    spans = opens.join(closes, "week_ord", "left").fillna(NEVER, ["closes"])
-    return deltas.join(spans, "week_ord")
+    return deltas.join(F.broadcast(baseline_spans(calendar, spec)), "week_ord")
 
 
 def baseline_events(versions: DataFrame, last_day: int) -> DataFrame:
@@ -135,19 +112,9 @@ def detect_visible(daily_v: DataFrame, calendar: DataFrame, periods: PeriodSet,
     """``detect_as_loaded`` from ``visible_totals``, which may hold several rows for one key."""
     if periods.grain != DAY or spec.grain != DAY:
         raise ValueError("as-loaded results are defined for daily detectors")
-    last = periods.max_day if periods.max_day is not None else -NEVER
-    recent = recent_measure(daily_v, periods, spec, visible_from="visible_from")
-    events = baseline_events(baseline_versions(daily_v, calendar, spec), last).withColumn("query", F.lit(0))
-    queries = recent.withColumn("query", F.lit(1))
-    timeline = events.unionByName(queries, allowMissingColumns=True)
-    run = Window.partitionBy(*SERIES).orderBy("date_ord", "query").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    moments = timeline.select(
-        "*",
-        F.sum("dw").over(run).alias("b_weeks"),
-        F.sum("dn").over(run).alias("b_n"),
-        F.sum("dt").over(run).alias("b_total"),
-        F.sum("dq").over(run).alias("b_squares"),
-    ).filter((F.col("query") == 1) & (F.col("b_weeks") > 0))
-    base = baseline_statistics(moments, spec.divisor)
-    labels = bounded_broadcast(_labels(periods, spec), periods.count)
-    return flag_rows(base.join(labels, "date_ord"), spec)
+    first, last = axis(periods)
+    totals = by_series(daily_v)
+    baseline = baseline_events(baseline_versions(totals, calendar, spec), last)
+    baseline = baseline.select(*SERIES, F.greatest("date_ord", F.lit(first)).alias("at"), *MOMENTS)
+    events = recent_events(totals, periods, [spec], "visible_from").unionByName(baseline, allowMissingColumns=True)
+    return flag_spans(standing(events, periods, [spec]), periods, spec)

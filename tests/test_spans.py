@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import fixtures as fx
+from partpulse.operators.as_loaded import detect_as_loaded
 from partpulse.operators.detectors import TRENDING_DAILY, UNDERPERFORMING_DAILY, run_detector
 from partpulse.operators.periods import DAY, day_periods, resolve
 from plain import daily_flags
@@ -22,6 +23,7 @@ def test_windows_are_summed_without_a_shuffle_per_period(spark):
     periods = resolve(day_periods(calendar, 4890, 4930), DAY)
     for df in (
         run_detector(clicks, calendar, periods, UNDERPERFORMING_DAILY),
+        detect_as_loaded(clicks, calendar, periods, TRENDING_DAILY),
     ):
         late = [keys for keys in shuffled_by(df) if "as_of" in keys or "period" in keys or "delay" in keys]
         assert not late
