@@ -34,7 +34,8 @@ def emit_daily_stream(stream: DataFrame, calendar: DataFrame, spec: DetectorSpec
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         usable = usable_rows(with_visibility(batch, calendar, hour), calendar, name_pattern=spec.name_pattern, require_name=True)
-        write_batch(visible_totals(usable), f"{target}/arrived", batch_id, "week_ord")
+        # Otherwise every task writes a small file for each week.
+        write_batch(visible_totals(usable).hint("rebalance", F.col("week_ord")), f"{target}/arrived", batch_id, "week_ord")
         span = batch.agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
         write_batch(span, f"{target}/progress", batch_id)
         seen = read_batches(spark, f"{target}/progress", "first timestamp, last timestamp").filter(F.col("batch_id") <= batch_id)
