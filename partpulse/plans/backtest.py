@@ -20,12 +20,11 @@ from partpulse.operators.detectors import (
     UNDERPERFORMING_DAILY,
     DetectorSpec,
     Rollup,
-    baseline_moments,
     baseline_statistics,
     prepare_rollup,
-    recent_measure,
 )
 from partpulse.operators.periods import DAY, PeriodSet, day_periods, resolve
+from partpulse.operators.spans import each_period, recent_events, standing, weekly_events
 from partpulse.plans.backfill import DAILY_RANGE
 from partpulse.sources.tables import Warehouse
 
@@ -36,15 +35,14 @@ NEXT_WEEKS = replace(UNDERPERFORMING_DAILY, name="next_weeks", recent_first=0, r
 
 def candidates(rollup: Rollup, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
     """(date_ord, series, b_mean, b_sd, b_confidence, recent, later, confidence_met) that ``spec`` can judge."""
-    base = baseline_statistics(baseline_moments(rollup.weekly, periods, spec), spec.divisor)
-    measure = "r_mean" if spec.direction == BELOW else "r_total"
-    recent = recent_measure(rollup.daily, periods, spec).select("date_ord", *SERIES, F.col(measure).alias("recent"))
-    later = recent_measure(rollup.daily, periods, NEXT_WEEKS).select("date_ord", *SERIES, F.col("r_mean").alias("later"))
-    days = F.broadcast(periods.frame.select("date_ord", "week_ord"))
-    known = recent.join(later, ["date_ord", *SERIES], "left").join(days, "date_ord").join(base, ["week_ord", *SERIES])
-    return known.where("b_mean is not null and recent is not null").select(
-        "date_ord", *SERIES, "b_mean", "b_sd", "b_confidence", "recent", F.coalesce("later", F.lit(0)).alias("later"), (F.col("b_confidence") >= spec.threshold).alias("confidence_met")
+    windows = [spec, NEXT_WEEKS]
+    events = recent_events(rollup.daily, periods, windows).unionByName(weekly_events(rollup.weekly, rollup.calendar, periods, spec), allowMissingColumns=True)
+    recent = "r0_mean" if spec.direction == BELOW else "r0_total"
+    spans = baseline_statistics(standing(events, periods, windows).where((F.col("b_n") > 0) & F.col(recent).isNotNull()), spec.divisor)
+    spans = spans.select(
+        *SERIES, "since", "until", "b_mean", "b_sd", "b_confidence", F.col(recent).alias("recent"), F.coalesce("r1_mean", F.lit(0)).alias("later"), (F.col("b_confidence") >= spec.threshold).alias("confidence_met")
     )
+    return each_period(spans, F.broadcast(periods.frame.select("date_ord")), "date_ord")
 
 
 def beyond(spec: DetectorSpec, value: str, sigmas: Column) -> Column:
