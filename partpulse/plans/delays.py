@@ -24,6 +24,7 @@ from partpulse.operators.detectors import (
 )
 from partpulse.operators.periods import DAY, PeriodSet, day_periods, resolve
 from partpulse.operators.rollups import usable_rows
+from partpulse.operators.spans import by_series
 from partpulse.plans.backfill import DAILY_RANGE
 from partpulse.sources.tables import Warehouse
 
@@ -61,6 +62,8 @@ def delayed_statistics(totals: DataFrame, calendar: DataFrame, periods: PeriodSe
 
     They hold until the next delay.  The columns are those that ``flag_rows`` takes.
     """
+    # All steps keep the series together, so its rows are shuffled once, before they are multiplied.
+    totals = by_series(totals)
     versions = baseline_versions(totals, calendar, spec)
     moments = ["dw", "dn", "dt", "dq"]
 

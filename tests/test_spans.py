@@ -7,6 +7,7 @@ from partpulse.operators.as_loaded import detect_as_loaded
 from partpulse.operators.detectors import TRENDING_DAILY, UNDERPERFORMING_DAILY, prepare_rollup, run_detector
 from partpulse.operators.periods import DAY, day_periods, resolve
 from partpulse.plans.backtest import NEXT_WEEKS, candidates
+from partpulse.plans.delays import arrived_totals, delayed_statistics
 from plain import daily_flags
 
 # Made up for the test: a slump, a jump, a week without a count and a part with gaps.
@@ -23,10 +24,12 @@ def test_windows_are_summed_without_a_shuffle_per_period(spark):
     clicks, calendar = fx.clicks(spark, ROWS), fx.calendar(spark)
     periods = resolve(day_periods(calendar, 4890, 4930), DAY)
     rollup = prepare_rollup(clicks, calendar, [(periods, UNDERPERFORMING_DAILY), (periods, NEXT_WEEKS)])
+    totals = arrived_totals(clicks, calendar, periods)
     for df in (
         run_detector(clicks, calendar, periods, UNDERPERFORMING_DAILY),
         detect_as_loaded(clicks, calendar, periods, TRENDING_DAILY),
         candidates(rollup, periods, UNDERPERFORMING_DAILY),
+        delayed_statistics(totals, calendar, periods, UNDERPERFORMING_DAILY),
     ):
         late = [keys for keys in shuffled_by(df) if "as_of" in keys or "period" in keys or "delay" in keys]
         assert not late
