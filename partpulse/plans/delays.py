@@ -62,8 +62,6 @@ def delayed_statistics(totals: DataFrame, calendar: DataFrame, periods: PeriodSe
 
     They hold until the next delay.  The columns are those that ``flag_rows`` takes.
     """
-    # All steps keep the series together, so its rows are shuffled once, before they are multiplied.
-    totals = by_series(totals)
     versions = baseline_versions(totals, calendar, spec)
     moments = ["dw", "dn", "dt", "dq"]
 
@@ -117,7 +115,8 @@ def changes_by_delay(clicks: DataFrame, calendar: DataFrame, periods: PeriodSet)
     change makes a flag differ or agree, and in the end all agree, so the number is
     what the later delays settle.
     """
-    totals = arrived_totals(clicks, calendar, periods)
+    # All steps keep the series together, so its rows are shuffled once, before they are multiplied.
+    totals = by_series(arrived_totals(clicks, calendar, periods))
     weeks = periods.frame.select(F.col("date_ord").alias("as_of"), "week_ord")
     result = None
     for name, spec in DETECTORS.items():

@@ -6,6 +6,7 @@ import fixtures as fx
 from partpulse.operators.as_loaded import detect_as_loaded
 from partpulse.operators.detectors import TRENDING_DAILY, UNDERPERFORMING_DAILY, prepare_rollup, run_detector
 from partpulse.operators.periods import DAY, day_periods, resolve
+from partpulse.operators.spans import by_series
 from partpulse.plans.backtest import NEXT_WEEKS, candidates
 from partpulse.plans.delays import arrived_totals, delayed_statistics
 from plain import daily_flags
@@ -24,7 +25,7 @@ def test_windows_are_summed_without_a_shuffle_per_period(spark):
     clicks, calendar = fx.clicks(spark, ROWS), fx.calendar(spark)
     periods = resolve(day_periods(calendar, 4890, 4930), DAY)
     rollup = prepare_rollup(clicks, calendar, [(periods, UNDERPERFORMING_DAILY), (periods, NEXT_WEEKS)])
-    totals = arrived_totals(clicks, calendar, periods)
+    totals = by_series(arrived_totals(clicks, calendar, periods))
     for df in (
         run_detector(clicks, calendar, periods, UNDERPERFORMING_DAILY),
         detect_as_loaded(clicks, calendar, periods, TRENDING_DAILY),
