@@ -6,10 +6,9 @@ ordinal: the first as-of day whose run sees it.
 
 Every total of records that become visible together therefore enters the windows when
 both its day and its visible-from ordinal allow it.  Baselines need the square of each
-weekly sum, so every version of such a sum (a new load that changes it) contributes a
-+delta event on the first day it is both visible and inside the baseline window, and a
-matching -delta event on the first day the week leaves the window.  Running sums per
-series (see ``spans``) give the moments of the visible baseline and the recent window
+weekly sum, so every version of such a sum (a new load that changes it) changes them on the
+first day it is both visible and inside the baseline window, and takes the same out again
+on the first day the week leaves the window.  Running sums per series (see ``spans``) give the moments of the visible baseline and the recent window
 together.  The work is proportional to the rolled-up rows, not to days x window length.
 """
 
@@ -22,7 +21,7 @@ from partpulse.functions.predicates import SERIES, day_cutoff_micros, utc_date
 from partpulse.operators.detectors import DetectorSpec, flag_spans, needed_key_range
 from partpulse.operators.periods import DAY, PeriodSet
 from partpulse.operators.rollups import usable_rows
-from partpulse.operators.spans import MOMENTS, NEVER, axis, baseline_spans, by_series, recent_events, standing
+from partpulse.operators.spans import NEVER, baseline_spans, by_series, standing
 
 RUN_HOUR_UTC = 6
 WIDE = "decimal(38,0)"
@@ -112,9 +111,5 @@ def detect_visible(daily_v: DataFrame, calendar: DataFrame, periods: PeriodSet,
     """``detect_as_loaded`` from ``visible_totals``, which may hold several rows for one key."""
     if periods.grain != DAY or spec.grain != DAY:
         raise ValueError("as-loaded results are defined for daily detectors")
-    first, last = axis(periods)
-    totals = by_series(daily_v)
-    baseline = baseline_events(baseline_versions(totals, calendar, spec), last)
-    baseline = baseline.select(*SERIES, F.greatest("date_ord", F.lit(first)).alias("at"), *MOMENTS)
-    events = recent_events(totals, periods, [spec], "visible_from").unionByName(baseline, allowMissingColumns=True)
-    return flag_spans(standing(events, periods, [spec]), periods, spec)
+    spans = standing(by_series(daily_v), calendar, periods, [spec], "visible_from", flags_only=True)
+    return flag_spans(spans, periods, spec)

@@ -19,7 +19,7 @@ trending.  An explicit zero-click row does count.
 
 The plan is the same for one period or thousands: each rolled-up row enters and
 leaves the windows at known periods, and running sums per series over these few
-events give every window (see ``spans``).  So the rows are shuffled once, whatever
+changes give every window (see ``spans``).  So the rows are shuffled once, whatever
 the number of periods, and only flagged spans are expanded to their periods.
 """
 
@@ -35,7 +35,7 @@ from partpulse.functions.predicates import SERIES, TRAVERSAL, clean_manufacturer
 from partpulse.operators.periods import DAY, WEEK, CalendarError, PeriodSet, offsets_bridge
 from partpulse.operators.rollups import daily_rollup, usable_rows, weekly_rollup
 from partpulse.operators.sizing import bounded_broadcast
-from partpulse.operators.spans import by_series, each_period, recent_events, standing, weekly_events
+from partpulse.operators.spans import by_series, each_period, standing
 
 BELOW = "below"
 ABOVE = "above"
@@ -355,10 +355,7 @@ def detect(rollup: Rollup, periods: PeriodSet, spec: DetectorSpec, narrow: bool
     daily = rollup.daily
     if spec.name_pattern and rollup.name_pattern != spec.name_pattern:
         daily = daily.filter(clean_manufacturer(pattern=spec.name_pattern))
-    weekly = weekly_rollup(daily)
-    events = recent_events(daily if spec.recent_unit == DAY else weekly, periods, [spec])
-    events = events.unionByName(weekly_events(weekly, rollup.calendar, periods, spec), allowMissingColumns=True)
-    return flag_spans(standing(events, periods, [spec]), periods, spec, narrow)
+    return flag_spans(standing(daily, rollup.calendar, periods, [spec], flags_only=True), periods, spec, narrow)
 
 
 def flag_spans(spans: DataFrame, periods: PeriodSet, spec: DetectorSpec, narrow: bool = True) -> DataFrame:
@@ -368,7 +365,7 @@ def flag_spans(spans: DataFrame, periods: PeriodSet, spec: DetectorSpec, narrow:
     """
     measures = {c: c.replace("r0_", "r_") for c in spans.columns if c.startswith("r0_")}
     spans = spans.withColumnsRenamed(measures)
-    judged = baseline_statistics(spans.where((F.col("b_n") > 0) & F.col(next(iter(measures.values()))).isNotNull()), spec.divisor)
+    judged = baseline_statistics(spans, spec.divisor)
     kept = outside_band(spec)
     if spec.direction == ABOVE:
         # These fail the job where the result must be narrow.

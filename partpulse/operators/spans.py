@@ -1,20 +1,24 @@
 """Window sums of every series as spans: stretches of periods over which they don't change.
 
 A row of clicks enters a window at one period, moves through its buckets and leaves it at
-another.  Only these changes are kept, as events along the axis of as-of periods, and
-running sums over them give all windows at once.  So a row costs a few events, whatever
-the length of the windows or the number of periods.
+another.  Running sums over these few changes give all windows at once.  So a row costs a
+few additions, whatever the length of the windows or the number of periods.
 
-All steps work within a series.  ``by_series`` shuffles the rows once to that end; the
-sums, the events and whatever follows per series then need no further shuffle.
+``by_series`` shuffles the rows once, so that each series lies in one partition.  Its rows
+are then gathered into one array, which the number of calendar days bounds, and the sums of
+many series are formed together as NumPy arrays.  The changes never become rows of their
+own, so nothing but the rollup is shuffled or sorted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 from typing import TYPE_CHECKING
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partpulse.functions.numeric import WIDE, rounded_ratio
@@ -48,76 +52,136 @@ def baseline_spans(calendar: DataFrame, spec: DetectorSpec) -> DataFrame:
     return weeks.select("week_ord", first_day_after(spec.baseline_last).alias("opens"), first_day_after(spec.baseline_first + 1).alias("closes"))
 
 
-def weekly_events(weekly: DataFrame, calendar: DataFrame, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
-    """What each weekly row adds to the baseline moments where it enters the baseline, and takes out where it leaves."""
-    if periods.grain == DAY:
-        weekly = weekly.join(F.broadcast(baseline_spans(calendar, spec)), "week_ord")
-    else:
-        weekly = weekly.withColumns({"opens": F.col("week_ord") + spec.baseline_last, "closes": F.col("week_ord") + spec.baseline_first + 1})
-    first, last = axis(periods)
-    wide, known = F.col("clicks").cast(WIDE), F.col("clicks").isNotNull().cast("int")
-    moments = {"dw": F.lit(1), "dn": known, "dt": wide, "dq": (wide * wide).cast(WIDE)}
-
-    def change(at: str, sign: int) -> Column:
-        # A week that has left every baseline has no place on the axis.
-        place = F.when(F.col("closes") > first, F.greatest(at, F.lit(first))).alias("at")
-        return F.struct(place, *[(c * sign).cast(WIDE if name in ("dt", "dq") else "int").alias(name) for name, c in moments.items()])
-
-    return weekly.select(*SERIES, F.inline(F.array(change("opens", 1), change("closes", -1)))).where(F.col("at") <= last)
-
-
-def recent_events(source: DataFrame, periods: PeriodSet, specs: Sequence[DetectorSpec], visible_from: str | None = None) -> DataFrame:
-    """The moves of each source row through the buckets of the recent windows of ``specs``.
-
-    At ``at``, the row's clicks leave bucket ``slot + 1`` and enter ``slot``.  The buckets of
-    each window are numbered from the oldest, after a slot for what has left it.  With
-    ``visible_from``, a row takes no part in periods before that column's.
-    """
-    first, last = axis(periods)
-    moves, slot = [], 0
-    for spec in specs:
-        length = (spec.recent_first - spec.recent_last + 1) // spec.buckets
-        ordinal = F.col("date_ord" if spec.recent_unit == DAY else "week_ord")
-        starts = [F.lit(first)] + ([F.col(visible_from)] if visible_from else [])
-        for i in range(spec.buckets + 1):
-            at = F.greatest(ordinal + (spec.recent_first - i * length + 1), *starts)
-            # A row that has left the window of every period has no place on the axis.
-            moves.append(F.struct(F.when(ordinal + spec.recent_first >= first, at).alias("at"), F.lit(slot + i).alias("slot")))
-        slot += spec.buckets + 1
-    # Only the places are filtered, not the rows, so that all windows read one shuffle of them.
-    return source.select(*SERIES, "clicks", F.inline(F.array(*moves))).where(F.col("at") <= last)
-
-
-def standing(events: DataFrame, periods: PeriodSet, specs: Sequence[DetectorSpec], carried: Sequence[str] = ()) -> DataFrame:
+def _running(events: list[tuple[np.ndarray, np.ndarray]], points: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """The sum of the changes ``(place, change)`` from ``begins`` up to and including each of ``points``."""
+    place, change = (np.concatenate(part) for part in zip(*events))
+    order = np.argsort(place, kind="stable")
+    place, so_far = place[order], np.concatenate([np.zeros(1, change.dtype), np.cumsum(change[order])])
+    return so_far[np.searchsorted(place, points, "right")] - so_far[np.searchsorted(place, begins, "left")]
+
+
+def _versions(series: np.ndarray, week: np.ndarray, visible: np.ndarray, known: np.ndarray, clicks: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """What each row changes in the baseline moments when it joins the rows of its week that were visible before it."""
+    order = np.lexsort((visible, week, series))
+    first = np.ones(len(order), bool)
+    first[1:] = (np.diff(series[order]) != 0) | (np.diff(week[order]) != 0)
+    group = np.cumsum(first) - 1
+
+    def in_week(values: np.ndarray) -> np.ndarray:
+        total = np.cumsum(values)
+        return total - (total - values)[first][group]
+
+    n, total = in_week(known[order].astype(np.int64)), in_week(clicks[order])
+    before = total - clicks[order]
+    return order, {
+        "b_weeks": first.astype(np.int64),
+        "b_n": (n > 0).astype(np.int64) - (n > known[order]),
+        "b_total": clicks[order],
+        "b_squares": total * total - before * before,
+    }
+
+
+def _decimals(values: np.ndarray) -> pa.Array:
+    if values.dtype == object:
+        return pa.array([Decimal(v) for v in values], pa.decimal128(38, 0))
+    return pa.array(values).cast(pa.decimal128(38, 0))
+
+
+def _may_flag(sums: dict[str, np.ndarray], spec: DetectorSpec) -> np.ndarray:
+    """Whether the recent measure may lie outside the band; the margin covers all rounding."""
+    n, total, squares = (sums[c].astype(float) for c in ("b_n", "b_total", "b_squares"))
+    mean, sd = total / n, np.sqrt(np.maximum(n * squares - total * total, 0)) / n
+    recent = sums["r0_sum"].astype(float) / (sums["r0_filled"] if spec.buckets > 1 else 1)
+    margin = 0.001 * (1 + spec.sigmas) + 1e-6 * (np.sqrt(squares / n) * (1 + spec.sigmas) + np.abs(recent))
+    if spec.direction == "below":
+        return mean - recent > spec.sigmas * sd - margin
+    # Totals that don't fit in an int are kept, since they must fail the job.
+    return (recent - mean > spec.sigmas * sd - margin) | (np.abs(recent) >= 2**31 - 1)
+
+
+def standing(
+    rows: DataFrame, calendar: DataFrame, periods: PeriodSet, specs: Sequence[DetectorSpec], visible_from: str | None = None, flags_only: bool = False
+) -> DataFrame:
     """The sums of all windows from ``since`` to ``until``, where they hold, per series.
 
-    Columns are the baseline moments, and for the window of each of ``specs`` its measure:
+    ``rows`` are totals by day that ``by_series`` has dealt out; several may share a day.  With
+    ``visible_from``, a row takes no part in periods before that column's.  Columns are the
+    baseline moments of the first of ``specs``, and for the window of each its measure:
     ``r0_total``, or ``r0_mean`` and ``r0_drop``, then ``r1_...``; NULL if the window has no
-    clicks.  Columns named in ``carried`` keep their latest value.
+    clicks.  Only spans with clicks in the baseline and the first window are returned; with
+    ``flags_only``, those that can't be flagged may be missing as well.
     """
-    order = Window.partitionBy(*SERIES).orderBy("at")
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {name: F.coalesce(F.sum(c).over(so_far), F.lit(0)) for c, name in MOMENTS.items()}
-    sums |= {c: F.last(c, ignorenulls=True).over(so_far) for c in carried}
-    slots = [(r, i) for r, spec in enumerate(specs) for i in range(spec.buckets + 1)]
-    for slot, (r, i) in enumerate(slots):
-        if i:
-            moved = lambda c: F.sum(F.when(F.col("slot") == slot, c).when(F.col("slot") == slot - 1, -c)).over(so_far)
-            sums |= {f"sum{r}_{i}": moved(F.col("clicks")), f"filled{r}_{i}": moved(F.col("clicks").isNotNull().cast("int"))}
-    running = events.select(*SERIES, F.col("at").alias("since"), F.lead("at").over(order).alias("next"), *[c.alias(name) for name, c in sums.items()])
-    # Of the events at one period, the last has the sums of all.
-    spans = running.where("next is null or next > since")
-    measures = []
-    for r, spec in enumerate(specs):
-        buckets = [F.when(F.col(f"filled{r}_{i}") > 0, F.col(f"sum{r}_{i}")) for i in range(1, spec.buckets + 1)]
-        if spec.buckets == 1:
-            measures.append(buckets[0].alias(f"r{r}_total"))
-            continue
-        total = sum((F.coalesce(b.cast(WIDE), F.lit(0)) for b in buckets), F.lit(0).cast(WIDE))
-        filled = sum((b.isNotNull().cast("int") for b in buckets), F.lit(0))
-        measures += [rounded_ratio(total, filled).alias(f"r{r}_mean"), (F.coalesce(*buckets) - F.coalesce(*reversed(buckets))).alias(f"r{r}_drop")]
-    until = F.coalesce(F.col("next") - 1, F.lit(axis(periods)[1])).alias("until")
-    return spans.select(*SERIES, "since", until, *MOMENTS.values(), *carried, *measures)
+    spec, (first, last) = specs[0], axis(periods)
+    if periods.grain == DAY:
+        rows = rows.join(F.broadcast(baseline_spans(calendar, spec)), "week_ord")
+    else:
+        rows = rows.withColumns({"opens": F.col("week_ord") + spec.baseline_last, "closes": F.col("week_ord") + spec.baseline_first + 1})
+    ordinal = F.col("date_ord" if spec.recent_unit == DAY else "week_ord").alias("ordinal")
+    seen = F.col(visible_from) if visible_from else F.lit(-NEVER)
+    fields = [ordinal, F.col("week_ord").alias("week"), F.col("opens"), F.col("closes"), seen.alias("visible"), F.col("clicks")]
+    measures = [f"r{r}_{c}" for r, s in enumerate(specs) for c in (("sum", "filled", "drop") if s.buckets > 1 else ("sum", "filled"))]
+    columns = ["since", "until", *MOMENTS.values(), *measures]
+    types = {"b_squares": "decimal(38,0)"} | {c: "int" for c in columns if c in ("since", "until", "b_weeks", "b_n") or c.endswith("filled")}
+
+    @F.arrow_udf("array<struct<" + ",".join(f"{c}:{types.get(c, 'bigint')}" for c in columns) + ">>")
+    def spans(days: pa.Array) -> pa.Array:
+        series = np.repeat(np.arange(len(days)), days.value_lengths().to_numpy(zero_copy_only=False))
+        *places, clicks = days.flatten().flatten()
+        day, week, opens, closes, visible = (p.to_numpy(zero_copy_only=False).astype(np.int64) for p in places)
+        known, clicks = clicks.is_valid().to_numpy(zero_copy_only=False), clicks.fill_null(0).to_numpy(zero_copy_only=False)
+        if np.abs(clicks.astype(float)).sum() >= 2**31:
+            # Squares may not fit in 64 bits, so these are summed as Python integers.
+            clicks = clicks.astype(object)
+        width = last - first + 2
+        changes: dict[str, list] = {c: [] for c in MOMENTS.values()}
+
+        def add(name: str, of: np.ndarray, start: np.ndarray, end: np.ndarray, value: np.ndarray) -> None:
+            inside = (start < end) & (start <= last)
+            for at, signed in ((start, value), (np.minimum(end, last + 1), -value)):
+                changes.setdefault(name, []).append((of[inside] * width + at[inside] - first, signed[inside]))
+
+        order, moments = _versions(series, week, visible, known, clicks)
+        shown = np.maximum(visible, first)
+        for name, value in moments.items():
+            add(name, series[order], np.maximum(opens, shown)[order], closes[order], value)
+        for r, s in enumerate(specs):
+            length = (s.recent_first - s.recent_last + 1) // s.buckets
+            for i in range(s.buckets):
+                end = day + s.recent_first - i * length + 1
+                for name, value in ((f"sum{r}_{i}", clicks), (f"filled{r}_{i}", known.astype(np.int64))):
+                    add(name, series, np.maximum(end - length, shown), end, value)
+
+        points = np.unique(np.concatenate([place for events in changes.values() for place, _ in events]))
+        at, begins = points % width, points - points % width
+        sums = {name: _running(events, points, begins) for name, events in changes.items()}
+        for r, s in enumerate(specs):
+            buckets = [(sums.pop(f"sum{r}_{i}"), sums.pop(f"filled{r}_{i}") > 0) for i in range(s.buckets)]
+            sums[f"r{r}_sum"], sums[f"r{r}_filled"] = sum(b for b, _ in buckets), sum(filled.astype(np.int64) for _, filled in buckets)
+            oldest = newest = np.zeros(len(points), clicks.dtype)
+            for (old, has_old), (new, has_new) in zip(reversed(buckets), buckets):
+                oldest, newest = np.where(has_old, old, oldest), np.where(has_new, new, newest)
+            sums[f"r{r}_drop"] = oldest - newest
+        # A series ends with a point after the last period, so each span ends before the next point.
+        sums |= {"since": at + first, "until": np.append(at, 0)[1:] + first - 1}
+        kept = (at <= last - first) & (sums["b_n"] > 0) & (sums["r0_filled"] > 0)
+        sums = {name: values[kept] for name, values in sums.items()}
+        if flags_only:
+            near = _may_flag(sums, spec)
+            sums, kept[kept] = {name: values[near] for name, values in sums.items()}, near
+        ends = np.searchsorted(points[kept], np.arange(len(days) + 1) * width)
+        arrays = [_decimals(sums[c]) if c == "b_squares" else pa.array(sums[c], pa.int32() if types.get(c) else pa.int64()) for c in columns]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(arrays, columns))
+
+    gathered = rows.groupBy(*SERIES).agg(F.collect_list(F.struct(*fields)).alias("days"))
+    found = gathered.select(*SERIES, F.inline(spans("days")))
+    results = []
+    for r, s in enumerate(specs):
+        total, filled = F.col(f"r{r}_sum"), F.col(f"r{r}_filled")
+        if s.buckets == 1:
+            results.append(F.when(filled > 0, total).alias(f"r{r}_total"))
+        else:
+            results += [rounded_ratio(total, filled).alias(f"r{r}_mean"), F.when(filled > 0, F.col(f"r{r}_drop")).alias(f"r{r}_drop")]
+    return found.select(*SERIES, "since", "until", *[F.col(c).cast(WIDE).alias(c) if c == "b_total" else c for c in MOMENTS.values()], *results)
 
 
 def each_period(spans: DataFrame, labels: DataFrame, key: str) -> DataFrame:

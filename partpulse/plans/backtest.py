@@ -24,7 +24,7 @@ from partpulse.operators.detectors import (
     prepare_rollup,
 )
 from partpulse.operators.periods import DAY, PeriodSet, day_periods, resolve
-from partpulse.operators.spans import each_period, recent_events, standing, weekly_events
+from partpulse.operators.spans import each_period, standing
 from partpulse.plans.backfill import DAILY_RANGE
 from partpulse.sources.tables import Warehouse
 
@@ -36,9 +36,8 @@ NEXT_WEEKS = replace(UNDERPERFORMING_DAILY, name="next_weeks", recent_first=0, r
 def candidates(rollup: Rollup, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
     """(date_ord, series, b_mean, b_sd, b_confidence, recent, later, confidence_met) that ``spec`` can judge."""
     windows = [spec, NEXT_WEEKS]
-    events = recent_events(rollup.daily, periods, windows).unionByName(weekly_events(rollup.weekly, rollup.calendar, periods, spec), allowMissingColumns=True)
     recent = "r0_mean" if spec.direction == BELOW else "r0_total"
-    spans = baseline_statistics(standing(events, periods, windows).where((F.col("b_n") > 0) & F.col(recent).isNotNull()), spec.divisor)
+    spans = baseline_statistics(standing(rollup.daily, rollup.calendar, periods, windows), spec.divisor)
     spans = spans.select(
         *SERIES, "since", "until", "b_mean", "b_sd", "b_confidence", F.col(recent).alias("recent"), F.coalesce("r1_mean", F.lit(0)).alias("later"), (F.col("b_confidence") >= spec.threshold).alias("confidence_met")
     )

@@ -45,3 +45,22 @@ def test_flags_of_a_range_match_plain_python(spark):
         got = {(r["date_ord"], r["mfr_name"], r["part_number"]) for r in run_detector(fx.clicks(spark, ROWS), calendar, periods, spec).collect()}
         want = {(day, *series) for day in range(4880, 4931) for series in daily_flags(rows, day, name)}
         assert got == want and want
+
+
+def test_window_changes_are_never_sorted_as_rows(spark):
+    clicks, calendar = fx.clicks(spark, ROWS), fx.calendar(spark)
+    periods = resolve(day_periods(calendar, 4890, 4930), DAY)
+    for detect in (run_detector, detect_as_loaded):
+        plan = detect(clicks, calendar, periods, UNDERPERFORMING_DAILY)._jdf.queryExecution().optimizedPlan().toString()
+        assert "windowspecdefinition(mfr_name" not in plan
+
+
+def test_squares_beyond_64_bits_stay_exact(spark):
+    # Made up for the test: weekly clicks whose squares need more than 64 bits.
+    rows = fx.weeks("huge", "412..436=5000000001, 437..440=4999999990")
+    periods = resolve(day_periods(fx.calendar(spark), 4915, 4915), DAY)
+    found = run_detector(fx.clicks(spark, rows), fx.calendar(spark), periods, UNDERPERFORMING_DAILY).first()
+    values = [5000000001] * 22 + [4999999990] * 4
+    mean = sum(values) / 26
+    assert abs(float(found["historic_mean_clicks_per_week"]) - mean) < 0.001
+    assert abs(float(found["historic_stdev_per_week"]) - (sum((v - mean) ** 2 for v in values) / 26) ** 0.5) < 0.001
