@@ -33,14 +33,19 @@ SIGMAS = ("0.5", "1.0", "1.5", "2.0", "3.0")
 NEXT_WEEKS = replace(UNDERPERFORMING_DAILY, name="next_weeks", recent_first=0, recent_last=-27)
 
 
-def candidates(rollup: Rollup, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
-    """(date_ord, series, b_mean, b_sd, b_confidence, recent, later, confidence_met) that ``spec`` can judge."""
+def candidates(rollup: Rollup, periods: PeriodSet, spec: DetectorSpec, flags_only: bool = False) -> DataFrame:
+    """(date_ord, series, b_mean, b_sd, b_confidence, recent, later, confidence_met) that ``spec`` can judge.
+
+    With ``flags_only``, only those that it flags.
+    """
     windows = [spec, NEXT_WEEKS]
     recent = "r0_mean" if spec.direction == BELOW else "r0_total"
-    spans = baseline_statistics(standing(rollup.daily, rollup.calendar, periods, windows), spec.divisor)
+    spans = baseline_statistics(standing(rollup.daily, rollup.calendar, periods, windows, flags_only=flags_only), spec.divisor)
     spans = spans.select(
         *SERIES, "since", "until", "b_mean", "b_sd", "b_confidence", F.col(recent).alias("recent"), F.coalesce("r1_mean", F.lit(0)).alias("later"), (F.col("b_confidence") >= spec.threshold).alias("confidence_met")
     )
+    if flags_only:
+        spans = spans.where(beyond(spec, "recent", F.lit(spec.sigmas)))
     return each_period(spans, F.broadcast(periods.frame.select("date_ord")), "date_ord")
 
 

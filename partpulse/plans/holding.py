@@ -34,7 +34,7 @@ def judged_flags(rollup: Rollup, periods: PeriodSet, detector: str, spec: Detect
     edge = (F.col("b_mean") + F.col("b_sd") * (-1 if spec.direction == BELOW else 1)).cast("double")
     low, high = LIMIT_POWERS
     power = F.floor(F.log2(F.greatest(edge, F.lit(2.0**low)))).cast("int")
-    return candidates(rollup, periods, spec).where(beyond(spec, "recent", one)).select(
+    return candidates(rollup, periods, spec, flags_only=True).select(
         F.lit(detector).alias("detector"),
         "date_ord",
         *SERIES,
