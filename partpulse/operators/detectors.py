@@ -242,16 +242,6 @@ def prepare_rollup(clicks: DataFrame, calendar: DataFrame, plans: list[Plan]) ->
 # ---------------------------------------------------------------- windows
 
 
-def baseline_windows(weekly: DataFrame, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
-    """The weekly rows once for each as-of week (``week_ord``) whose baseline holds their ``base_week``.
-
-    For statistics that need the single values; sums come from ``baseline_moments``.
-    """
-    bridge = offsets_bridge(periods.frame, "week_ord", "base_week", spec.baseline_first, spec.baseline_last)
-    bound = periods.count * (spec.baseline_first - spec.baseline_last + 1)
-    return weekly.withColumnRenamed("week_ord", "base_week").join(bounded_broadcast(bridge, bound), "base_week")
-
-
 def baseline_moments(weekly: DataFrame, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
     """Baseline moments per (as-of week, series): weeks with a row, and exact sums.
 

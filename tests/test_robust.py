@@ -6,6 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import duckdb_frame
 from partpulse.plans import robust
@@ -83,3 +84,11 @@ def test_clipped_baseline_matches_brute_force(spark, request, which):
     want = _expected(weekly)
     assert got == want
     assert any(v[2] > 0 for v in want.values()) or which == "odd"
+
+
+def test_clipping_is_exact_in_every_batch(spark):
+    # Made up for the test: bursts among small and among very large counts, and lists without any.
+    lists = [[5] * 20 + [900], [4 * 10**9 + i % 2 for i in range(20)] + [9 * 10**9], [1, 2, 3], [], [7]]
+    frame = spark.createDataFrame([(i, xs) for i, xs in enumerate(lists)], "i int, xs array<bigint>").coalesce(1)
+    got = {r["i"]: (r["c"]["kept"], r["c"]["rounds"]) for r in frame.select("i", robust.clip(F.col("xs")).alias("c")).collect()}
+    assert got == {0: (lists[0][:-1], 1), 1: (lists[1][:-1], 1), 2: (lists[2], 0), 3: ([], 0), 4: ([7], 0)}
