@@ -14,17 +14,16 @@ together.  The work is proportional to the rolled-up rows, not to days x window
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partpulse.functions.predicates import SERIES, day_cutoff_micros, utc_date
 from partpulse.operators.detectors import DetectorSpec, flag_spans, needed_key_range
 from partpulse.operators.periods import DAY, PeriodSet
 from partpulse.operators.rollups import usable_rows
-from partpulse.operators.spans import NEVER, baseline_spans, by_series, standing
+from partpulse.operators.spans import NEVER, by_series, standing
 
 RUN_HOUR_UTC = 6
-WIDE = "decimal(38,0)"
 
 
 def with_visibility(clicks: DataFrame, calendar: DataFrame, hour: int = RUN_HOUR_UTC) -> DataFrame:
@@ -63,45 +62,6 @@ def visible_totals(usable: DataFrame) -> DataFrame:
     )
 
 
-def baseline_versions(daily_v: DataFrame, calendar: DataFrame, spec: DetectorSpec) -> DataFrame:
-    """Moment deltas of every visible version of every weekly sum.
-
-    ``visible_from`` is the first day that sees the version.  The week is in the baseline
-    of the days from ``opens`` to the one before ``closes``.
-    """
-    versions = daily_v.groupBy(*SERIES, "week_ord", "visible_from").agg(F.sum("clicks").alias("version_clicks"))
-    w = Window.partitionBy(*SERIES, "week_ord").orderBy("visible_from").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    order = Window.partitionBy(*SERIES, "week_ord").orderBy("visible_from")
-    cum = versions.select(
-        "*",
-        F.when(F.count("version_clicks").over(w) > 0, F.sum(F.col("version_clicks").cast(WIDE)).over(w)).alias("cum"),
-        F.row_number().over(order).alias("version"),
-    )
-    cum = cum.withColumn("prev", F.lag("cum").over(order))
-    zero = F.lit(0).cast(WIDE)
-    deltas = cum.select(
-        *SERIES,
-        "week_ord",
-        "visible_from",
-        F.when(F.col("version") == 1, 1).otherwise(0).alias("dw"),
-        (F.col("cum").isNotNull().cast("int") - F.col("prev").isNotNull().cast("int")).alias("dn"),
-        (F.coalesce("cum", zero) - F.coalesce("prev", zero)).alias("dt"),
-        (F.coalesce(F.col("cum") * F.col("cum"), zero) - F.coalesce(F.col("prev") * F.col("prev"), zero)).alias("dq"),
-    ).filter((F.col("dw") != 0) | (F.col("dn") != 0) | (F.col("dt") != 0) | (F.col("dq") != 0))
-    return deltas.join(F.broadcast(baseline_spans(calendar, spec)), "week_ord")
-
-
-def baseline_events(versions: DataFrame, last_day: int) -> DataFrame:
-    """+/- moment deltas along the day axis from ``baseline_versions``."""
-    spanned = versions.withColumn("start", F.greatest("visible_from", "opens")).filter((F.col("start") < F.col("closes")) & (F.col("start") <= last_day))
-    moments = ["dw", "dn", "dt", "dq"]
-    plus = spanned.select(*SERIES, F.col("start").alias("date_ord"), *moments)
-    minus = spanned.filter(F.col("closes") <= last_day).select(
-        *SERIES, F.col("closes").alias("date_ord"), *[(-F.col(m)).alias(m) for m in moments]
-    )
-    return plus.unionByName(minus)
-
-
 def detect_as_loaded(clicks: DataFrame, calendar: DataFrame, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
     """Daily detector results for every period, seeing only records loaded before each run."""
     return detect_visible(visible_rollup(clicks, calendar, periods, (spec,)), calendar, periods, spec)

@@ -12,7 +12,7 @@ own, so nothing but the rollup is shuffled or sorted.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from decimal import Decimal
 from typing import TYPE_CHECKING
 
@@ -29,6 +29,7 @@ if TYPE_CHECKING:
     from partpulse.operators.detectors import DetectorSpec
 
 NEVER = 2**31 - 1
+SLICE = 1000
 MOMENTS = {"dw": "b_weeks", "dn": "b_n", "dt": "b_total", "dq": "b_squares"}
 
 
@@ -52,12 +53,12 @@ def baseline_spans(calendar: DataFrame, spec: DetectorSpec) -> DataFrame:
     return weeks.select("week_ord", first_day_after(spec.baseline_last).alias("opens"), first_day_after(spec.baseline_first + 1).alias("closes"))
 
 
-def _running(events: list[tuple[np.ndarray, np.ndarray]], points: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """The sum of the changes ``(place, change)`` from ``begins`` up to and including each of ``points``."""
-    place, change = (np.concatenate(part) for part in zip(*events))
-    order = np.argsort(place, kind="stable")
-    place, so_far = place[order], np.concatenate([np.zeros(1, change.dtype), np.cumsum(change[order])])
-    return so_far[np.searchsorted(place, points, "right")] - so_far[np.searchsorted(place, begins, "left")]
+def _running(changes: tuple[np.ndarray, np.ndarray], points: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """The sums of the changes ``(place, values)`` from ``begins`` up to and including each of ``points``, one row per sum."""
+    place, values = changes
+    order = np.argsort(place)
+    place, so_far = place[order], np.concatenate([np.zeros((len(values), 1), values.dtype), np.cumsum(values[:, order], axis=1)], axis=1)
+    return so_far[:, np.searchsorted(place, points, "right")] - so_far[:, np.searchsorted(place, begins, "left")]
 
 
 def _versions(series: np.ndarray, week: np.ndarray, visible: np.ndarray, known: np.ndarray, clicks: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
@@ -99,19 +100,68 @@ def _may_flag(sums: dict[str, np.ndarray], spec: DetectorSpec) -> np.ndarray:
     return (recent - mean > spec.sigmas * sd - margin) | (np.abs(recent) >= 2**31 - 1)
 
 
-def standing(
-    rows: DataFrame, calendar: DataFrame, periods: PeriodSet, specs: Sequence[DetectorSpec], visible_from: str | None = None, flags_only: bool = False
+def _stays(days: pa.Array, specs: Sequence[DetectorSpec]) -> Iterator[tuple[tuple[str, ...], np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """What the rows add to which sums: (names, series, first as-of ordinal inside, first one after, visible from, values)."""
+    series = np.repeat(np.arange(len(days)), days.value_lengths().to_numpy(zero_copy_only=False))
+    *places, clicks = days.flatten().flatten()
+    day, week, opens, closes, visible = (p.to_numpy(zero_copy_only=False).astype(np.int64) for p in places)
+    known, clicks = clicks.is_valid().to_numpy(zero_copy_only=False), clicks.fill_null(0).to_numpy(zero_copy_only=False)
+    if np.abs(clicks.astype(float)).sum() >= 2**31:
+        # Squares may not fit in 64 bits, so these are summed as Python integers.
+        clicks = clicks.astype(object)
+    order, moments = _versions(series, week, visible, known, clicks)
+    yield tuple(moments), series[order], opens[order], closes[order], visible[order], np.stack(list(moments.values()))
+    values = np.stack([clicks, known.astype(np.int64)])
+    for r, s in enumerate(specs):
+        length = (s.recent_first - s.recent_last + 1) // s.buckets
+        for i in range(s.buckets):
+            end = day + s.recent_first - i * length + 1
+            yield (f"sum{r}_{i}", f"filled{r}_{i}"), series, end - length, end, visible, values
+
+
+def _on_time(stays: list, first: int, last: int) -> dict[tuple[str, ...], tuple[np.ndarray, np.ndarray]]:
+    """The changes of all sums along the as-of ordinals of each series, as ``_running`` takes them."""
+    width, changes = last - first + 2, {}
+    for names, of, opens, closes, visible, values in stays:
+        start = np.maximum(opens, np.maximum(visible, first))
+        inside = (start < closes) & (start <= last)
+        of, start, end, values = of[inside] * width - first, start[inside], np.minimum(closes[inside], last + 1), values[:, inside]
+        changes[names] = np.concatenate([of + start, of + end]), np.concatenate([values, -values], axis=1)
+    return changes
+
+
+def _measures(sums: dict[str, np.ndarray], specs: Sequence[DetectorSpec]) -> dict[str, np.ndarray]:
+    """``sums`` with the buckets of each window put together."""
+    for r, s in enumerate(specs):
+        buckets = [(sums.pop(f"sum{r}_{i}"), sums.pop(f"filled{r}_{i}") > 0) for i in range(s.buckets)]
+        sums[f"r{r}_sum"], sums[f"r{r}_filled"] = sum(b for b, _ in buckets), sum(filled.astype(np.int64) for _, filled in buckets)
+        oldest = newest = np.zeros_like(buckets[0][0])
+        for (old, has_old), (new, has_new) in zip(reversed(buckets), buckets):
+            oldest, newest = np.where(has_old, old, oldest), np.where(has_new, new, newest)
+        sums[f"r{r}_drop"] = oldest - newest
+    return sums
+
+
+def _named(changes: dict, points: np.ndarray, begins: np.ndarray) -> dict[str, np.ndarray]:
+    return {name: values for names, change in changes.items() for name, values in zip(names, _running(change, points, begins))}
+
+
+def _near(sums: dict[str, np.ndarray], spec: DetectorSpec) -> np.ndarray:
+    """Whether both windows have clicks and ``_may_flag`` holds."""
+    near = (sums["b_n"] > 0) & (sums["r0_filled"] > 0)
+    near[near] = _may_flag({name: values[near] for name, values in sums.items()}, spec)
+    return near
+
+
+def _by_series_sums(
+    rows: DataFrame, calendar: DataFrame, periods: PeriodSet, specs: Sequence[DetectorSpec], visible_from: str | None, keys: tuple[str, str], found: Callable
 ) -> DataFrame:
-    """The sums of all windows from ``since`` to ``until``, where they hold, per series.
+    """Gather the rows of each series and let ``found`` sum them; ``keys`` name where the sums that it returns hold.
 
-    ``rows`` are totals by day that ``by_series`` has dealt out; several may share a day.  With
-    ``visible_from``, a row takes no part in periods before that column's.  Columns are the
-    baseline moments of the first of ``specs``, and for the window of each its measure:
-    ``r0_total``, or ``r0_mean`` and ``r0_drop``, then ``r1_...``; NULL if the window has no
-    clicks.  Only spans with clicks in the baseline and the first window are returned; with
-    ``flags_only``, those that can't be flagged may be missing as well.
+    ``found`` takes the gathered rows of many series and returns the sums, and where those of
+    each series begin and end.
     """
-    spec, (first, last) = specs[0], axis(periods)
+    spec = specs[0]
     if periods.grain == DAY:
         rows = rows.join(F.broadcast(baseline_spans(calendar, spec)), "week_ord")
     else:
@@ -120,60 +170,17 @@ def standing(
     seen = F.col(visible_from) if visible_from else F.lit(-NEVER)
     fields = [ordinal, F.col("week_ord").alias("week"), F.col("opens"), F.col("closes"), seen.alias("visible"), F.col("clicks")]
     measures = [f"r{r}_{c}" for r, s in enumerate(specs) for c in (("sum", "filled", "drop") if s.buckets > 1 else ("sum", "filled"))]
-    columns = ["since", "until", *MOMENTS.values(), *measures]
-    types = {"b_squares": "decimal(38,0)"} | {c: "int" for c in columns if c in ("since", "until", "b_weeks", "b_n") or c.endswith("filled")}
+    columns = [*keys, *MOMENTS.values(), *measures]
+    types = {"b_squares": "decimal(38,0)"} | {c: "int" for c in columns if c in (*keys, "b_weeks", "b_n") or c.endswith("filled")}
 
     @F.arrow_udf("array<struct<" + ",".join(f"{c}:{types.get(c, 'bigint')}" for c in columns) + ">>")
-    def spans(days: pa.Array) -> pa.Array:
-        series = np.repeat(np.arange(len(days)), days.value_lengths().to_numpy(zero_copy_only=False))
-        *places, clicks = days.flatten().flatten()
-        day, week, opens, closes, visible = (p.to_numpy(zero_copy_only=False).astype(np.int64) for p in places)
-        known, clicks = clicks.is_valid().to_numpy(zero_copy_only=False), clicks.fill_null(0).to_numpy(zero_copy_only=False)
-        if np.abs(clicks.astype(float)).sum() >= 2**31:
-            # Squares may not fit in 64 bits, so these are summed as Python integers.
-            clicks = clicks.astype(object)
-        width = last - first + 2
-        changes: dict[str, list] = {c: [] for c in MOMENTS.values()}
-
-        def add(name: str, of: np.ndarray, start: np.ndarray, end: np.ndarray, value: np.ndarray) -> None:
-            inside = (start < end) & (start <= last)
-            for at, signed in ((start, value), (np.minimum(end, last + 1), -value)):
-                changes.setdefault(name, []).append((of[inside] * width + at[inside] - first, signed[inside]))
-
-        order, moments = _versions(series, week, visible, known, clicks)
-        shown = np.maximum(visible, first)
-        for name, value in moments.items():
-            add(name, series[order], np.maximum(opens, shown)[order], closes[order], value)
-        for r, s in enumerate(specs):
-            length = (s.recent_first - s.recent_last + 1) // s.buckets
-            for i in range(s.buckets):
-                end = day + s.recent_first - i * length + 1
-                for name, value in ((f"sum{r}_{i}", clicks), (f"filled{r}_{i}", known.astype(np.int64))):
-                    add(name, series, np.maximum(end - length, shown), end, value)
-
-        points = np.unique(np.concatenate([place for events in changes.values() for place, _ in events]))
-        at, begins = points % width, points - points % width
-        sums = {name: _running(events, points, begins) for name, events in changes.items()}
-        for r, s in enumerate(specs):
-            buckets = [(sums.pop(f"sum{r}_{i}"), sums.pop(f"filled{r}_{i}") > 0) for i in range(s.buckets)]
-            sums[f"r{r}_sum"], sums[f"r{r}_filled"] = sum(b for b, _ in buckets), sum(filled.astype(np.int64) for _, filled in buckets)
-            oldest = newest = np.zeros(len(points), clicks.dtype)
-            for (old, has_old), (new, has_new) in zip(reversed(buckets), buckets):
-                oldest, newest = np.where(has_old, old, oldest), np.where(has_new, new, newest)
-            sums[f"r{r}_drop"] = oldest - newest
-        # A series ends with a point after the last period, so each span ends before the next point.
-        sums |= {"since": at + first, "until": np.append(at, 0)[1:] + first - 1}
-        kept = (at <= last - first) & (sums["b_n"] > 0) & (sums["r0_filled"] > 0)
-        sums = {name: values[kept] for name, values in sums.items()}
-        if flags_only:
-            near = _may_flag(sums, spec)
-            sums, kept[kept] = {name: values[near] for name, values in sums.items()}, near
-        ends = np.searchsorted(points[kept], np.arange(len(days) + 1) * width)
+    def summed(days: pa.Array) -> pa.Array:
+        sums, ends = found(days)
         arrays = [_decimals(sums[c]) if c == "b_squares" else pa.array(sums[c], pa.int32() if types.get(c) else pa.int64()) for c in columns]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(arrays, columns))
 
     gathered = rows.groupBy(*SERIES).agg(F.collect_list(F.struct(*fields)).alias("days"))
-    found = gathered.select(*SERIES, F.inline(spans("days")))
+    inlined = gathered.select(*SERIES, F.inline(summed("days")))
     results = []
     for r, s in enumerate(specs):
         total, filled = F.col(f"r{r}_sum"), F.col(f"r{r}_filled")
@@ -181,7 +188,86 @@ def standing(
             results.append(F.when(filled > 0, total).alias(f"r{r}_total"))
         else:
             results += [rounded_ratio(total, filled).alias(f"r{r}_mean"), F.when(filled > 0, F.col(f"r{r}_drop")).alias(f"r{r}_drop")]
-    return found.select(*SERIES, "since", "until", *[F.col(c).cast(WIDE).alias(c) if c == "b_total" else c for c in MOMENTS.values()], *results)
+    return inlined.select(*SERIES, *keys, *[F.col(c).cast(WIDE).alias(c) if c == "b_total" else c for c in MOMENTS.values()], *results)
+
+
+def standing(
+    rows: DataFrame, calendar: DataFrame, periods: PeriodSet, specs: Sequence[DetectorSpec], visible_from: str | None = None, flags_only: bool = False
+) -> DataFrame:
+    """The sums of all windows from ``since`` to ``until``, where they hold, per series.
+
+    ``rows`` are totals by day that ``by_series`` has dealt out; several may share a day.  With
+    ``visible_from``, a row takes no part in periods before that column's.  Columns are the
+    baseline moments of the first of ``specs``, and for the window of each its measure:
+    ``r0_total``, or ``r0_mean`` and ``r0_drop``, then ``r1_...``; NULL if the window has no
+    clicks.  Only spans with clicks in the baseline and the first window are returned; with
+    ``flags_only``, those that can't be flagged may be missing as well.
+    """
+    first, last = axis(periods)
+    width = last - first + 2
+
+    def found(days: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        changes = _on_time(_stays(days, specs), first, last)
+        points = np.unique(np.concatenate([place for place, _ in changes.values()]))
+        at = points % width
+        sums = _measures(_named(changes, points, points - at), specs)
+        # A series ends with a point after the last period, so each span ends before the next point.
+        sums |= {"since": at + first, "until": np.append(at, 0)[1:] + first - 1}
+        kept = (at <= last - first) & (_near(sums, specs[0]) if flags_only else (sums["b_n"] > 0) & (sums["r0_filled"] > 0))
+        return {name: values[kept] for name, values in sums.items()}, np.searchsorted(points[kept], np.arange(len(days) + 1) * width)
+
+    return _by_series_sums(rows, calendar, periods, specs, visible_from, ("since", "until"), found)
+
+
+def _repeated(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers ``starts .. starts + counts - 1`` of all items, each with the place of its item."""
+    item = np.repeat(np.arange(len(counts)), counts)
+    return item, np.arange(len(item)) - (np.cumsum(counts) - counts)[item] + starts[item]
+
+
+def delayed(rows: DataFrame, calendar: DataFrame, periods: PeriodSet, spec: DetectorSpec, visible_from: str) -> DataFrame:
+    """The sums of the windows of each ``as_of`` day, on the rows visible ``delay`` days later.
+
+    They hold until the next delay of the day and series.  Columns are those of ``standing``.
+    Sums that can't be flagged are only returned where they follow some that may be.
+    """
+    first, last = axis(periods)
+    width = last - first + 2
+
+    def found(days: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        stays = list(_stays(days, [spec]))
+        changes = _on_time(stays, first, last)
+        points = np.unique(np.concatenate([place for place, _ in changes.values()]))
+        near = _near(_measures(_named(changes, points, points - points % width), [spec]), spec) & (points % width <= last - first)
+        on_time = _repeated(points[near], (np.append(points, 0)[1:] - points)[near])[1]
+
+        # A row that comes after the run of a day changes the sums of that day once more.
+        late = {}
+        for names, of, opens, closes, visible, values in stays:
+            start = np.maximum(opens, first)
+            row, day = _repeated(start, np.maximum(np.minimum(np.minimum(closes, visible), last + 1) - start, 0))
+            late[names] = of[row] * width + day - first, visible[row] - day, values[:, row]
+        depth = 1 + max(int(delay.max(initial=0)) for _, delay, _ in late.values())
+        late = {names: (place * depth + delay, values) for names, (place, delay, values) in late.items()}
+
+        points = np.unique(np.concatenate([on_time * depth, *[place for place, _ in late.values()]]))
+        place, delay = points // depth, points % depth
+        before, after = _named(changes, place, place - place % width), _named(late, points, points - delay)
+        sums = _measures({name: before[name] + after[name] for name in before}, [spec])
+        near = _near(sums, spec)
+        kept = near.copy()
+        kept[1:] |= near[:-1] & (place[1:] == place[:-1])
+        sums |= {"as_of": place % width + first, "delay": delay}
+        return {name: values[kept] for name, values in sums.items()}, np.searchsorted(place[kept], np.arange(len(days) + 1) * width)
+
+    def in_slices(days: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        # Late rows are repeated for each day that they change, so fewer series are summed together.
+        parts = [found(days[i : i + SLICE]) for i in range(0, max(len(days), 1), SLICE)]
+        before = np.cumsum([0, *[ends[-1] for _, ends in parts]])
+        ends = np.concatenate([[0], *[part[1:] + n for (_, part), n in zip(parts, before)]])
+        return {name: np.concatenate([sums[name] for sums, _ in parts]) for name in parts[0][0]}, ends
+
+    return _by_series_sums(rows, calendar, periods, [spec], visible_from, ("as_of", "delay"), in_slices)
 
 
 def each_period(spans: DataFrame, labels: DataFrame, key: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A run for day ``A`` that waits ``k`` days sees the records loaded before ``A`` 06:00 UTC
 plus ``k`` days.  A flag can only change at a delay at which a record of its windows
-arrives.  So one row is kept for each such delay of a day and series, and running sums
-over them give the flag at every delay; the detector doesn't run once for each.
+arrives.  Running sums per series (see ``spans``) give the windows at these delays; the
+detector doesn't run once for each.
 """
 
 from __future__ import annotations
@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from partpulse.functions.numeric import rounded_ratio
 from partpulse.functions.predicates import SERIES, day_cutoff_micros, unix_day, utc_date
-from partpulse.operators.as_loaded import RUN_HOUR_UTC, WIDE, baseline_events, baseline_versions, visible_totals
+from partpulse.operators.as_loaded import RUN_HOUR_UTC, visible_totals
 from partpulse.operators.detectors import (
     TRENDING_DAILY,
     UNDERPERFORMING_DAILY,
@@ -24,7 +23,7 @@ from partpulse.operators.detectors import (
 )
 from partpulse.operators.periods import DAY, PeriodSet, day_periods, resolve
 from partpulse.operators.rollups import usable_rows
-from partpulse.operators.spans import by_series
+from partpulse.operators.spans import by_series, delayed
 from partpulse.plans.backfill import DAILY_RANGE
 from partpulse.sources.tables import Warehouse
 
@@ -41,62 +40,14 @@ def arrived_totals(clicks: DataFrame, calendar: DataFrame, periods: PeriodSet) -
     return visible_totals(usable.withColumn("visible_from", unix_day("loaded_at") + late_in_day.cast("int") + F.lit(offset)))
 
 
-def _recent_changes(totals: DataFrame, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
-    """Per day, series and delay: what arrives for each bucket of the recent window."""
-    first = F.greatest(F.col("date_ord") + spec.recent_last, F.lit(periods.min_day))
-    last = F.least(F.col("date_ord") + spec.recent_first, F.lit(periods.max_day))
-    shown = totals.where(first <= last).withColumn("as_of", F.explode(F.sequence(first, last)))
-    length = spec.bucket_len if spec.buckets > 1 else spec.recent_first
-    bucket = F.floor((F.col("date_ord") - F.col("as_of") + spec.recent_first) / F.lit(length))
-    delay = F.greatest(F.col("visible_from") - F.col("as_of"), F.lit(0)).alias("delay")
-    sums = [
-        f(F.when(bucket == i, F.col("clicks"))).alias(f"{name}{i}")
-        for i in range(spec.buckets)
-        for name, f in (("sum", lambda c: F.sum(c).cast(WIDE)), ("filled", F.count))
-    ]
-    return shown.groupBy("as_of", *SERIES, delay).agg(*sums)
-
-
 def delayed_statistics(totals: DataFrame, calendar: DataFrame, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
-    """The detector's statistics per ``as_of`` day and series, for each ``delay`` at which they may change.
+    """The detector's statistics per ``as_of`` day and series, for each ``delay`` at which they may change a flag.
 
-    They hold until the next delay.  The columns are those that ``flag_rows`` takes.
+    They hold until the next delay; before the first one, there is no flag.  The columns are
+    those that ``flag_rows`` takes.
     """
-    versions = baseline_versions(totals, calendar, spec)
-    moments = ["dw", "dn", "dt", "dq"]
-
-    # The baseline as the punctual run sees it, read off where the series has recent rows.
-    recent = _recent_changes(totals, periods, spec)
-    events = baseline_events(versions, periods.max_day).select(*SERIES, F.col("date_ord").alias("as_of"), *moments, F.lit(0).alias("query"))
-    timeline = events.unionByName(recent.withColumn("query", F.lit(1)), allowMissingColumns=True)
-    so_far = Window.partitionBy(*SERIES).orderBy("as_of", "query").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    punctual = timeline.select(*recent.columns, "query", *[F.sum(m).over(so_far).alias(f"first_{m}") for m in moments]).where("query = 1").drop("query")
-
-    # Versions of weekly sums that come after the run of a day whose baseline holds the week.
-    first = F.greatest("opens", F.lit(periods.min_day))
-    last = F.least(F.col("visible_from") - 1, F.col("closes") - 1, F.lit(periods.max_day))
-    late = versions.where(first <= last).withColumn("as_of", F.explode(F.sequence(first, last)))
-    late = late.select("as_of", *SERIES, (F.col("visible_from") - F.col("as_of")).alias("delay"), *moments)
-
-    case = Window.partitionBy("as_of", *SERIES)
-    ordered = case.orderBy("delay")
-    upto = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    total = lambda c: F.coalesce(F.sum(c).over(upto), F.lit(0).cast(WIDE))
-    baseline = [(F.coalesce(F.max(f"first_{m}").over(case), F.lit(0)) + total(m)).alias(b) for m, b in zip(moments, ("b_weeks", "b_n", "b_total", "b_squares"))]
-    buckets = [total(f"{name}{i}").alias(f"{name}{i}") for i in range(spec.buckets) for name in ("sum", "filled")]
-    states = punctual.unionByName(late, allowMissingColumns=True).select(
-        "as_of", *SERIES, "delay", F.lead("delay").over(ordered).alias("next"), *baseline, *buckets
-    )
-    states = baseline_statistics(states.where("next is null or next > delay"), spec.divisor)
-    recent_total = sum((F.col(f"sum{i}") for i in range(spec.buckets)), F.lit(0).cast(WIDE))
-    filled = sum(((F.col(f"filled{i}") > 0).cast("int") for i in range(spec.buckets)), F.lit(0))
-    present = [F.when(F.col(f"filled{i}") > 0, F.col(f"sum{i}")) for i in range(spec.buckets)]
-    measures = {
-        "r_mean": rounded_ratio(recent_total, filled),
-        "r_total": F.when(filled > 0, recent_total).cast("long"),
-        "r_drop": (F.coalesce(*present) - F.coalesce(*reversed(present))).cast("long"),
-    }
-    return states.select("as_of", *SERIES, "delay", "b_mean", "b_sd", "b_confidence", *[c.alias(name) for name, c in measures.items()])
+    sums = delayed(totals, calendar, periods, spec, "visible_from")
+    return baseline_statistics(sums.withColumnsRenamed({c: c.replace("r0_", "r_") for c in sums.columns}), spec.divisor)
 
 
 def flag_history(totals: DataFrame, calendar: DataFrame, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:

@@ -55,6 +55,15 @@ def test_window_changes_are_never_sorted_as_rows(spark):
         assert "windowspecdefinition(mfr_name" not in plan
 
 
+def test_late_changes_are_never_rows_of_their_own(spark):
+    clicks, calendar = fx.clicks(spark, ROWS), fx.calendar(spark)
+    periods = resolve(day_periods(calendar, 4890, 4930), DAY)
+    totals = by_series(arrived_totals(clicks, calendar, periods))
+    for spec in (UNDERPERFORMING_DAILY, TRENDING_DAILY):
+        plan = delayed_statistics(totals, calendar, periods, spec)._jdf.queryExecution().optimizedPlan().toString()
+        assert "explode" not in plan and "windowspecdefinition(mfr_name" not in plan
+
+
 def test_squares_beyond_64_bits_stay_exact(spark):
     # Made up for the test: weekly clicks whose squares need more than 64 bits.
     rows = fx.weeks("huge", "412..436=5000000001, 437..440=4999999990")
