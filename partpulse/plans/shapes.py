@@ -1,10 +1,9 @@
 """The shape of each series' weekly clicks: level shifts and profile classes.
 
-Both jobs work on the weekly rollup filled with zeros between a series' first
-and last active week, so silence counts as zero clicks.  The filled grid is
-bounded by series x calendar weeks; everything after it is window functions
-partitioned by series (a series has at most one row per calendar week, so no
-partition can grow with the raw data) and per-series aggregates.
+Both jobs work on the weekly rollup and count each week without a row between a
+series' first and last active week as zero clicks.  Everything after the rollup is
+window functions partitioned by series (a series has at most one row per calendar
+week, so no partition can grow with the raw data) and per-series aggregates.
 
 * ``series_change_points`` compares the mean of the ``h`` weeks before each
   week with the mean of the ``h`` weeks from it on (a two-sample t score
@@ -43,19 +42,23 @@ STEADY_CV = 0.5
 
 
 def filled_weekly(weekly: DataFrame) -> DataFrame:
-    """Series x week clicks from each series' first to last active week, zero where absent or NULL."""
-    spans = weekly.groupBy(*SERIES).agg(F.min("week_ord").alias("first_week"), F.max("week_ord").alias("last_week"))
-    grid = spans.select(*SERIES, "first_week", "last_week", F.explode(F.sequence("first_week", "last_week")).alias("week_ord"))
-    values = weekly.select(*[F.col(c).alias(f"v_{c}") for c in SERIES], F.col("week_ord").alias("v_week"), F.col("clicks").alias("v"))
-    same = [F.col(c).eqNullSafe(F.col(f"v_{c}")) for c in SERIES] + [F.col("week_ord") == F.col("v_week")]
-    joined = grid.join(values, same, "left")
-    return joined.select(
+    """Series x week clicks from each series' first to last active week, zero where absent or NULL.
+
+    Each row also makes the empty weeks up to the next one, so the series stay in their partitions.
+    """
+    series = Window.partitionBy(*SERIES)
+    following = F.lead("week_ord").over(series.orderBy("week_ord"))
+    gaps = weekly.select(
         *SERIES,
-        "week_ord",
-        "first_week",
-        "last_week",
-        F.coalesce(F.col("v"), F.lit(0)).cast("double").alias("clicks"),
+        F.col("week_ord").alias("active_week"),
+        "clicks",
+        F.min("week_ord").over(series).alias("first_week"),
+        F.max("week_ord").over(series).alias("last_week"),
+        F.coalesce(following - 1, F.col("week_ord")).alias("until"),
     )
+    grid = gaps.withColumn("week_ord", F.explode(F.sequence("active_week", "until")))
+    clicks = F.when(F.col("week_ord") == F.col("active_week"), F.col("clicks"))
+    return grid.select(*SERIES, "week_ord", "first_week", "last_week", F.coalesce(clicks, F.lit(0)).cast("double").alias("clicks"))
 
 
 def change_points(filled: DataFrame, h: int = CHANGE_HALF_WINDOW, threshold: float = CHANGE_THRESHOLD) -> DataFrame:
@@ -121,34 +124,46 @@ def series_change_points(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def profile_features(filled: DataFrame) -> DataFrame:
-    """Shape features of each series' filled weekly profile."""
-    lagged = filled.select(
-        *[F.col(c).alias(f"lag_{c}") for c in SERIES],
-        (F.col("week_ord") + 52).alias("lag_week"),
-        F.col("clicks").alias("year_ago"),
+def profile_features(weekly: DataFrame) -> DataFrame:
+    """Shape features of each series' weekly profile from its first to its last active week.
+
+    Weeks without a row count as zero clicks.  They add nothing to the sums of clicks, and the
+    sums over week numbers follow from the length of the profile, so no row is made for them.
+    """
+    series = Window.partitionBy(*SERIES)
+    year_before = series.orderBy("week_ord").rangeBetween(-52, -52)
+    rows = weekly.select(*SERIES, "week_ord", F.coalesce("clicks", F.lit(0)).cast("double").alias("clicks"))
+    rows = rows.select(
+        "*",
+        F.min("week_ord").over(series).alias("first_week"),
+        F.max("week_ord").over(series).alias("last_week"),
+        F.sum("clicks").over(year_before).alias("year_ago"),
     )
-    same = [F.col(c).eqNullSafe(F.col(f"lag_{c}")) for c in SERIES] + [F.col("week_ord") == F.col("lag_week")]
-    pairs = filled.join(lagged, same, "left").select(*SERIES, "week_ord", "first_week", "clicks", "year_ago")
-    x, t, y = F.col("clicks"), (F.col("week_ord") - F.col("first_week")).cast("double"), F.col("year_ago")
-    paired = F.col("year_ago").isNotNull()
-    px = F.when(paired, x)
-    feats = pairs.groupBy(*SERIES).agg(
-        F.count(F.lit(1)).alias("n"),
+    x, t = F.col("clicks"), (F.col("week_ord") - F.col("first_week")).cast("double")
+    # The weeks that have one a year before them, and those that have one a year after.
+    px, y = F.when(F.col("week_ord") - 52 >= F.col("first_week"), x), F.when(F.col("week_ord") + 52 <= F.col("last_week"), x)
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0.0))
+    feats = rows.groupBy(*SERIES).agg(
+        (F.max("last_week") - F.min("first_week") + 1).cast("long").alias("n"),
+        F.count(F.lit(1)).alias("filled"),
         F.count(F.when(x != 0, 1)).alias("active_weeks"),
         F.sum(x).alias("sx"),
         F.sum(x * x).alias("sxx"),
-        F.max(x).alias("peak"),
-        F.sum(t).alias("st"),
-        F.sum(t * t).alias("stt"),
+        F.max(x).alias("highest"),
         F.sum(t * x).alias("stx"),
-        F.count(y).alias("m"),
-        F.sum(px).alias("mx"),
-        F.sum(px * px).alias("mxx"),
-        F.sum(y).alias("my"),
-        F.sum(y * y).alias("myy"),
-        F.sum(px * y).alias("mxy"),
+        total(px).alias("mx"),
+        total(px * px).alias("mxx"),
+        total(y).alias("my"),
+        total(y * y).alias("myy"),
+        total(x * F.col("year_ago")).alias("mxy"),
     )
+    n = F.col("n").cast("double")
+    feats = feats.withColumns({
+        "peak": F.when(F.col("filled") < F.col("n"), F.greatest("highest", F.lit(0.0))).otherwise(F.col("highest")),
+        "st": n * (n - 1) / 2,
+        "stt": n * (n - 1) * (2 * n - 1) / 6,
+        "m": F.greatest(F.col("n") - 52, F.lit(0)),
+    })
     c = F.col
     # Moments give every statistic; zero spreads yield NULL instead of a division error.
     var_x = c("n") * c("sxx") - c("sx") * c("sx")
@@ -188,4 +203,4 @@ def classify(features: DataFrame) -> DataFrame:
 def series_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every series with its shape features and profile class, over the whole fact."""
     w = Warehouse(spark, folder)
-    return classify(profile_features(filled_weekly(rollup_weekly_clicks(w.clicks(), w.calendar()))))
+    return classify(profile_features(rollup_weekly_clicks(w.clicks(), w.calendar())))

@@ -95,3 +95,14 @@ def test_profile_classes_of_built_series(spark):
     }
     got = {r["part_number"]: r["profile"] for r in shapes.classify(shapes.profile_features(shapes.filled_weekly(_weekly_frame(spark, series)))).collect()}
     assert got == {k: k for k in series}
+
+
+def test_series_are_shuffled_once(spark):
+    # Made-up weekly clicks with gaps, one of them a year long.
+    weekly = _weekly_frame(spark, {"gaps": {100: 5, 103: None, 160: 7}, "single": {120: -2}})
+    filled = shapes.filled_weekly(weekly)
+    assert shapes.profile_features(weekly).exceptAll(shapes.profile_features(filled)).isEmpty()
+    assert filled.count() == 62 and filled.agg({"clicks": "sum"}).first()[0] == 10
+    for df in (shapes.change_points(filled), shapes.profile_features(weekly)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
