@@ -15,25 +15,31 @@ from partpulse.plans.backfill import DAILY_RANGE, daily_flags, daily_results
 from partpulse.plans.quality import folded
 from partpulse.sources.tables import Warehouse
 
+# Spark moves filters on deterministic results before the DISTINCT, where each record would be folded.
+folded_once = F.pandas_udf(folded.func, folded.returnType).asNondeterministic()
 
-def with_folded_names(rows: DataFrame) -> DataFrame:
-    """``rows`` with manufacturer and part in folded form; each series is folded once."""
-    series = rows.select(*SERIES).distinct()
-    names = series.select(F.struct(*SERIES).alias("_raw"), *[folded(c).alias(f"_{c}") for c in SERIES])
+
+def with_folded_names(rows: DataFrame, clicks: DataFrame) -> DataFrame:
+    """``rows``, of series in ``clicks``, with manufacturer and part in folded form; each series is folded once.
+
+    The series are read from the fact, so that ``rows`` aren't computed twice.
+    """
+    series = clicks.select(*SERIES).distinct()
+    names = series.select(F.struct(*SERIES).alias("_raw"), *[folded_once(c).alias(f"_{c}") for c in SERIES])
     same = [F.col(c).eqNullSafe(F.col(f"_raw.{c}")) for c in SERIES]
     return rows.join(names, same).select(*[F.col(f"_{c}").alias(c) if c in SERIES else c for c in rows.columns])
 
 
 def cleaned_clicks(clicks: DataFrame) -> DataFrame:
     """The fact with folded names; of rows that then agree in every column, one stays."""
-    return with_folded_names(clicks).dropDuplicates()
+    return with_folded_names(clicks, clicks).dropDuplicates()
 
 
 def cleaned_series_detection(spark: SparkSession, folder: str, first_ord: int = DAILY_RANGE[0], last_ord: int = DAILY_RANGE[1]) -> DataFrame:
     """Series flagged on the cleaned fact, on the fact as it is, or on both."""
     warehouse = Warehouse(spark, folder)
     key = ["detector", "date_ord", *SERIES]
-    raw = with_folded_names(daily_flags(daily_results(warehouse, first_ord, last_ord))).groupBy(key).agg(F.count(F.lit(1)).alias("raw_series"))
+    raw = with_folded_names(daily_flags(daily_results(warehouse, first_ord, last_ord)), warehouse.clicks()).groupBy(key).agg(F.count(F.lit(1)).alias("raw_series"))
     results = daily_results(warehouse, first_ord, last_ord, clicks=cleaned_clicks(warehouse.clicks()))
 
     def flagged(detector: str, rows: DataFrame, mean: str, sd: str) -> DataFrame:

@@ -11,6 +11,7 @@ from helpers import assert_same, duck_records, duck_rows, spark_rows
 from partpulse.plans import backtest, cleaned, robust
 from partpulse.plans.quality import fold_name
 from partpulse.reference_sql import reference_sql
+from partpulse.sources.tables import Warehouse
 
 FIRST, LAST = 4905, 4912
 DAYS = f"date_ord BETWEEN {FIRST} AND {LAST}"
@@ -78,3 +79,14 @@ def test_cleaned_detection(spark, request, which, tmp_path):
 def test_names_fold_by_batch(spark):
     names = spark.createDataFrame([(" Ab  C ",), (None,), ("ab c",), ("",)], "name string").coalesce(1)
     assert [r[0] for r in names.select(cleaned.folded("name")).collect()] == ["ab c", None, "ab c", ""]
+
+
+def test_cleaned_detection_computes_flags_and_names_once(spark, sf001):
+    plan_of = lambda df: df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    plan = plan_of(cleaned.cleaned_series_detection(spark, sf001, FIRST, LAST))
+    # Two detectors, each on the fact as it is and on the cleaned one.
+    assert sum("ArrowEvalPython [summed(" in line for line in plan) == 4
+    clicks = Warehouse(spark, sf001).clicks()
+    plan = plan_of(cleaned.with_folded_names(clicks, clicks).where("part_number != ''"))
+    distinct = next(i for i, line in enumerate(plan) if "Aggregate [" in line)
+    assert not any("folded(" in line for line in plan[distinct:])
