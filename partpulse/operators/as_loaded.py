@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partpulse.functions.predicates import SERIES, day_cutoff_micros, utc_date
-from partpulse.operators.detectors import DetectorSpec, flag_spans, needed_key_range
+from partpulse.operators.detectors import DetectorSpec, flag_rows, flagged_spans, needed_key_range
 from partpulse.operators.periods import DAY, PeriodSet
 from partpulse.operators.rollups import usable_rows
 from partpulse.operators.spans import NEVER, by_series, standing
@@ -72,4 +72,4 @@ def detect_visible(daily_v: DataFrame, calendar: DataFrame, periods: PeriodSet,
     if periods.grain != DAY or spec.grain != DAY:
         raise ValueError("as-loaded results are defined for daily detectors")
     spans = standing(by_series(daily_v), calendar, periods, [spec], "visible_from", flags_only=True)
-    return flag_spans(spans, periods, spec)
+    return flag_rows(flagged_spans(spans, spec), periods, spec)

@@ -340,28 +340,54 @@ def detect(rollup: Rollup, periods: PeriodSet, spec: DetectorSpec, narrow: bool
     count and drop are ``int`` and a value beyond int fails the job; without
     it they stay ``bigint`` so an overflow check can report them instead.
     """
+    return flag_rows(detect_spans(rollup, periods, spec), periods, spec, narrow)
+
+
+def detect_spans(rollup: Rollup, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
+    """``flagged_spans`` of every series."""
     if periods.grain != spec.grain:
         raise ValueError(f"{spec.name} runs on {spec.grain} periods, got {periods.grain}")
     daily = rollup.daily
     if spec.name_pattern and rollup.name_pattern != spec.name_pattern:
         daily = daily.filter(clean_manufacturer(pattern=spec.name_pattern))
-    return flag_spans(standing(daily, rollup.calendar, periods, [spec], flags_only=True), periods, spec, narrow)
+    return flagged_spans(standing(daily, rollup.calendar, periods, [spec], flags_only=True), spec)
 
 
-def flag_spans(spans: DataFrame, periods: PeriodSet, spec: DetectorSpec, narrow: bool = True) -> DataFrame:
-    """The flags of ``spec`` in each of ``periods``, from the ``standing`` sums of its windows.
+def flagged_spans(spans: DataFrame, spec: DetectorSpec) -> DataFrame:
+    """Those ``standing`` statistics that ``spec`` flags, from ``since`` to ``until``.
 
-    The band is tested once for each span; only flagged ones are expanded to their periods.
+    The band is tested once for each span, not for each of its periods.  Trending totals
+    that don't fit in an int are kept, since ``flags_that_fit`` must fail on them.
     """
-    measures = {c: c.replace("r0_", "r_") for c in spans.columns if c.startswith("r0_")}
-    spans = spans.withColumnsRenamed(measures)
-    judged = baseline_statistics(spans, spec.divisor)
+    spans = spans.withColumnsRenamed({c: c.replace("r0_", "r_") for c in spans.columns})
     kept = outside_band(spec)
     if spec.direction == ABOVE:
-        # These fail the job where the result must be narrow.
+        spans = spans.withColumn("delta", (F.col("r_total") - (F.col("b_mean") + F.col("b_sd") * spec.sigmas)).cast(STAT))
         kept = kept | ~F.col("r_total").between(INT_MIN, INT_MAX)
+    elif spec.declining_only:
+        kept = kept & (F.col("r_drop") > 0)
+    return spans.where(kept).withColumn("confidence_met", F.col("b_confidence") >= spec.threshold)
+
+
+def flags_that_fit(flagged: DataFrame, spec: DetectorSpec, narrow: bool = True) -> DataFrame:
+    """The flags among ``flagged_spans``; with ``narrow``, a trending total beyond int fails the job."""
+    if spec.direction == BELOW:
+        return flagged
+    fits = checked_int("r_total", "clicks_this_week").isNotNull() if narrow else F.lit(True)
+    return flagged.where(fits & (F.col("delta") > 0))
+
+
+def flag_rows(flagged: DataFrame, periods: PeriodSet, spec: DetectorSpec, narrow: bool = True) -> DataFrame:
+    """The result rows of ``flagged_spans``: one for each of ``periods``."""
     labels = bounded_broadcast(_labels(periods, spec), periods.count)
-    return flag_rows(each_period(judged.where(kept), labels, periods.key), spec, narrow)
+    rows = flags_that_fit(each_period(flagged, labels, periods.key), spec, narrow)
+    as_int = checked_int if narrow else (lambda c, what: F.col(c))
+    if spec.direction == BELOW:
+        recent = [F.col("r_mean"), as_int("r_drop", "recent_drop_in_clicks")]
+    else:
+        recent = [as_int("r_total", "clicks_this_week"), F.col("delta")]
+    values = [*map(F.col, (*SERIES, "b_mean", "b_sd", "b_confidence")), *recent, F.col("confidence_met")]
+    return rows.select(*spec.prefix, *[v.alias(name) for v, name in zip(values, spec.body)])
 
 
 def outside_band(spec: DetectorSpec) -> Column:
@@ -372,44 +398,6 @@ def outside_band(spec: DetectorSpec) -> Column:
     return F.col("r_total") > F.col("b_mean") + width
 
 
-def flag_rows(joined: DataFrame, spec: DetectorSpec, narrow: bool = True) -> DataFrame:
-    """Apply the band test to joined baseline and recent columns and project the result body.
-
-    ``joined`` holds the period labels, the series, ``b_mean``, ``b_sd``,
-    ``b_confidence`` and the recent columns of ``spec``'s measure.
-    """
-    as_int = checked_int if narrow else (lambda c, what: F.col(c))
-    conf_met = (F.col("b_confidence") >= spec.threshold).alias("confidence_met")
-    mean, sd = F.col("b_mean"), F.col("b_sd")
-    if spec.direction == BELOW:
-        flagged = joined.filter(outside_band(spec))
-        if spec.declining_only:
-            flagged = flagged.filter(F.col("r_drop") > 0)
-        body = [
-            *SERIES,
-            mean.alias("historic_mean_clicks_per_week"),
-            sd.alias("historic_stdev_per_week"),
-            F.col("b_confidence").alias("confidence"),
-            F.col("r_mean").alias("recent_mean_clicks_per_week"),
-            as_int("r_drop", "recent_drop_in_clicks").alias("recent_drop_in_clicks"),
-            conf_met,
-        ]
-    else:
-        recent_int = as_int("r_total", "clicks_this_week")
-        delta = (recent_int - (mean + sd * spec.sigmas)).cast(STAT)
-        flagged = joined.withColumn("delta", delta).filter(F.col("delta") > 0)
-        body = [
-            *SERIES,
-            mean.alias("historic_mean_clicks"),
-            sd.alias("historic_std_dev"),
-            F.col("b_confidence").alias("confidence"),
-            as_int("r_total", "clicks_this_week").alias("clicks_this_week"),
-            F.col("delta").alias("delta_more_than_one_stddev"),
-            conf_met,
-        ]
-    return flagged.select(*spec.prefix, *body)
-
-
 def run_detector(clicks: DataFrame, calendar: DataFrame, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:
     """Scan, roll up and detect for one spec."""
     return detect(prepare_rollup(clicks, calendar, [(periods, spec)]), periods, spec)
@@ -419,3 +407,9 @@ def run_detectors(clicks: DataFrame, calendar: DataFrame, plans: list[Plan], nar
     """Several detectors over one shared fact scan and rollup, one result per plan."""
     rollup = prepare_rollup(clicks, calendar, plans)
     return [detect(rollup, periods, spec, narrow) for periods, spec in plans]
+
+
+def run_spans(clicks: DataFrame, calendar: DataFrame, plans: list[Plan]) -> list[DataFrame]:
+    """Like ``run_detectors``, but the flags as spans of periods (see ``flags_that_fit``)."""
+    rollup = prepare_rollup(clicks, calendar, plans)
+    return [flags_that_fit(detect_spans(rollup, periods, spec), spec) for periods, spec in plans]

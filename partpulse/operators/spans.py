@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from partpulse.functions.numeric import WIDE, rounded_ratio
+from partpulse.functions.numeric import STAT
 from partpulse.functions.predicates import SERIES
 from partpulse.operators.periods import DAY, PeriodSet
 
@@ -30,7 +30,6 @@ if TYPE_CHECKING:
 
 NEVER = 2**31 - 1
 SLICE = 1000
-MOMENTS = {"dw": "b_weeks", "dn": "b_n", "dt": "b_total", "dq": "b_squares"}
 
 
 def by_series(rows: DataFrame) -> DataFrame:
@@ -82,10 +81,40 @@ def _versions(series: np.ndarray, week: np.ndarray, visible: np.ndarray, known:
     }
 
 
-def _decimals(values: np.ndarray) -> pa.Array:
-    if values.dtype == object:
-        return pa.array([Decimal(v) for v in values], pa.decimal128(38, 0))
-    return pa.array(values).cast(pa.decimal128(38, 0))
+def _mean(total: np.ndarray, n: np.ndarray) -> pa.Array:
+    """``total / n`` rounded half away from zero to four places, exactly; NULL where ``n`` is 0."""
+    some = np.maximum(n, 1)
+    units = (np.abs(total) * 20_000 + some) // (2 * some)
+    units = np.where(total < 0, -units, units)
+    if units.dtype == object:
+        return pa.array([Decimal(u).scaleb(-4) if k else None for u, k in zip(units, n > 0)], pa.decimal128(18, 4))
+    # A decimal takes two words; the upper one repeats the sign.
+    words = np.stack([units, units >> 63], axis=1)
+    return pa.Array.from_buffers(pa.decimal128(18, 4), len(units), [pa.array(n > 0).buffers()[1], pa.py_buffer(words)])
+
+
+def _deviation(n: np.ndarray, total: np.ndarray, squares: np.ndarray) -> pa.Array:
+    """The population standard deviation; only its root is taken in double precision."""
+    if squares.dtype != object and squares.max(initial=0) >= 2**57:
+        squares = squares.astype(object)
+    spread = n * squares - total * total
+    return pa.array(np.sqrt(spread.astype(float)) / np.maximum(n, 1).astype(float), mask=n == 0)
+
+
+def _statistics(sums: dict[str, np.ndarray], specs: Sequence[DetectorSpec]) -> dict[str, pa.Array]:
+    """The statistics of the baseline and of each recent window."""
+    n, total = sums["b_n"], sums["b_total"]
+    found = {
+        "b_n": pa.array(n, pa.int32()),
+        "b_confidence": pa.array((sums["b_weeks"].astype(np.int64) * 100 / specs[0].divisor).astype(np.int32)),
+        "b_mean": _mean(total, n),
+        "b_root": _deviation(n, total, sums["b_squares"]),
+    }
+    for r, s in enumerate(specs):
+        filled = sums[f"r{r}_filled"]
+        whole = lambda c: pa.array(sums[f"r{r}_{c}"], pa.int64(), mask=filled == 0)
+        found |= {f"r{r}_total": whole("sum")} if s.buckets == 1 else {f"r{r}_mean": _mean(sums[f"r{r}_sum"], filled), f"r{r}_drop": whole("drop")}
+    return found
 
 
 def _may_flag(sums: dict[str, np.ndarray], spec: DetectorSpec) -> np.ndarray:
@@ -169,38 +198,30 @@ def _by_series_sums(
     ordinal = F.col("date_ord" if spec.recent_unit == DAY else "week_ord").alias("ordinal")
     seen = F.col(visible_from) if visible_from else F.lit(-NEVER)
     fields = [ordinal, F.col("week_ord").alias("week"), F.col("opens"), F.col("closes"), seen.alias("visible"), F.col("clicks")]
-    measures = [f"r{r}_{c}" for r, s in enumerate(specs) for c in (("sum", "filled", "drop") if s.buckets > 1 else ("sum", "filled"))]
-    columns = [*keys, *MOMENTS.values(), *measures]
-    types = {"b_squares": "decimal(38,0)"} | {c: "int" for c in columns if c in (*keys, "b_weeks", "b_n") or c.endswith("filled")}
+    measures = [c for r, s in enumerate(specs) for c in ([f"r{r}_total bigint"] if s.buckets == 1 else [f"r{r}_mean decimal(18,4)", f"r{r}_drop bigint"])]
+    columns = [*[f"{key} int" for key in keys], "b_n int", "b_confidence int", "b_mean decimal(18,4)", "b_root double", *measures]
 
-    @F.arrow_udf("array<struct<" + ",".join(f"{c}:{types.get(c, 'bigint')}" for c in columns) + ">>")
+    @F.arrow_udf("array<struct<" + ",".join(c.replace(" ", ":") for c in columns) + ">>")
     def summed(days: pa.Array) -> pa.Array:
         sums, ends = found(days)
-        arrays = [_decimals(sums[c]) if c == "b_squares" else pa.array(sums[c], pa.int32() if types.get(c) else pa.int64()) for c in columns]
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(arrays, columns))
+        arrays = {key: pa.array(sums[key], pa.int32()) for key in keys} | _statistics(sums, specs)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(list(arrays.values()), list(arrays)))
 
     gathered = rows.groupBy(*SERIES).agg(F.collect_list(F.struct(*fields)).alias("days"))
     inlined = gathered.select(*SERIES, F.inline(summed("days")))
-    results = []
-    for r, s in enumerate(specs):
-        total, filled = F.col(f"r{r}_sum"), F.col(f"r{r}_filled")
-        if s.buckets == 1:
-            results.append(F.when(filled > 0, total).alias(f"r{r}_total"))
-        else:
-            results += [rounded_ratio(total, filled).alias(f"r{r}_mean"), F.when(filled > 0, F.col(f"r{r}_drop")).alias(f"r{r}_drop")]
-    return inlined.select(*SERIES, *keys, *[F.col(c).cast(WIDE).alias(c) if c == "b_total" else c for c in MOMENTS.values()], *results)
+    return inlined.withColumn("b_root", F.round("b_root", 4).cast(STAT)).withColumnRenamed("b_root", "b_sd")
 
 
 def standing(
     rows: DataFrame, calendar: DataFrame, periods: PeriodSet, specs: Sequence[DetectorSpec], visible_from: str | None = None, flags_only: bool = False
 ) -> DataFrame:
-    """The sums of all windows from ``since`` to ``until``, where they hold, per series.
+    """The statistics of all windows from ``since`` to ``until``, where they hold, per series.
 
     ``rows`` are totals by day that ``by_series`` has dealt out; several may share a day.  With
     ``visible_from``, a row takes no part in periods before that column's.  Columns are the
-    baseline moments of the first of ``specs``, and for the window of each its measure:
-    ``r0_total``, or ``r0_mean`` and ``r0_drop``, then ``r1_...``; NULL if the window has no
-    clicks.  Only spans with clicks in the baseline and the first window are returned; with
+    baseline's number of weeks with clicks ``b_n``, ``b_mean``, ``b_sd`` and ``b_confidence`` by
+    the first of ``specs``, and for the window of each its measure: ``r0_total``, or ``r0_mean``
+    and ``r0_drop``, then ``r1_...``; NULL if the window has no clicks.  Only spans with clicks in the baseline and the first window are returned; with
     ``flags_only``, those that can't be flagged may be missing as well.
     """
     first, last = axis(periods)

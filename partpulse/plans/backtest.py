@@ -20,7 +20,6 @@ from partpulse.operators.detectors import (
     UNDERPERFORMING_DAILY,
     DetectorSpec,
     Rollup,
-    baseline_statistics,
     prepare_rollup,
 )
 from partpulse.operators.periods import DAY, PeriodSet, day_periods, resolve
@@ -40,7 +39,7 @@ def candidates(rollup: Rollup, periods: PeriodSet, spec: DetectorSpec, flags_onl
     """
     windows = [spec, NEXT_WEEKS]
     recent = "r0_mean" if spec.direction == BELOW else "r0_total"
-    spans = baseline_statistics(standing(rollup.daily, rollup.calendar, periods, windows, flags_only=flags_only), spec.divisor)
+    spans = standing(rollup.daily, rollup.calendar, periods, windows, flags_only=flags_only)
     spans = spans.select(
         *SERIES, "since", "until", "b_mean", "b_sd", "b_confidence", F.col(recent).alias("recent"), F.coalesce("r1_mean", F.lit(0)).alias("later"), (F.col("b_confidence") >= spec.threshold).alias("confidence_met")
     )

@@ -17,7 +17,6 @@ from partpulse.operators.detectors import (
     TRENDING_DAILY,
     UNDERPERFORMING_DAILY,
     DetectorSpec,
-    baseline_statistics,
     needed_key_range,
     outside_band,
 )
@@ -44,10 +43,10 @@ def delayed_statistics(totals: DataFrame, calendar: DataFrame, periods: PeriodSe
     """The detector's statistics per ``as_of`` day and series, for each ``delay`` at which they may change a flag.
 
     They hold until the next delay; before the first one, there is no flag.  The columns are
-    those that ``flag_rows`` takes.
+    those that ``outside_band`` takes.
     """
     sums = delayed(totals, calendar, periods, spec, "visible_from")
-    return baseline_statistics(sums.withColumnsRenamed({c: c.replace("r0_", "r_") for c in sums.columns}), spec.divisor)
+    return sums.withColumnsRenamed({c: c.replace("r0_", "r_") for c in sums.columns})
 
 
 def flag_history(totals: DataFrame, calendar: DataFrame, periods: PeriodSet, spec: DetectorSpec) -> DataFrame:

@@ -30,7 +30,6 @@ from partpulse.operators.detectors import (
     UNDERPERFORMING_DAILY,
     DetectorSpec,
     Rollup,
-    baseline_statistics,
     prepare_rollup,
 )
 from partpulse.operators.periods import DAY, day_periods, resolve
@@ -129,7 +128,7 @@ def with_clipped(spans: DataFrame, rollup: Rollup, spec: DetectorSpec) -> DataFr
     weeks = weekly.groupBy(*SERIES).agg(F.collect_list(F.struct("opens", "closes", F.col("clicks").alias("x"))).alias("weeks"))
     held = F.filter("weeks", lambda w: (w["opens"] <= F.col("since")) & (w["closes"] > F.col("since")))
     # One clipping serves all spans with the same baseline.
-    baseline = [*SERIES, "b_mean", "b_sd", "b_n", "b_total", "b_squares", "xs"]
+    baseline = [*SERIES, "b_mean", "b_sd", "b_n", "xs"]
     long = spans.where(clippable).join(weeks.where(F.size("weeks") > CLIP_SIGMAS**2 + 1), list(SERIES))
     long = long.withColumn("xs", F.transform(held, lambda w: w["x"])).drop("weeks")
     others = [c for c in long.columns if c not in baseline]
@@ -151,7 +150,7 @@ def clipped_detector_daily(spark: SparkSession, folder: str, first_ord: int = DA
     w, spec = Warehouse(spark, folder), UNDERPERFORMING_DAILY
     periods = resolve(day_periods(w.calendar(), first_ord, last_ord), DAY)
     rollup = prepare_rollup(w.clicks(), w.calendar(), [(periods, spec)])
-    rows = with_clipped(baseline_statistics(standing(rollup.daily, rollup.calendar, periods, [spec]), spec.divisor), rollup, spec)
+    rows = with_clipped(standing(rollup.daily, rollup.calendar, periods, [spec]), rollup, spec)
     rows = rows.withColumnsRenamed({"r0_mean": "r_mean", "r0_drop": "r_drop"})
     below = lambda mean, sd: F.col(mean) - F.col(sd) > F.col("r_mean")
     rows = rows.withColumns({"in_plain": below("b_mean", "b_sd"), "in_clipped": below("clipped_mean", "clipped_sd")})

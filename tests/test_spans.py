@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from decimal import ROUND_HALF_UP, Decimal
+
 import fixtures as fx
+import numpy as np
 from partpulse.operators.as_loaded import detect_as_loaded
 from partpulse.operators.detectors import TRENDING_DAILY, UNDERPERFORMING_DAILY, prepare_rollup, run_detector
 from partpulse.operators.periods import DAY, day_periods, resolve
-from partpulse.operators.spans import by_series
+from partpulse.operators.spans import _mean, by_series
 from partpulse.plans.backtest import NEXT_WEEKS, candidates
 from partpulse.plans.delays import arrived_totals, delayed_statistics
 from plain import daily_flags
@@ -73,3 +76,20 @@ def test_squares_beyond_64_bits_stay_exact(spark):
     mean = sum(values) / 26
     assert abs(float(found["historic_mean_clicks_per_week"]) - mean) < 0.001
     assert abs(float(found["historic_stdev_per_week"]) - (sum((v - mean) ** 2 for v in values) / 26) ** 0.5) < 0.001
+
+
+def test_statistics_take_no_wide_decimals(spark):
+    clicks, calendar = fx.clicks(spark, ROWS), fx.calendar(spark)
+    periods = resolve(day_periods(calendar, 4890, 4930), DAY)
+    for detect in (run_detector, detect_as_loaded):
+        for spec in (UNDERPERFORMING_DAILY, TRENDING_DAILY):
+            plan = detect(clicks, calendar, periods, spec)._jdf.queryExecution().optimizedPlan().toString()
+            assert "decimal(38,0)" not in plan
+
+
+def test_means_round_half_away_from_zero():
+    # Made up for the test: 1 / 32 and 3 / 32 end in a half at the fifth place.
+    totals, counts = [1, -1, 3, -3, 7, 0, 2_000_000_000, 5], [32, 32, 32, 32, 26, 4, 7, 0]
+    want = [(Decimal(t) / n).quantize(Decimal("0.0001"), ROUND_HALF_UP) if n else None for t, n in zip(totals, counts)]
+    for kind in (np.int64, object):
+        assert _mean(np.array(totals, kind), np.array(counts, kind)).to_pylist() == want
