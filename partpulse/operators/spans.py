@@ -295,3 +295,13 @@ def each_period(spans: DataFrame, labels: DataFrame, key: str) -> DataFrame:
     """The rows of ``spans`` once for each of their periods in ``labels``."""
     days = spans.withColumn(key, F.explode(F.sequence("since", "until"))).drop("since", "until")
     return days.join(labels, key)
+
+
+def within_periods(spans: DataFrame, periods: PeriodSet) -> DataFrame:
+    """The parts of ``spans`` that lie within ``periods``, cut where these skip an ordinal."""
+    # One row per period, so this window stays small.
+    place = F.row_number().over(Window.orderBy(periods.key))
+    runs = periods.frame.select(F.col(periods.key).alias("at"), (F.col(periods.key) - place).alias("run"))
+    runs = F.broadcast(runs.groupBy("run").agg(F.min("at").alias("first"), F.max("at").alias("last")).drop("run"))
+    cut = {"since": F.greatest("since", "first"), "until": F.least("until", "last")}
+    return spans.join(runs, (F.col("since") <= F.col("last")) & (F.col("until") >= F.col("first"))).withColumns(cut).drop("first", "last")

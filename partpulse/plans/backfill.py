@@ -14,15 +14,17 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from partpulse.functions.predicates import SERIES
 from partpulse.operators.detectors import (
     TRENDING_DAILY,
     TRENDING_WEEKLY,
     UNDERPERFORMING_DAILY,
     UNDERPERFORMING_WEEKLY,
     run_detectors,
+    run_spans,
 )
 from partpulse.operators.periods import (
     DAY,
@@ -34,6 +36,7 @@ from partpulse.operators.periods import (
     week_of_day,
     week_periods,
 )
+from partpulse.operators.spans import within_periods
 from partpulse.plans.tables import (
     POOR_DAY_TABLE,
     POOR_WEEK_TABLE,
@@ -252,23 +255,29 @@ def daily_flags(results: DailyResults) -> DataFrame:
     )
 
 
+def daily_flag_spans(warehouse: Warehouse, first_ord: int, last_ord: int) -> dict[str, DataFrame]:
+    """Per daily detector, the flags of ``first_ord..last_ord`` as spans of consecutive calendar days."""
+    calendar = warehouse.calendar()
+    periods = resolve(day_periods(calendar, first_ord, last_ord), DAY)
+    found = run_spans(warehouse.clicks(), calendar, [(periods, UNDERPERFORMING_DAILY), (periods, TRENDING_DAILY)])
+    return {name: within_periods(spans, periods) for name, spans in zip(("underperforming", "trending"), found)}
+
+
 def flag_streaks(flags: DataFrame) -> DataFrame:
-    """Maximal runs of consecutive flagged days per detector and series.
+    """Maximal runs of consecutive flagged days per series, from spans of flagged days.
 
-    Gaps-and-islands: within one series a run has a constant
-    ``date_ord - row_number``.  The window only ever holds one series'
-    flagged days, which the range length bounds.
+    The flags never become one row per day, so only their spans are shuffled.
     """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("detector", "mfr_name", "part_number").orderBy("date_ord")
-    islands = flags.withColumn("island", F.col("date_ord") - F.row_number().over(w))
-    return islands.groupBy("detector", "mfr_name", "part_number", "island").agg(
-        F.min("date_ord").alias("first_date_ord"),
-        F.max("date_ord").alias("last_date_ord"),
-        F.count(F.lit(1)).cast("int").alias("days"),
-        F.count(F.when(F.col("confidence_met"), 1)).cast("int").alias("confident_days"),
-    ).drop("island")
+    w = Window.partitionBy(*SERIES).orderBy("since")
+    begins = F.coalesce(F.col("since") > F.lag("until").over(w) + 1, F.lit(True))
+    runs = flags.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(w))
+    days = F.col("until") - F.col("since") + 1
+    return runs.groupBy(*SERIES, "run").agg(
+        F.min("since").alias("first_date_ord"),
+        F.max("until").alias("last_date_ord"),
+        F.sum(days).cast("int").alias("days"),
+        F.sum(F.when(F.col("confidence_met"), days).otherwise(0)).cast("int").alias("confident_days"),
+    ).drop("run")
 
 
 def flag_transitions(flags: DataFrame, first_ord: int, last_ord: int) -> DataFrame:
@@ -289,7 +298,9 @@ def flag_transitions(flags: DataFrame, first_ord: int, last_ord: int) -> DataFra
 
 def flag_streaks_daily(spark: SparkSession, folder: str, first_ord: int = DAILY_RANGE[0], last_ord: int = DAILY_RANGE[1]) -> DataFrame:
     """Runs of consecutive flagged days, per detector and series."""
-    return flag_streaks(daily_flags(daily_results(Warehouse(spark, folder), first_ord, last_ord)))
+    flags = daily_flag_spans(Warehouse(spark, folder), first_ord, last_ord)
+    under, trend = [flag_streaks(spans).select(F.lit(name).alias("detector"), "*") for name, spans in flags.items()]
+    return under.unionByName(trend)
 
 
 def flag_transitions_daily(spark: SparkSession, folder: str, first_ord: int = DAILY_RANGE[0], last_ord: int = DAILY_RANGE[1]) -> DataFrame:

@@ -7,9 +7,10 @@ from decimal import ROUND_HALF_UP, Decimal
 import fixtures as fx
 import numpy as np
 from partpulse.operators.as_loaded import detect_as_loaded
-from partpulse.operators.detectors import TRENDING_DAILY, UNDERPERFORMING_DAILY, prepare_rollup, run_detector
+from partpulse.operators.detectors import TRENDING_DAILY, UNDERPERFORMING_DAILY, prepare_rollup, run_detector, run_spans
 from partpulse.operators.periods import DAY, day_periods, resolve
-from partpulse.operators.spans import _mean, by_series
+from partpulse.operators.spans import _mean, by_series, within_periods
+from partpulse.plans.backfill import flag_streaks
 from partpulse.plans.backtest import NEXT_WEEKS, candidates
 from partpulse.plans.delays import arrived_totals, delayed_statistics
 from plain import daily_flags
@@ -93,3 +94,17 @@ def test_means_round_half_away_from_zero():
     want = [(Decimal(t) / n).quantize(Decimal("0.0001"), ROUND_HALF_UP) if n else None for t, n in zip(totals, counts)]
     for kind in (np.int64, object):
         assert _mean(np.array(totals, kind), np.array(counts, kind)).to_pylist() == want
+
+
+def test_streaks_take_no_row_per_day_and_end_where_a_day_is_skipped(spark):
+    calendar, skipped = fx.calendar(spark), 4910
+    periods = resolve(day_periods(calendar, 4880, 4930).where(f"date_ord != {skipped}"), DAY)
+    rows = [(fx.key(day), *rest) for day, *rest in ROWS]
+    found = run_spans(fx.clicks(spark, ROWS), calendar, [(periods, UNDERPERFORMING_DAILY), (periods, TRENDING_DAILY)])
+    for name, spans in zip(("underperforming", "trending"), found):
+        streaks = flag_streaks(within_periods(spans, periods))
+        assert "explode" not in streaks._jdf.queryExecution().optimizedPlan().toString()
+        runs = [(r["part_number"], r["first_date_ord"], r["last_date_ord"]) for r in streaks.collect()]
+        days = {(part, day) for day in range(4880, 4931) if day != skipped for _, part in daily_flags(rows, day, name)}
+        assert {(part, day) for part, first, last in runs for day in range(first, last + 1)} == days and days
+        assert not {(part, last + 1) for part, _, last in runs} & days
