@@ -280,20 +280,14 @@ def flag_streaks(flags: DataFrame) -> DataFrame:
     ).drop("run")
 
 
-def flag_transitions(flags: DataFrame, first_ord: int, last_ord: int) -> DataFrame:
+def flag_transitions(streaks: DataFrame, first_ord: int, last_ord: int) -> DataFrame:
     """Days on which a series became flagged ('raised') or stopped being flagged ('cleared').
 
-    Each flag is compared with the same series' flag on the previous day by
-    an outer equi-join of the flags with themselves shifted one day.
+    A flag is raised on the first day of its streak and cleared on the day after the last.
     """
-    keys = ["detector", "mfr_name", "part_number", "date_ord"]
-    today = flags.select(*keys, F.lit(True).alias("now"))
-    yesterday = flags.select("detector", "mfr_name", "part_number", (F.col("date_ord") + 1).alias("date_ord"), F.lit(True).alias("before"))
-    both = today.join(yesterday, keys, "full_outer").filter(F.col("date_ord").between(first_ord + 1, last_ord))
-    change = F.when(F.col("now").isNotNull() & F.col("before").isNull(), "raised").when(
-        F.col("now").isNull() & F.col("before").isNotNull(), "cleared"
-    )
-    return both.select("detector", "date_ord", "mfr_name", "part_number", change.alias("change")).filter(F.col("change").isNotNull())
+    change = lambda day, name: F.struct(day.alias("date_ord"), F.lit(name).alias("change"))
+    both = F.array(change(F.col("first_date_ord"), "raised"), change(F.col("last_date_ord") + 1, "cleared"))
+    return streaks.select(*SERIES, F.inline(both)).where(F.col("date_ord").between(first_ord + 1, last_ord)).select("date_ord", *SERIES, "change")
 
 
 def flag_streaks_daily(spark: SparkSession, folder: str, first_ord: int = DAILY_RANGE[0], last_ord: int = DAILY_RANGE[1]) -> DataFrame:
@@ -305,7 +299,11 @@ def flag_streaks_daily(spark: SparkSession, folder: str, first_ord: int = DAILY_
 
 def flag_transitions_daily(spark: SparkSession, folder: str, first_ord: int = DAILY_RANGE[0], last_ord: int = DAILY_RANGE[1]) -> DataFrame:
     """Day-over-day flag changes, per detector and series."""
-    return flag_transitions(daily_flags(daily_results(Warehouse(spark, folder), first_ord, last_ord)), first_ord, last_ord)
+    flags = daily_flag_spans(Warehouse(spark, folder), first_ord, last_ord)
+    under, trend = [
+        flag_transitions(flag_streaks(spans), first_ord, last_ord).select(F.lit(name).alias("detector"), "*") for name, spans in flags.items()
+    ]
+    return under.unionByName(trend)
 
 
 def manufacturer_flag_counts(spark: SparkSession, folder: str, first_ord: int = DAILY_RANGE[0], last_ord: int = DAILY_RANGE[1]) -> DataFrame:

@@ -10,7 +10,7 @@ from partpulse.operators.as_loaded import detect_as_loaded
 from partpulse.operators.detectors import TRENDING_DAILY, UNDERPERFORMING_DAILY, prepare_rollup, run_detector, run_spans
 from partpulse.operators.periods import DAY, day_periods, resolve
 from partpulse.operators.spans import _mean, by_series, within_periods
-from partpulse.plans.backfill import flag_streaks
+from partpulse.plans.backfill import flag_streaks, flag_transitions
 from partpulse.plans.backtest import NEXT_WEEKS, candidates
 from partpulse.plans.delays import arrived_totals, delayed_statistics
 from plain import daily_flags
@@ -108,3 +108,16 @@ def test_streaks_take_no_row_per_day_and_end_where_a_day_is_skipped(spark):
         days = {(part, day) for day in range(4880, 4931) if day != skipped for _, part in daily_flags(rows, day, name)}
         assert {(part, day) for part, first, last in runs for day in range(first, last + 1)} == days and days
         assert not {(part, last + 1) for part, _, last in runs} & days
+
+
+def test_transitions_take_no_row_per_day(spark):
+    calendar = fx.calendar(spark)
+    periods = resolve(day_periods(calendar, 4880, 4930), DAY)
+    rows = [(fx.key(day), *rest) for day, *rest in ROWS]
+    spans = run_spans(fx.clicks(spark, ROWS), calendar, [(periods, UNDERPERFORMING_DAILY)])[0]
+    changes = flag_transitions(flag_streaks(spans), 4880, 4930)
+    assert "explode" not in changes._jdf.queryExecution().optimizedPlan().toString()
+    flags = [{part for _, part in daily_flags(rows, day, "underperforming")} for day in range(4880, 4931)]
+    want = {(day, part, "raised") for day in range(4881, 4931) for part in flags[day - 4880] - flags[day - 4881]}
+    want |= {(day, part, "cleared") for day in range(4881, 4931) for part in flags[day - 4881] - flags[day - 4880]}
+    assert {(r["date_ord"], r["part_number"], r["change"]) for r in changes.collect()} == want and want
