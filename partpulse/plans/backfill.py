@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from partpulse.functions.numeric import checked_int
 from partpulse.functions.predicates import SERIES
 from partpulse.operators.detectors import (
     TRENDING_DAILY,
@@ -36,7 +37,7 @@ from partpulse.operators.periods import (
     week_of_day,
     week_periods,
 )
-from partpulse.operators.spans import within_periods
+from partpulse.operators.spans import each_period, within_periods
 from partpulse.plans.tables import (
     POOR_DAY_TABLE,
     POOR_WEEK_TABLE,
@@ -218,13 +219,12 @@ def backfill_weekly_summary(spark: SparkSession, folder: str, first_week: int =
     return weekly_summary(weekly_results(Warehouse(spark, folder), first_week, last_week))
 
 
-def both_flagged(under: DataFrame, trend: DataFrame, key: str, labels: tuple[str, ...] = ()) -> DataFrame:
+def both_flagged(under: DataFrame, trend: DataFrame, key: str) -> DataFrame:
     """Series flagged by both detectors in the same period."""
-    u = under.select(key, *labels, "mfr_name", "part_number", "recent_mean_clicks_per_week", "recent_drop_in_clicks", F.col("confidence_met").alias("u_conf"))
+    u = under.select(key, "mfr_name", "part_number", "recent_mean_clicks_per_week", "recent_drop_in_clicks", F.col("confidence_met").alias("u_conf"))
     t = trend.select(key, "mfr_name", "part_number", "clicks_this_week", "delta_more_than_one_stddev", F.col("confidence_met").alias("t_conf"))
     return u.join(t, [key, "mfr_name", "part_number"]).select(
         key,
-        *labels,
         "mfr_name",
         "part_number",
         "recent_mean_clicks_per_week",
@@ -236,9 +236,33 @@ def both_flagged(under: DataFrame, trend: DataFrame, key: str, labels: tuple[str
 
 
 def both_flagged_daily(spark: SparkSession, folder: str, first_ord: int = DAILY_RANGE[0], last_ord: int = DAILY_RANGE[1]) -> DataFrame:
-    """Parts flagged underperforming and trending on the same day across the range."""
-    r = daily_results(Warehouse(spark, folder), first_ord, last_ord)
-    return both_flagged(r.underperforming, r.trending, "date_ord", ("calendar_date",))
+    """Parts flagged underperforming and trending on the same day across the range.
+
+    Spans of flagged days are matched by series, and only their common days become rows.
+    """
+    warehouse = Warehouse(spark, folder)
+    calendar = warehouse.calendar()
+    periods = resolve(day_periods(calendar, first_ord, last_ord), DAY)
+    under, trend = run_spans(warehouse.clicks(), calendar, [(periods, UNDERPERFORMING_DAILY), (periods, TRENDING_DAILY)])
+    return both_flagged_spans(under, trend, periods)
+
+
+def both_flagged_spans(under: DataFrame, trend: DataFrame, periods: PeriodSet) -> DataFrame:
+    """``both_flagged`` for each day of ``periods``, from the spans of both daily detectors."""
+    u = under.select(*SERIES, "since", "until", "r_mean", "r_drop", "confidence_met")
+    t = trend.select(*SERIES, F.col("since").alias("t_since"), F.col("until").alias("t_until"), "r_total", "delta", F.col("confidence_met").alias("t_conf"))
+    both = u.join(t, list(SERIES)).where((F.col("since") <= F.col("t_until")) & (F.col("t_since") <= F.col("until")))
+    both = both.withColumns({"since": F.greatest("since", "t_since"), "until": F.least("until", "t_until")})
+    return each_period(both, F.broadcast(periods.frame.select("date_ord", "calendar_date")), "date_ord").select(
+        "date_ord",
+        "calendar_date",
+        *SERIES,
+        F.col("r_mean").alias("recent_mean_clicks_per_week"),
+        checked_int("r_drop", "recent_drop_in_clicks").alias("recent_drop_in_clicks"),
+        F.col("r_total").cast("int").alias("clicks_this_week"),
+        F.col("delta").alias("delta_more_than_one_stddev"),
+        (F.col("confidence_met") & F.col("t_conf")).alias("both_confident"),
+    )
 
 
 def both_flagged_weekly(spark: SparkSession, folder: str, first_week: int = WEEKLY_RANGE[0], last_week: int = WEEKLY_RANGE[1]) -> DataFrame:

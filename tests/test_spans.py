@@ -10,7 +10,7 @@ from partpulse.operators.as_loaded import detect_as_loaded
 from partpulse.operators.detectors import TRENDING_DAILY, UNDERPERFORMING_DAILY, prepare_rollup, run_detector, run_spans
 from partpulse.operators.periods import DAY, day_periods, resolve
 from partpulse.operators.spans import _mean, by_series, within_periods
-from partpulse.plans.backfill import flag_streaks, flag_transitions
+from partpulse.plans.backfill import both_flagged_spans, flag_streaks, flag_transitions
 from partpulse.plans.backtest import NEXT_WEEKS, candidates
 from partpulse.plans.delays import arrived_totals, delayed_statistics
 from plain import daily_flags
@@ -121,3 +121,16 @@ def test_transitions_take_no_row_per_day(spark):
     want = {(day, part, "raised") for day in range(4881, 4931) for part in flags[day - 4880] - flags[day - 4881]}
     want |= {(day, part, "cleared") for day in range(4881, 4931) for part in flags[day - 4881] - flags[day - 4880]}
     assert {(r["date_ord"], r["part_number"], r["change"]) for r in changes.collect()} == want and want
+
+
+def test_parts_flagged_by_both_detectors_are_matched_by_spans(spark):
+    # Made up for the test: a slump that ends with a jump.
+    clicks = ROWS + fx.weeks("back", "410..436=100, 437..439=5, 440=170")
+    calendar = fx.calendar(spark)
+    periods = resolve(day_periods(calendar, 4880, 4930), DAY)
+    under, trend = run_spans(fx.clicks(spark, clicks), calendar, [(periods, UNDERPERFORMING_DAILY), (periods, TRENDING_DAILY)])
+    both = both_flagged_spans(under, trend, periods)
+    assert all("date_ord" not in keys or "week_ord" in keys for keys in shuffled_by(both))
+    rows = [(fx.key(day), *rest) for day, *rest in clicks]
+    want = {(day, part) for day in range(4880, 4931) for _, part in daily_flags(rows, day, "underperforming").keys() & daily_flags(rows, day, "trending").keys()}
+    assert {(r["date_ord"], r["part_number"]) for r in both.collect()} == want and want
