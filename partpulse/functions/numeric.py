@@ -65,13 +65,11 @@ def checked_int(c: Column | str, what: str) -> Column:
 def checked_decimal(c: Column | str, precision: int, scale: int, what: str) -> Column:
     """Cast to ``decimal(precision, scale)``, failing the job on overflow.
 
-    The limit test is done before the cast so the job fails the same way
-    whether or not the session runs in ANSI mode.
+    The job fails the same way whether or not the session runs in ANSI mode.
     """
     c = _col(c)
     target = DecimalType(precision, scale)
-    limit = F.lit(10 ** (precision - scale)).cast(WIDE)
-    fits = c.isNull() | (F.abs(F.round(c.cast(DecimalType(38, 4)), scale)) < limit)
-    return F.when(fits, c.cast(target)).otherwise(
+    value = c.try_cast(target)
+    return F.when(c.isNull() | value.isNotNull(), value).otherwise(
         F.raise_error(F.lit(f"{what} does not fit in decimal({precision},{scale})")).cast(target)
     )

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 import fixtures as fx
 from partpulse.operators.as_loaded import detect_as_loaded
+from partpulse.functions.numeric import checked_decimal
 from partpulse.operators.detectors import UNDERPERFORMING_DAILY, run_detectors
 from partpulse.operators.periods import DAY, CalendarError, as_of_day, resolve
 from partpulse.plans.backfill import append_daily_backfill, daily_results
@@ -163,3 +165,14 @@ def test_replaced_periods_hold_nothing_else_for_any_reader(spark, small, tmp_pat
     tables.replace_periods(POOR_DAY_TABLE, before.where("date_ord = 4916"), [4915, 4916, 4917])
     assert sorted(tables.read(POOR_DAY_TABLE).collect()) == sorted(kept)
     assert spark.read.parquet(tables.path(POOR_DAY_TABLE)).count() == len(kept)
+
+
+def test_decimals_are_narrowed_without_wide_arithmetic(spark):
+    checked = checked_decimal("v", 8, 4, "v").alias("v")
+    values = lambda *texts: spark.createDataFrame([(Decimal(t) if t else None,) for t in texts], "v decimal(18,5)")
+    fits = values("9999.99994", "-9999.99994", "0.00005", None).select(checked)
+    assert [r.v for r in fits.collect()] == [Decimal("9999.9999"), Decimal("-9999.9999"), Decimal("0.0001"), None]
+    assert "decimal(38" not in fits._jdf.queryExecution().analyzed().toString()
+    for text in ("9999.99995", "-10000"):
+        with pytest.raises(Exception, match="does not fit in decimal"):
+            values(text).select(checked).collect()
